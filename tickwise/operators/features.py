@@ -107,7 +107,7 @@ def market_context(bars: DataFrame, series: DataFrame, index_landed: DataFrame,
     A whole series that is absent gives return 0 and VIX 15.0, or an error
     when ``strict``. One missing date never triggers the defaults.
     """
-    return attach_market(bars.select(*KEY), series, index_landed, strict)
+    return attach_market(bars.select(*KEY), series, index_landed, strict).select(*KEY, "sp500_return", "vix_close")
 
 
 def attach_market(df: DataFrame, series: DataFrame, index_landed: DataFrame, strict: bool = False) -> DataFrame:

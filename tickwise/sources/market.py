@@ -26,13 +26,16 @@ def index_closes(index_landed: DataFrame) -> DataFrame:
     return dedupe_bars(rows, key="symbol", partition=False).select("symbol", "trade_date", "close")
 
 
-def index_series(index_landed: DataFrame) -> DataFrame:
+def index_series(index_landed: DataFrame, closes: DataFrame | None = None) -> DataFrame:
     """trade_date, sp500_close, sp500_return, vix_close: one row per date in either series.
 
     The return is taken on the market index's own dates, before any date is
-    matched with VIX or with a ticker.
+    matched with VIX or with a ticker. ``closes`` (from :func:`index_closes`,
+    possibly restricted to a period) replaces the landed table when given.
     """
-    closes = index_closes(index_landed).filter(F.col("symbol").isin(MARKET_INDEX, VOLATILITY_INDEX))
+    if closes is None:
+        closes = index_closes(index_landed)
+    closes = closes.filter(F.col("symbol").isin(MARKET_INDEX, VOLATILITY_INDEX))
     w = Window.partitionBy("symbol").orderBy("trade_date")
     prev = F.lag("close").over(w)
     closes = closes.withColumn(
