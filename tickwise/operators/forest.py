@@ -90,8 +90,8 @@ def _walk_sql(max_steps: int) -> str:
     """SQL for the leaf of tree ``t`` reached by the row's inputs ``x`` (0-based node links)."""
     steps = f"greatest(1, least(int((size(t) - 1) / 2), {int(max_steps)}))"
     step = (
-        "CASE WHEN t[i].feature < 0 THEN i "
-        "WHEN x[t[i].feature] <= t[i].threshold THEN t[i].left ELSE t[i].right END"
+        "CAST(CASE WHEN t[i].feature < 0 THEN i "
+        "WHEN x[t[i].feature] <= t[i].threshold THEN t[i].left ELSE t[i].right END AS INT)"
     )
     at = f"aggregate(sequence(1, {steps}), 0, (i, s) -> {step})"
     return f"transform(trees, t -> t[{at}])"
