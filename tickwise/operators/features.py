@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import div, rolling, series_window
+from tickwise.functions.columns import div, long_rolling_mean, rolling, running_totals, series_window
 from tickwise.schemas import FEATURES
 from tickwise.sources.market import DEFAULT_MARKET_RETURN, DEFAULT_VIX_LEVEL
 
@@ -27,11 +27,12 @@ def _w():
 def rolling_means(bars: DataFrame) -> DataFrame:
     """ma_5, ma_20, ma_200 of close and volume_ma15 of volume."""
     w = _w()
-    return bars.select(
+    totals = bars.select(*KEY, "close", "volume", *running_totals("close", w, "close"))
+    return totals.select(
         *KEY,
         rolling(F.avg, "close", 5, w).alias("ma_5"),
         rolling(F.avg, "close", 20, w).alias("ma_20"),
-        rolling(F.avg, "close", 200, w).alias("ma_200"),
+        long_rolling_mean("close", 200, w).alias("ma_200"),
         rolling(F.avg, "volume", 15, w).alias("volume_ma15"),
     )
 
@@ -86,8 +87,9 @@ def relative_features(bars: DataFrame) -> DataFrame:
     """volume_ratio (volume over its 15-row mean, today included) and distance_to_ma200."""
     w = _w()
     vol15 = rolling(F.avg, "volume", 15, w)
-    ma200 = rolling(F.avg, "close", 200, w)
-    return bars.select(
+    ma200 = long_rolling_mean("close", 200, w)
+    totals = bars.select(*KEY, "close", "volume", *running_totals("close", w, "close"))
+    return totals.select(
         *KEY,
         div(F.col("volume"), vol15).alias("volume_ratio"),
         div(F.col("close") - ma200, ma200).alias("distance_to_ma200"),
@@ -170,6 +172,7 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fu
         div(F.col("open") - prev, prev).alias("gap"),
         F.coalesce(F.col("close") - prev, F.lit(0.0)).alias("move"),
         *session_columns(),
+        *running_totals("close", w, "close"),
     )
     move = F.col("move")
     full14 = F.count(F.lit(1)).over(f14) == 14
@@ -178,7 +181,7 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fu
         "intraday_return", "day_range", "day_of_week", "earnings_season",
         rolling(F.avg, "close", 5, w).alias("ma_5"),
         rolling(F.avg, "close", 20, w).alias("ma_20"),
-        rolling(F.avg, "close", 200, w).alias("ma_200"),
+        long_rolling_mean("close", 200, w).alias("ma_200"),
         rolling(F.avg, "volume", 15, w).alias("volume_ma15"),
         rolling(F.stddev_samp, "daily_return", 5, w).alias("volatility_5"),
         F.when(full14, F.avg(F.when(move > 0, move).otherwise(0.0)).over(f14)).alias("gain"),
