@@ -90,7 +90,7 @@ def test_min_leaf_without_bootstrap():
 def test_spark_scoring_matches_numpy_walk(spark):
     train = training_frame(spark, n=80, tickers=("AAA",))
     fitted = forest.fit_forests(train, trees=5, max_depth=6, min_leaf=3, seed=7).collect()
-    forests = forest.forest_arrays(spark.createDataFrame(fitted), key="ticker")
+    forests = forest.forest_arrays(spark.createDataFrame(fitted), keys=["ticker"])
     scored = forest.score_rows(train, forests).orderBy("trade_date").toPandas()
     X = train.orderBy("trade_date").toPandas()[FEATURES].to_numpy()
     preds = np.mean([

@@ -20,8 +20,10 @@ from tickwise.sources.market import DEFAULT_MARKET_RETURN, DEFAULT_VIX_LEVEL
 KEY = ["ticker", "trade_date"]
 
 
-def _w():
-    return series_window("ticker", "trade_date")
+def _w(by: tuple = ()):
+    from pyspark.sql import Window
+
+    return Window.partitionBy("ticker", *by).orderBy("trade_date")
 
 
 def rolling_means(bars: DataFrame) -> DataFrame:
@@ -112,10 +114,17 @@ def market_context(bars: DataFrame, series: DataFrame, index_landed: DataFrame,
     return attach_market(bars.select(*KEY), series, index_landed, strict).select(*KEY, "sp500_return", "vix_close")
 
 
-def attach_market(df: DataFrame, series: DataFrame, index_landed: DataFrame, strict: bool = False) -> DataFrame:
-    """Left-join the index values of the same date onto ``df`` (broadcast: one row per date)."""
+def attach_market(df: DataFrame, series: DataFrame, index_landed: DataFrame | None, strict: bool = False,
+                  by: tuple = ()) -> DataFrame:
+    """Left-join the index values of the same date onto ``df`` (broadcast: one row per date).
+
+    With ``by`` (extra key columns, e.g. an as-of day), ``series`` holds one
+    row per key and date and the caller handles absent series.
+    """
+    s = series.select(*by, "trade_date", "sp500_return", "vix_close")
+    if by:
+        return df.join(s, [*by, "trade_date"], "left")
     sp_present, vix_present = market_presence(index_landed)
-    s = series.select("trade_date", "sp500_return", "vix_close")
     joined = df.join(F.broadcast(s), "trade_date", "left")
     if strict:
         sp_missing = F.raise_error(F.lit("index series SP500 is absent"))
@@ -129,10 +138,10 @@ def attach_market(df: DataFrame, series: DataFrame, index_landed: DataFrame, str
     return joined.select(*others, sp.alias("sp500_return"), vix.alias("vix_close"))
 
 
-def attach_fundamentals(df: DataFrame, fundamentals: DataFrame) -> DataFrame:
+def attach_fundamentals(df: DataFrame, fundamentals: DataFrame, by: tuple = ()) -> DataFrame:
     """Each row gets its ticker's fundamentals; a ticker without any gets 1, 1 and 0."""
-    f = fundamentals.select("ticker", "trailing_eps", "revenue_per_share", "revenue_growth")
-    joined = df.join(f, "ticker", "left")
+    f = fundamentals.select("ticker", *by, "trailing_eps", "revenue_per_share", "revenue_growth")
+    joined = df.join(f, ["ticker", *by], "left")
     return joined.select(
         *[c for c in df.columns],
         F.coalesce("trailing_eps", F.lit(1.0)).alias("trailing_eps"),
@@ -156,18 +165,21 @@ def valuation_features(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fundamentals: DataFrame,
-                 strict: bool = False) -> DataFrame:
+def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame | None, fundamentals: DataFrame,
+                 strict: bool = False, by: tuple = ()) -> DataFrame:
     """All 19 features for every snapshot row, before incomplete rows are dropped.
 
-    Keeps open, high and low too, for callers that filter on them.
+    Keeps open, high and low too, for callers that filter on them. ``by``
+    names extra key columns: each (ticker, *by) is a separate series.
     """
-    w = _w()
+    by = tuple(by)
+    keys = ["ticker", *by, "trade_date"]
+    w = _w(by)
     prev = F.lag("close").over(w)
     f14 = w.rowsBetween(-13, 0)
     # Lagged values first: Spark does not nest one window function in another.
     lagged = bars.select(
-        *KEY, "open", "high", "low", "close", "volume",
+        *keys, "open", "high", "low", "close", "volume",
         (div("close", prev) - 1).alias("daily_return"),
         div(F.col("open") - prev, prev).alias("gap"),
         F.coalesce(F.col("close") - prev, F.lit(0.0)).alias("move"),
@@ -177,7 +189,7 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fu
     move = F.col("move")
     full14 = F.count(F.lit(1)).over(f14) == 14
     rolled = lagged.select(
-        *KEY, "open", "high", "low", "close", "volume", "daily_return", "gap",
+        *keys, "open", "high", "low", "close", "volume", "daily_return", "gap",
         "intraday_return", "day_range", "day_of_week", "earnings_season",
         rolling(F.avg, "close", 5, w).alias("ma_5"),
         rolling(F.avg, "close", 20, w).alias("ma_20"),
@@ -189,17 +201,17 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fu
     )
     loss = F.when(F.col("loss") == 0, F.lit(1e-9)).otherwise(F.col("loss"))
     step = rolled.select(
-        *KEY, "open", "high", "low", "close", "volume", "ma_5", "ma_20", "daily_return",
+        *keys, "open", "high", "low", "close", "volume", "ma_5", "ma_20", "daily_return",
         "volatility_5", "intraday_return", "day_range", "gap", "day_of_week",
         div(F.col("volume"), F.col("volume_ma15")).alias("volume_ratio"),
         (100 - 100 / (1 + F.col("gain") / loss)).alias("rsi_14"),
         div(F.col("close") - F.col("ma_200"), F.col("ma_200")).alias("distance_to_ma200"),
         "earnings_season",
     )
-    step = attach_market(step, series, index_landed, strict)
-    step = attach_fundamentals(step, fundamentals)
+    step = attach_market(step, series, index_landed, strict, by)
+    step = attach_fundamentals(step, fundamentals, by)
     return step.select(
-        *KEY, "open", "high", "low",
+        *keys, "open", "high", "low",
         *[
             div("close", "trailing_eps").alias("pe_ratio") if c == "pe_ratio"
             else div("close", "revenue_per_share").alias("ps_ratio") if c == "ps_ratio"
@@ -209,12 +221,12 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fu
     )
 
 
-def complete_rows(rows: DataFrame) -> DataFrame:
+def complete_rows(rows: DataFrame, by: tuple = ()) -> DataFrame:
     """Rows with all 19 features present, projected to the key and the features in order."""
     cond = None
     for c in FEATURES:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return rows.filter(cond).select(*KEY, *FEATURES)
+    return rows.filter(cond).select("ticker", *by, "trade_date", *FEATURES)
 
 
 def build_features(bars: DataFrame, series: DataFrame, index_landed: DataFrame, fundamentals: DataFrame,
@@ -223,7 +235,7 @@ def build_features(bars: DataFrame, series: DataFrame, index_landed: DataFrame,
     return complete_rows(feature_rows(bars, series, index_landed, fundamentals, strict))
 
 
-def latest_rows(df: DataFrame, key: str = "ticker", order: str = "trade_date") -> DataFrame:
+def latest_rows(df: DataFrame, key: str | list = "ticker", order: str = "trade_date") -> DataFrame:
     """Each key's row with the greatest ``order`` value.
 
     A top-1 row_number filter: Spark plans a WindowGroupLimit below the
@@ -231,7 +243,8 @@ def latest_rows(df: DataFrame, key: str = "ticker", order: str = "trade_date") -
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

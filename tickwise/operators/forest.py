@@ -78,9 +78,9 @@ def latest_models(models: DataFrame) -> DataFrame:
     )
 
 
-def forest_arrays(trees: DataFrame, key: str = "model_id") -> DataFrame:
-    """One row per ticker (and model): ``trees`` is the forest's node arrays ordered by tree_id."""
-    keys = ["ticker"] + ([key] if key in trees.columns and key != "ticker" else [])
+def forest_arrays(trees: DataFrame, keys: list | None = None) -> DataFrame:
+    """One row per forest (by default per ticker and model_id present): node arrays ordered by tree_id."""
+    keys = keys or [k for k in ("ticker", "model_id") if k in trees.columns]
     return trees.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("tree_id", "nodes"))), lambda t: t["nodes"]).alias("trees")
     )
@@ -97,7 +97,7 @@ def _walk_sql(max_steps: int) -> str:
     return f"transform(trees, t -> t[{at}])"
 
 
-def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64) -> DataFrame:
+def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: list | None = None) -> DataFrame:
     """Adds pred_return_1d and pred_return_5d: the mean over the forest's trees of each tree's leaf.
 
     ``forests`` is :func:`forest_arrays` output (ticker, trees, and
@@ -105,7 +105,7 @@ def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64) -> Data
     tree deeper than ``max_steps`` gives NULL rather than a wrong value.
     """
     x = F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("x")
-    joined = rows.join(forests, "ticker", "inner").withColumn("x", x)
+    joined = rows.join(forests, on or "ticker", "inner").withColumn("x", x)
     leaves = joined.withColumn("leaves", F.expr(_walk_sql(max_steps)))
     n = F.size("leaves")
     def mean(field: str):

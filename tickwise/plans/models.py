@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,7 +160,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     )
     write_ticker_partitions(model_rows, models_path)
     stored = spark.read.schema(TRAINED_MODELS).parquet(models_path)
-    forests = forest.forest_arrays(stored.select("ticker", "tree_id", "nodes"), key="ticker")
+    forests = forest.forest_arrays(stored.select("ticker", "tree_id", "nodes"), keys=["ticker"])
 
     latest = feat.latest_features(features).join(train.select("ticker").distinct(), "ticker", "left_semi")
     forecasts = _forecast(latest, forests)
@@ -245,43 +243,3 @@ def append_forecasts_to_log(spark: SparkSession, folder: str, log_path: str, run
         )
         new.write.mode("append").parquet(log_path)
     return spark.read.schema(FORECAST_LOG).parquet(log_path)
-
-
-def weekdays(first_day: str, last_day: str) -> list[dt.date]:
-    a, b = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1) if (a + dt.timedelta(days=i)).weekday() < 5]
-
-
-def forecast_backfill(spark: SparkSession, folder: str, first_day: str = "2026-12-01",
-                      last_day: str = "2026-12-31", months: int = INFERENCE_MONTHS) -> DataFrame:
-    """Nightly inference re-created for each weekday of a range, from what had landed by that night.
-
-    For day d only rows and models that arrived before d + 1 day (UTC)
-    count. Each day is one branch of a single union plan. A day where an
-    index series is absent gives no rows instead of failing the others.
-    """
-    t = Tables(spark, folder)
-    days = []
-    for d in weekdays(first_day, last_day):
-        cut = instant(d + dt.timedelta(days=1))
-        bars = snapshot.current_bars(t.bar_landing.filter(F.col("fetched_at") < cut))
-        index_landed = t.index_landing.filter(F.col("fetched_at") < cut)
-        fundamentals = market.company_fundamentals(t.info_landing.filter(F.col("fetched_at") < cut))
-        models = forest.latest_models(t.forest_models.filter(F.col("trained_at") < cut))
-        closes = snapshot.trailing_period(market.index_closes(index_landed), d, months)
-        present = closes.filter(F.col("symbol") == market.MARKET_INDEX).exists() & closes.filter(
-            F.col("symbol") == market.VOLATILITY_INDEX).exists()
-        window_bars = snapshot.trailing_period(bars, d, months)
-        series = market.index_series(index_landed, closes)
-        rows = feat.feature_rows(window_bars, series, closes, fundamentals, strict=False)
-        rows = rows.filter(F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull())
-        rows = feat.complete_rows(rows).filter(present)
-        latest = feat.latest_features(rows.join(models.select("ticker").distinct(), "ticker", "left_semi"))
-        f = _forecast(latest, forest.forest_arrays(models))
-        days.append(f.select(F.lit(d).cast("date").alias("as_of"), "ticker", "model_id", "prediction_date",
-                             "current_price", "pred_1d", "pred_5d"))
-    out = days[0]
-    for d in days[1:]:
-        out = out.unionByName(d)
-    return out
-

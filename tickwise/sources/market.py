@@ -56,7 +56,7 @@ INFO_VALUES = T.StructType([
 ])
 
 
-def company_fundamentals(info_landed: DataFrame) -> DataFrame:
+def company_fundamentals(info_landed: DataFrame, by: tuple = ()) -> DataFrame:
     """ticker, snapshot_id, ok, trailing_eps, revenue_per_share, revenue_growth.
 
     The latest lookup of each symbol is used even when it failed. A lookup
@@ -66,7 +66,7 @@ def company_fundamentals(info_landed: DataFrame) -> DataFrame:
     is missing. Defaults: EPS and revenue per share become 1 when missing or
     0; growth becomes 0 when missing. Negative values stay.
     """
-    latest = info_landed.groupBy("symbol").agg(
+    latest = info_landed.groupBy("symbol", *by).agg(
         F.max_by(F.struct("snapshot_id", "http_status", "info_json"),
                  F.struct("fetched_at", "snapshot_id")).alias("s")
     )
@@ -80,7 +80,7 @@ def company_fundamentals(info_landed: DataFrame) -> DataFrame:
 
     eps, rps, growth = value("trailingEps"), value("revenuePerShare"), value("revenueGrowth")
     return latest.select(
-        F.col("symbol").alias("ticker"),
+        F.col("symbol").alias("ticker"), *by,
         F.col("s.snapshot_id").alias("snapshot_id"),
         ok.alias("ok"),
         F.coalesce(F.nullif(eps, F.lit(0.0)), F.lit(1.0)).alias("trailing_eps"),
