@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.operators.cart import grow_tree, tree_nodes, tree_seed
+from tickwise.operators import cart
 from tickwise.schemas import FEATURES, NODES
 
 FIT_OUTPUT = T.StructType([
@@ -32,17 +32,26 @@ FIT_OUTPUT = T.StructType([
 
 
 def fit_forests(train_rows: DataFrame, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
-                seed: int = 42, trees_per_task: int = 50) -> DataFrame:
+                seed: int = 42, trees_per_task: int = 25, tasks: int | None = None) -> DataFrame:
     """ticker, tree_id, nodes: one forest per ticker of ``train_rows``.
 
     ``train_rows`` holds ticker, trade_date, the 19 features, target_1d and
     target_5d. Each tree grows on a bootstrap sample, considers all 19
     inputs at every split and minimises squared error over both targets.
     """
+    # Ship the tree grower with the task, so executors need no installed copy of this package.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(cart)
+    grow_tree, tree_nodes, tree_seed = cart.grow_tree, cart.tree_nodes, cart.tree_seed
     batches = max(1, -(-trees // trees_per_task))
     cols = ["ticker", "trade_date", *FEATURES, "target_1d", "target_5d"]
     rows = train_rows.select(*[F.col(c).cast("double") if c in FEATURES else F.col(c) for c in cols])
     rows = rows.withColumn("tree_batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    # A fixed partition count: the fit input is small in bytes but heavy in CPU, and a
+    # count-based repartition is not coalesced by AQE, so the groups spread over all cores.
+    tasks = tasks or max(8, 4 * train_rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(tasks, "ticker", "tree_batch")
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date", kind="stable")
@@ -61,6 +70,45 @@ def fit_forests(train_rows: DataFrame, trees: int = 200, max_depth: int = 12, mi
     return rows.groupBy("ticker", "tree_batch").applyInPandas(fit_group, FIT_OUTPUT)
 
 
+SCORES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("pred_return_1d", T.DoubleType()),
+    T.StructField("pred_return_5d", T.DoubleType()),
+])
+NODE_FIELDS = ("feature", "threshold", "left", "right", "value_1d", "value_5d")
+
+
+def score_by_ticker(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Adds the forest's mean predictions to ``rows``, scoring each ticker's rows with its trees in one task.
+
+    For large fitted forests (hundreds of deep trees): rows and trees are
+    co-grouped by ticker, so a forest is shipped once per ticker instead of
+    once per row, and trees are walked with NumPy over all rows at once.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(cart)
+    predict = cart.predict
+    inputs = rows.select("ticker", "trade_date", *[F.col(c).cast("double") for c in FEATURES])
+
+    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({c: [] for c in SCORES.fieldNames()})
+        X = left[FEATURES].to_numpy(dtype=np.float64)
+        total = np.zeros((len(X), 2))
+        for nodes in right.sort_values("tree_id")["nodes"]:
+            tree = {k: [n[k] for n in nodes] for k in NODE_FIELDS}
+            total += predict(tree, X)
+        total /= len(right)
+        return pd.DataFrame({"ticker": left["ticker"].to_numpy(), "trade_date": left["trade_date"].to_numpy(),
+                             "pred_return_1d": total[:, 0], "pred_return_5d": total[:, 1]})
+
+    scored = inputs.groupBy("ticker").cogroup(trees.select("ticker", "tree_id", "nodes").groupBy("ticker")) \
+        .applyInPandas(score, SCORES)
+    return rows.join(scored, ["ticker", "trade_date"], "inner")
+
+
 def latest_models(models: DataFrame) -> DataFrame:
     """ticker, model_id, tree_id, trained_at, nodes of each ticker's newest model.
 

@@ -66,7 +66,11 @@ def holdout_mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecast(latest: DataFrame, forests: DataFrame) -> DataFrame:
-    scored = forest.score_rows(latest, forests)
+    return _priced(forest.score_rows(latest, forests))
+
+
+def _priced(scored: DataFrame) -> DataFrame:
+    """Forecast prices and target dates from scored latest feature rows."""
     return scored.select(
         "ticker", *(["model_id"] if "model_id" in scored.columns else []),
         F.col("trade_date").alias("prediction_date"), F.col("close").alias("current_price"),
@@ -159,12 +163,11 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
         "ticker", "tree_id", "nodes", F.lit(run_id).cast("long").alias("run_id"), stamp.alias("trained_at")
     )
     write_ticker_partitions(model_rows, models_path)
-    stored = spark.read.schema(TRAINED_MODELS).parquet(models_path)
-    forests = forest.forest_arrays(stored.select("ticker", "tree_id", "nodes"), keys=["ticker"])
+    stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes")
 
     latest = feat.latest_features(features).join(train.select("ticker").distinct(), "ticker", "left_semi")
-    forecasts = _forecast(latest, forests)
-    errors = forest.holdout_errors(forest.score_rows(holdout, forests, max_steps=max_depth), latest)
+    forecasts = _priced(forest.score_by_ticker(latest, stored))
+    errors = forest.holdout_errors(forest.score_by_ticker(holdout, stored), latest)
     result = forecasts.join(errors.drop("current_price"), "ticker", "inner").select(
         "ticker", "prediction_date", "current_price", "pred_1d", "pred_5d",
         "mae_1d_pct", "mae_5d_pct", "mae_1d_usd", "mae_5d_usd",
