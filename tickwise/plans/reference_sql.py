@@ -7,15 +7,20 @@ result. Shared steps are common table expressions composed below.
 
 from __future__ import annotations
 
+def nan_null(column: str) -> str:
+    """NULL for NaN; DuckDB's isnan can miss NaN read from Parquet, so its text form is tested too."""
+    return f"CASE WHEN isnan({column}) OR lower(CAST({column} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {column} END"
+
+
 # Landed bars with NaN prices as NULL and the UTC trade date.
-_LANDED = """
+_LANDED = f"""
 landed AS (
   SELECT fetch_id, symbol, fetched_at, bar_ts,
          CAST(timezone('UTC', bar_ts) AS DATE) AS trade_date,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         {nan_null('open')} AS open,
+         {nan_null('high')} AS high,
+         {nan_null('low')} AS low,
+         {nan_null('close')} AS close,
          volume
   FROM bar_landing)"""
 
@@ -89,10 +94,10 @@ SELECT ticker, trade_date, volume / nullif(v15, 0) AS volume_ratio, (close - m20
 FROM m"""
 
 # The newest fetch of each index, one close per UTC date, and the market return on its own dates.
-_INDEX_SERIES = """
+_INDEX_SERIES = f"""
 ilanded AS (
   SELECT fetch_id, symbol, fetched_at, bar_ts, CAST(timezone('UTC', bar_ts) AS DATE) AS trade_date,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+         {nan_null('close')} AS close
   FROM index_landing WHERE symbol IN ('SP500', 'VIX')),
 ipick AS (
   SELECT symbol, fetch_id FROM (
@@ -166,8 +171,8 @@ BAR_QUALITY_REPORT_SQL = "WITH " + _CURRENT_BARS + """,
 per_symbol AS (
   SELECT symbol AS ticker, count(DISTINCT fetch_id) AS fetches, count(*) AS landed_rows,
     count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bar_landing b2 WHERE b2.symbol = b.symbol)) AS repeated_rows,
-    count(*) FILTER (WHERE open IS NULL OR isnan(open) OR high IS NULL OR isnan(high)
-                        OR low IS NULL OR isnan(low) OR close IS NULL OR isnan(close)) AS nan_price_rows,
+    count(*) FILTER (WHERE """ + " OR ".join(f"({nan_null(c)}) IS NULL" for c in ("open", "high", "low", "close")) + """)
+      AS nan_price_rows,
     count(*) FILTER (WHERE open = 0) AS zero_open_rows,
     count(*) FILTER (WHERE volume IS NULL) AS null_volume_rows
   FROM bar_landing b GROUP BY symbol),
