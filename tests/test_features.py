@@ -172,8 +172,8 @@ def test_history_status_thresholds(spark):
         rows += bar_rows(f"T{n}", closes, fetch_id=10 + i)
     dates = weekdays(dt.date(2024, 1, 1), 225)
     bars, series, index_landed, fundamentals = _feature_inputs(spark, rows, dates)
-    features = feat.build_features(bars, series, index_landed, fundamentals)
-    status = labels.history_status(bars, features, labels.forward_targets(features))
+    rows = feat.feature_rows(bars, series, index_landed, fundamentals)
+    status = labels.history_status(labels.status_rows(rows))
     got = {r.ticker: (r.feature_rows, r.status) for r in status.collect()}
     assert got == {"T199": (0, "no_features"), "T204": (5, "no_labels"), "T224": (25, "no_train_rows"),
                    "T225": (26, "ok")}
@@ -242,3 +242,21 @@ def test_market_defaults_and_strict(spark):
     assert {(r.sp500_return, r.vix_close) for r in got} == {(0.0, 15.0)}
     with pytest.raises(Exception):
         feat.market_context(bars, series, empty, strict=True).collect()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_pass_status_and_roles_equal_definitions(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = Tables(spark, folder)
+    bars = {r.ticker: r["count"] for r in t.bars.groupBy("ticker").count().collect()}
+    feats = {r.ticker: r["count"] for r in t.features.groupBy("ticker").count().collect()}
+    labs = {r.ticker: r["count"] for r in t.labelled.groupBy("ticker").count().collect()}
+    got = {r.ticker: (r.bars, r.feature_rows, r.labelled_rows, r.train_rows)
+           for r in labels.history_status(labels.status_rows(t.feature_rows)).collect()}
+    assert got == {k: (v, feats.get(k, 0), labs.get(k, 0), max(labs.get(k, 0) - 20, 0)) for k, v in bars.items()}
+    roles = labels.split_roles(t.features)
+    hold = labels.holdout_split(t.labelled).filter("holdout").select("ticker", "trade_date")
+    assert roles.filter("holdout").select("ticker", "trade_date").exceptAll(hold).isEmpty()
+    assert hold.exceptAll(roles.filter("holdout").select("ticker", "trade_date")).isEmpty()
+    latest = roles.filter("latest").select("ticker", "trade_date")
+    assert latest.exceptAll(t.latest_features.select("ticker", "trade_date")).isEmpty()

@@ -95,4 +95,4 @@ def history_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each ticker has enough history to train, for snapshot and requested tickers."""
     t = Tables(spark, folder)
     requested = t.universe.filter(F.col("job") == "train").select("ticker")
-    return labels.history_status(t.bars, t.features, t.labelled, requested)
+    return labels.history_status(labels.status_rows(t.feature_rows), requested)

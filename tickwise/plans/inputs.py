@@ -87,9 +87,14 @@ class Tables:
     def universe(self) -> DataFrame:
         return universe.parse_universe(self.run_universes)
 
+    @cached_property
+    def feature_rows(self) -> DataFrame:
+        """Every snapshot row with all 19 features, before incomplete rows are dropped."""
+        return feat.feature_rows(self.bars, self.index_series, self.index_landing, self.fundamentals)
+
     @cached_property
     def features(self) -> DataFrame:
-        return feat.build_features(self.bars, self.index_series, self.index_landing, self.fundamentals)
+        return feat.complete_rows(self.feature_rows)
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,10 +46,7 @@ def score_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_scored(t: Tables, forests: DataFrame) -> DataFrame:
-    split = labels.holdout_split(t.labelled).filter("holdout")
-    rows = t.features.join(split.select("ticker", "trade_date", "target_1d", "target_5d"),
-                           ["ticker", "trade_date"], "inner")
-    return forest.score_rows(rows, forests)
+    return forest.score_rows(labels.split_roles(t.features).filter("holdout"), forests)
 
 
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,29 +110,37 @@ def digest(forecasts: DataFrame, errors: DataFrame) -> DataFrame:
 def forecast_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The per-ticker forecast report of the stored models as a table."""
     t = Tables(spark, folder)
-    forests = _stored_forests(t)
-    forecasts = _forecast(t.latest_features, forests)
-    errors = forest.holdout_errors(_holdout_scored(t, forests), t.latest_features)
+    roles = labels.split_roles(t.features)
+    scored = forest.score_rows(roles.filter(F.col("latest") | F.col("holdout")), _stored_forests(t))
+    latest = scored.filter("latest")
+    forecasts = _priced(latest)
+    errors = forest.holdout_errors(scored.filter("holdout"), latest)
     return digest(forecasts, errors)
 
 
+def training_roles(features: DataFrame) -> DataFrame:
+    """Feature rows flagged as training, holdout and latest rows, for tickers that can train.
+
+    A ticker can train when it has a labelled row outside its holdout (its
+    history status is 'ok'); the flags come from one window pass.
+    """
+    roles = labels.split_roles(features)
+    trains = F.max((F.col("labelled") & ~F.col("holdout")).cast("int")).over(Window.partitionBy("ticker")) == 1
+    return roles.withColumn("can_train", trains).filter("can_train").withColumn(
+        "train", F.col("labelled") & ~F.col("holdout"))
+
+
 def training_rows(t: Tables, features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(status, training rows, holdout rows) of the tickers that can train."""
-    labelled = labels.forward_targets(features)
-    requested = t.universe.filter(F.col("job") == "train").select("ticker")
-    status = labels.history_status(t.bars, features, labelled, requested)
-    ok = status.filter(F.col("status") == "ok").select("ticker")
-    split = labels.holdout_split(labelled).join(ok, "ticker", "left_semi")
-    rows = features.join(split.select("ticker", "trade_date", "target_1d", "target_5d", "holdout"),
-                         ["ticker", "trade_date"], "inner")
-    return status, rows.filter(~F.col("holdout")), rows.filter(F.col("holdout"))
+    """(training rows, holdout rows, latest rows) of the tickers that can train."""
+    roles = training_roles(features)
+    return roles.filter("train"), roles.filter("holdout"), roles.filter("latest")
 
 
 def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
                 seed: int = 42) -> DataFrame:
     """One two-output random forest per ticker whose history is sufficient."""
     t = Tables(spark, folder)
-    _, train, _ = training_rows(t, t.features)
+    train, _, _ = training_rows(t, t.features)
     return forest.fit_forests(train, trees, max_depth, min_leaf, seed)
 
 
@@ -153,8 +158,10 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     t = Tables(spark, folder)
     output = output or work_path(spark, "train")
     features = persist_features(spark, t.features)
-    status, train, holdout = training_rows(t, features)
+    requested = t.universe.filter(F.col("job") == "train").select("ticker")
+    status = labels.history_status(labels.status_rows(t.feature_rows), requested)
     status.write.mode("overwrite").parquet(f"{output}/history_status")
+    train, holdout, latest = training_rows(t, features)
 
     fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
     models_path = f"{output}/models"
@@ -165,7 +172,6 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     write_ticker_partitions(model_rows, models_path)
     stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes")
 
-    latest = feat.latest_features(features).join(train.select("ticker").distinct(), "ticker", "left_semi")
     forecasts = _priced(forest.score_by_ticker(latest, stored))
     errors = forest.holdout_errors(forest.score_by_ticker(holdout, stored), latest)
     result = forecasts.join(errors.drop("current_price"), "ticker", "inner").select(
