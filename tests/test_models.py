@@ -25,3 +25,22 @@ def test_infer_labels(spark, sf001):
     for r in models.infer_forecasts(spark, sf001).collect():
         assert r.trend_1d == ("up" if r.pred_1d > r.current_price else "down")
         assert r.label_1d.endswith(")") and "(" in r.label_1d
+
+
+def test_holdout_mae_and_digest_match_pandas(spark, odd):
+    hold = models.score_holdout(spark, odd).toPandas()
+    latest = {r.ticker: r.close for r in models.latest_features_for(spark, odd).collect()}
+    hold["e1"] = (hold.target_1d - hold.pred_return_1d).abs()
+    hold["e5"] = (hold.target_5d - hold.pred_return_5d).abs()
+    expect = hold.groupby("ticker")[["e1", "e5"]].mean()
+    got = {r.ticker: r for r in models.holdout_mae(spark, odd).collect()}
+    assert set(got) == set(expect.index)
+    for tk, row in expect.iterrows():
+        g = got[tk]
+        assert abs(g.mae_1d - row.e1) < 1e-12 and abs(g.mae_5d - row.e5) < 1e-12
+        assert abs(g.mae_1d_usd - row.e1 * latest[tk]) < 1e-9 and g.current_price == latest[tk]
+    dig = {(r.ticker, r.horizon): r for r in models.forecast_digest(spark, odd).collect()}
+    assert {tk for tk, _ in dig} == set(expect.index)
+    for tk, row in expect.iterrows():
+        assert dig[(tk, "1d")].mae_pct == round(row.e1 * 100, 2)
+        assert dig[(tk, "5d")].current_price == round(latest[tk], 2)

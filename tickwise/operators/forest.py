@@ -70,43 +70,41 @@ def fit_forests(train_rows: DataFrame, trees: int = 200, max_depth: int = 12, mi
     return rows.groupBy("ticker", "tree_batch").applyInPandas(fit_group, FIT_OUTPUT)
 
 
-SCORES = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("pred_return_1d", T.DoubleType()),
-    T.StructField("pred_return_5d", T.DoubleType()),
-])
 NODE_FIELDS = ("feature", "threshold", "left", "right", "value_1d", "value_5d")
 
 
 def score_by_ticker(rows: DataFrame, trees: DataFrame) -> DataFrame:
-    """Adds the forest's mean predictions to ``rows``, scoring each ticker's rows with its trees in one task.
+    """``rows`` with the forest's mean predictions, scoring each ticker's rows with its trees in one task.
 
     For large fitted forests (hundreds of deep trees): rows and trees are
     co-grouped by ticker, so a forest is shipped once per ticker instead of
     once per row, and trees are walked with NumPy over all rows at once.
+    Rows of tickers without trees are dropped.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(cart)
     predict = cart.predict
-    inputs = rows.select("ticker", "trade_date", *[F.col(c).cast("double") for c in FEATURES])
+    out_schema = T.StructType(rows.schema.fields + [
+        T.StructField("pred_return_1d", T.DoubleType()), T.StructField("pred_return_5d", T.DoubleType())])
+    names = out_schema.fieldNames()
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in SCORES.fieldNames()})
+            return pd.DataFrame({c: [] for c in names})
         X = left[FEATURES].to_numpy(dtype=np.float64)
         total = np.zeros((len(X), 2))
         for nodes in right.sort_values("tree_id")["nodes"]:
             tree = {k: [n[k] for n in nodes] for k in NODE_FIELDS}
             total += predict(tree, X)
         total /= len(right)
-        return pd.DataFrame({"ticker": left["ticker"].to_numpy(), "trade_date": left["trade_date"].to_numpy(),
-                             "pred_return_1d": total[:, 0], "pred_return_5d": total[:, 1]})
+        out = left.copy()
+        out["pred_return_1d"] = total[:, 0]
+        out["pred_return_5d"] = total[:, 1]
+        return out[names]
 
-    scored = inputs.groupBy("ticker").cogroup(trees.select("ticker", "tree_id", "nodes").groupBy("ticker")) \
-        .applyInPandas(score, SCORES)
-    return rows.join(scored, ["ticker", "trade_date"], "inner")
+    return rows.groupBy("ticker").cogroup(trees.select("ticker", "tree_id", "nodes").groupBy("ticker")) \
+        .applyInPandas(score, out_schema)
 
 
 def latest_models(models: DataFrame) -> DataFrame:
@@ -127,22 +125,29 @@ def latest_models(models: DataFrame) -> DataFrame:
 
 
 def forest_arrays(trees: DataFrame, keys: list | None = None) -> DataFrame:
-    """One row per forest (by default per ticker and model_id present): node arrays ordered by tree_id."""
+    """One row per forest (by default per ticker and model_id present).
+
+    ``trees`` is an array, ordered by tree_id, of struct(nodes, depth):
+    each tree's depth is computed once here, on the model table, so scoring
+    walks exactly that many steps per row.
+    """
     keys = keys or [k for k in ("ticker", "model_id") if k in trees.columns]
-    return trees.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("tree_id", "nodes"))), lambda t: t["nodes"]).alias("trees")
+    with_depth = trees.withColumn("depth", F.expr(_tree_depth_sql()))
+    return with_depth.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("tree_id", "nodes", "depth"))),
+                    lambda t: F.struct(t["nodes"].alias("nodes"), t["depth"].alias("depth"))).alias("trees")
     )
 
 
 def _walk_sql(max_steps: int) -> str:
     """SQL for the leaf of tree ``t`` reached by the row's inputs ``x`` (0-based node links)."""
-    steps = f"greatest(1, least(int((size(t) - 1) / 2), {int(max_steps)}))"
+    steps = f"greatest(1, least(t.depth, {int(max_steps)}))"
     step = (
-        "CAST(CASE WHEN t[i].feature < 0 THEN i "
-        "WHEN x[t[i].feature] <= t[i].threshold THEN t[i].left ELSE t[i].right END AS INT)"
+        "CAST(CASE WHEN t.nodes[i].feature < 0 THEN i "
+        "WHEN x[t.nodes[i].feature] <= t.nodes[i].threshold THEN t.nodes[i].left ELSE t.nodes[i].right END AS INT)"
     )
     at = f"aggregate(sequence(1, {steps}), 0, (i, s) -> {step})"
-    return f"transform(trees, t -> t[{at}])"
+    return f"transform(trees, t -> t.nodes[{at}])"
 
 
 def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: list | None = None) -> DataFrame:
@@ -203,6 +208,40 @@ def model_inventory(models: DataFrame) -> DataFrame:
     )
 
 
+def forecast_summary(scored: DataFrame) -> DataFrame:
+    """One row per ticker from scored rows flagged ``latest`` and ``holdout``, in a single aggregate.
+
+    Gives the latest row's date, close and predicted returns, and the mean
+    absolute validation error per horizon over the holdout rows (NULL
+    without holdout rows). One pass, so the scored rows are computed once.
+    """
+    extra = ["model_id"] if "model_id" in scored.columns else []
+    latest = F.max_by(F.struct("trade_date", "close", "pred_return_1d", "pred_return_5d", *extra),
+                      F.col("latest").cast("int"))
+    err = {h: F.avg(F.when(F.col("holdout"), F.abs(F.col(f"target_{h}") - F.col(f"pred_return_{h}"))))
+           for h in ("1d", "5d")}
+    out = scored.groupBy("ticker").agg(
+        latest.alias("l"), F.count_if(F.col("latest")).alias("_latest_rows"),
+        F.count_if(F.col("holdout")).alias("holdout_rows"),
+        err["1d"].alias("mae_1d"), err["5d"].alias("mae_5d"),
+    ).filter(F.col("_latest_rows") > 0)
+    return out.select(
+        "ticker", *[F.col(f"l.{c}").alias(c) for c in extra],
+        F.col("l.trade_date").alias("trade_date"), F.col("l.close").alias("close"),
+        F.col("l.pred_return_1d").alias("pred_return_1d"), F.col("l.pred_return_5d").alias("pred_return_5d"),
+        "holdout_rows", "mae_1d", "mae_5d",
+    )
+
+
+def with_error_units(summary: DataFrame) -> DataFrame:
+    """Adds percent (return error x 100) and money (x current price) validation errors."""
+    out = summary
+    for h in ("1d", "5d"):
+        out = out.withColumn(f"mae_{h}_pct", F.col(f"mae_{h}") * 100).withColumn(
+            f"mae_{h}_usd", F.col(f"mae_{h}") * F.col("close"))
+    return out
+
+
 def holdout_errors(scored: DataFrame, latest: DataFrame) -> DataFrame:
     """Per ticker, mean absolute error of predicted against actual returns over its scored holdout rows.
 

@@ -34,6 +34,11 @@ def model_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return forest.model_inventory(Tables(spark, folder).forest_models)
 
 
+def latest_features_for(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's latest complete feature row (the current price of its forecasts)."""
+    return Tables(spark, folder).latest_features
+
+
 def _stored_forests(t: Tables) -> DataFrame:
     return forest.forest_arrays(forest.latest_models(t.forest_models))
 
@@ -59,13 +64,31 @@ def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_mae(spark: SparkSession, folder: str) -> DataFrame:
     """Validation error per ticker and horizon for the stored models."""
     t = Tables(spark, folder)
-    return forest.holdout_errors(_holdout_scored(t, _stored_forests(t)), t.latest_features)
+    roles = labels.split_roles(t.features)
+    scored = forest.score_rows(roles.filter(F.col("latest") | F.col("holdout")), _stored_forests(t))
+    summary = forest.with_error_units(forest.forecast_summary(scored).filter(F.col("holdout_rows") > 0))
+    return summary.select(
+        "ticker", "mae_1d", "mae_5d", "mae_1d_pct", "mae_5d_pct", F.col("close").alias("current_price"),
+        "mae_1d_usd", "mae_5d_usd",
+    )
 
 
 def _forecast(latest: DataFrame, forests: DataFrame) -> DataFrame:
     return _priced(forest.score_rows(latest, forests))
 
 
+def with_prices(summary: DataFrame) -> DataFrame:
+    """Adds prediction_date, current_price, forecast prices and target dates to a forecast summary."""
+    return summary.select(
+        "*",
+        F.col("trade_date").alias("prediction_date"), F.col("close").alias("current_price"),
+        (F.col("close") * (1 + F.col("pred_return_1d"))).alias("pred_1d"),
+        (F.col("close") * (1 + F.col("pred_return_5d"))).alias("pred_5d"),
+        add_business_days("trade_date", 1).alias("target_date_1d"),
+        add_business_days("trade_date", 5).alias("target_date_5d"),
+    )
+
+
 def _priced(scored: DataFrame) -> DataFrame:
     """Forecast prices and target dates from scored latest feature rows."""
     return scored.select(
@@ -85,9 +108,13 @@ def forecast_from_models(spark: SparkSession, folder: str) -> DataFrame:
     return _forecast(t.latest_features, _stored_forests(t))
 
 
-def digest(forecasts: DataFrame, errors: DataFrame) -> DataFrame:
-    """Two report rows per ticker (1d, 5d): day label, trend, rounded prices and validation error."""
-    joined = forecasts.join(errors.drop("current_price"), "ticker", "inner")
+def digest(summary: DataFrame) -> DataFrame:
+    """Two report rows per ticker (1d, 5d): day label, trend, rounded prices and validation error.
+
+    ``summary`` is :func:`forest.forecast_summary` output; tickers without
+    validation rows are left out.
+    """
+    priced = with_prices(forest.with_error_units(summary.filter(F.col("holdout_rows") > 0)))
     rows = F.array(*[
         F.struct(
             F.lit(h).alias("horizon"), day_label(f"target_date_{h}").alias("day_label"),
@@ -97,7 +124,7 @@ def digest(forecasts: DataFrame, errors: DataFrame) -> DataFrame:
         )
         for h in ("1d", "5d")
     ])
-    out = joined.select("ticker", "current_price", F.inline(rows))
+    out = priced.select("ticker", "current_price", F.inline(rows))
     return out.select(
         "ticker", "horizon", "day_label", "trend",
         round_half_away("current_price", 2).alias("current_price"),
@@ -112,10 +139,7 @@ def forecast_digest(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     roles = labels.split_roles(t.features)
     scored = forest.score_rows(roles.filter(F.col("latest") | F.col("holdout")), _stored_forests(t))
-    latest = scored.filter("latest")
-    forecasts = _priced(latest)
-    errors = forest.holdout_errors(scored.filter("holdout"), latest)
-    return digest(forecasts, errors)
+    return digest(forest.forecast_summary(scored))
 
 
 def training_roles(features: DataFrame) -> DataFrame:
@@ -172,9 +196,11 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     write_ticker_partitions(model_rows, models_path)
     stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes")
 
-    forecasts = _priced(forest.score_by_ticker(latest, stored))
-    errors = forest.holdout_errors(forest.score_by_ticker(holdout, stored), latest)
-    result = forecasts.join(errors.drop("current_price"), "ticker", "inner").select(
+    scored = forest.score_by_ticker(latest.unionByName(holdout), stored)
+    summary = forest.forecast_summary(scored)
+    summary.write.mode("overwrite").parquet(f"{output}/summary")
+    summary = spark.read.parquet(f"{output}/summary")
+    result = with_prices(forest.with_error_units(summary)).select(
         "ticker", "prediction_date", "current_price", "pred_1d", "pred_5d",
         "mae_1d_pct", "mae_5d_pct", "mae_1d_usd", "mae_5d_usd",
     )
@@ -185,7 +211,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
         F.lit(run_id).cast("long").alias("run_id"), stamp.alias("logged_at"),
     )
     log_rows.write.mode("append").parquet(f"{output}/forecast_log")
-    digest(forecasts, errors).write.mode("overwrite").parquet(f"{output}/forecast_digest")
+    digest(summary).write.mode("overwrite").parquet(f"{output}/forecast_digest")
     return done
 
 
