@@ -83,3 +83,29 @@ def test_replay_last_day_matches_batch_audit_superset(spark, sf001):
     replay = {r.eval_id for r in audit_plans.audit_replay(spark, sf001).collect()}
     batch = {r.eval_id for r in audit_plans.audit_forecasts(spark, sf001).collect()}
     assert batch <= replay
+
+
+def test_replay_equals_day_by_day_loop(spark, odd):
+    """Reference definition: run the audit for each day on the data landed by then."""
+    import datetime as dt
+
+    from tickwise.functions.columns import instant
+    from tickwise.operators import audit as ops
+    from tickwise.sources import snapshot
+
+    t = Tables(spark, odd)
+    first = ops.first_forecasts(ops.forecast_horizons(ops.forecast_log_sequenced(t.forecast_log)))
+    log = t.audit_log.select("eval_id")
+    added = []
+    day = dt.date(2026, 12, 10)
+    while day <= dt.date(2026, 12, 18):
+        cut = instant(day + dt.timedelta(days=1))
+        bars = snapshot.current_bars(t.bar_landing.filter(F.col("fetched_at") < cut))
+        new = ops.audit_forecasts(first, log, bars, day).withColumn("audited_on", F.lit(day)).collect()
+        added += new
+        if new:
+            log = log.unionByName(spark.createDataFrame([(r.eval_id,) for r in new], "eval_id string"))
+        day += dt.timedelta(days=1)
+    got = audit_plans.audit_replay(spark, odd, "2026-12-10", "2026-12-18").collect()
+    norm = sorted(tuple(r) for r in got)
+    assert norm == sorted(tuple(r) for r in added)

@@ -44,3 +44,29 @@ def test_holdout_mae_and_digest_match_pandas(spark, odd):
     for tk, row in expect.iterrows():
         assert dig[(tk, "1d")].mae_pct == round(row.e1 * 100, 2)
         assert dig[(tk, "5d")].current_price == round(latest[tk], 2)
+
+
+def test_backfill_day_equals_inference_on_data_landed_by_then(spark, odd):
+    """Reference definition for one day: inference over what had landed before the next midnight."""
+    import datetime as dt
+
+    from tickwise.functions.columns import instant
+    from tickwise.operators import features as feat
+    from tickwise.operators import forest
+    from tickwise.plans.inputs import Tables
+    from tickwise.sources import market, snapshot
+
+    t = Tables(spark, odd)
+    day = dt.date(2026, 12, 30)
+    cut = instant(day + dt.timedelta(days=1))
+    bars = snapshot.current_bars(t.bar_landing.filter(F.col("fetched_at") < cut))
+    index_landed = t.index_landing.filter(F.col("fetched_at") < cut)
+    fundamentals = market.company_fundamentals(t.info_landing.filter(F.col("fetched_at") < cut))
+    trees = forest.latest_models(t.forest_models.filter(F.col("trained_at") < cut))
+    rows = models.inference_inputs(t, day, 24, bars, index_landed, fundamentals)
+    latest = feat.latest_features(rows.join(trees.select("ticker").distinct(), "ticker", "left_semi"))
+    expect = models._forecast(latest, forest.forest_arrays(trees)).select(
+        "ticker", "model_id", "prediction_date", "current_price", "pred_1d", "pred_5d")
+    got = backfill.forecast_backfill(spark, odd, "2026-12-28", "2026-12-31").filter(
+        F.col("as_of") == F.lit(day)).drop("as_of")
+    assert got.exceptAll(expect).isEmpty() and expect.exceptAll(got).isEmpty()

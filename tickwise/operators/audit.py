@@ -90,8 +90,8 @@ def pending_audits(first: DataFrame, audit_log: DataFrame, bars: DataFrame, as_o
     return joined.withColumn("status", status)
 
 
-def score_forecasts(due: DataFrame) -> DataFrame:
-    """Audit columns for forecasts matched with their realised ``actual_price``."""
+def score_forecasts(due: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Audit columns (and the ``keep`` columns) for forecasts matched with their realised ``actual_price``."""
     mae_usd = F.abs(F.col("actual_price") - F.col("predicted_price"))
     return due.select(
         "eval_id", "prediction_date", "target_date", "ticker", "horizon", "current_price",
@@ -99,6 +99,7 @@ def score_forecasts(due: DataFrame) -> DataFrame:
         mae_usd.alias("mae_usd"),
         (F.try_divide(mae_usd, F.col("actual_price")) * 100).alias("mae_pct"),
         direction_correct("current_price", "predicted_price", "actual_price").alias("direction_correct"),
+        *keep,
     )
 
 

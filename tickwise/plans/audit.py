@@ -142,25 +142,18 @@ def audit_log_after(spark: SparkSession, audit_log_path: str) -> DataFrame:
     return spark.read.schema(AUDIT_LOG).parquet(audit_log_path)
 
 
-def landed_closes(landed: DataFrame) -> DataFrame:
-    """Per fetch, ticker and UTC date: the close of the latest bar_ts of that date in that fetch."""
-    rows = landed.withColumnRenamed("symbol", "ticker")
-    daily = dedupe_bars(rows, key=["ticker", "fetch_id"], partition=False)
-    fetch_time = rows.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return daily.join(fetch_time, "fetch_id").select("ticker", "fetch_id", "fetched_at", "trade_date", "close")
-
-
 def audit_replay(spark: SparkSession, folder: str, first_day: str = "2026-12-01", last_day: str = "2026-12-31",
                  months: int = 1) -> DataFrame:
     """The audit backfilled day by day, each day seeing the data landed by then and earlier days' rows.
 
-    Solved as one plan instead of a loop over days: a fetch is the snapshot
-    of its ticker from its UTC landing day until the day before a newer
-    fetch lands, so a pending horizon is added on the first day that (a) is
-    within the range, (b) is not before its target date nor a month or more
-    after it, and (c) falls in the validity interval of a fetch holding a
-    non-NULL close on the target date. Every pending horizon is matched
-    only with the fetches of its own ticker that hold its date.
+    Solved as one plan instead of a loop over days: a download is the
+    snapshot of its ticker from its UTC landing day until the day before a
+    newer download lands, so a pending horizon is added on the first day
+    that (a) is within the range, (b) is not before its target date nor a
+    month or more after it, and (c) falls in the validity interval of a
+    download holding a non-NULL close on the target date. Only downloads
+    valid at some day of the range are read back, and each pending horizon
+    meets only the downloads of its own ticker that hold its date.
     """
     from pyspark.sql import Window
 
@@ -168,46 +161,52 @@ def audit_replay(spark: SparkSession, folder: str, first_day: str = "2026-12-01"
     first = F.lit(first_day).cast("date")
     last = F.lit(last_day).cast("date")
     pending = _first(t).join(t.audit_log.select("eval_id"), "eval_id", "left_anti")
-    closes = landed_closes(t.bar_landing)
-    fetches = closes.select("ticker", "fetch_id", "fetched_at").distinct()
-    w = Window.partitionBy("ticker").orderBy("fetched_at", "fetch_id")
+    fetches = t.bar_landing.groupBy("symbol", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
+    w = Window.partitionBy("symbol").orderBy("fetched_at", "fetch_id")
     valid = fetches.select(
         "fetch_id", utc_date("fetched_at").alias("valid_from"),
-        F.date_sub(utc_date(F.lead("fetched_at").over(w)), 1).alias("valid_to"),
-    )
-    cand = closes.filter(F.col("close").isNotNull()).join(valid, "fetch_id").select(
+        F.coalesce(F.date_sub(utc_date(F.lead("fetched_at").over(w)), 1), last).alias("valid_to"),
+    ).filter((F.col("valid_to") >= F.greatest(F.col("valid_from"), first)) & (F.col("valid_from") <= last))
+    rows = t.bar_landing.join(valid.select("fetch_id"), "fetch_id", "left_semi").withColumnRenamed("symbol", "ticker")
+    daily = dedupe_bars(rows, key=["ticker", "fetch_id"], partition=False).filter(F.col("close").isNotNull())
+    cand = daily.join(valid, "fetch_id").select(
         "ticker", F.col("trade_date").alias("target_date"), F.col("close").alias("actual_price"),
         "valid_from", "valid_to",
     )
     m = pending.join(cand, ["ticker", "target_date"], "inner")
     day = F.greatest(first, F.col("target_date"), F.col("valid_from"))
-    hi = F.least(last, F.coalesce(F.col("valid_to"), last))
     m = m.withColumn("audited_on", day).filter(
-        (F.col("audited_on") <= hi) & (F.add_months(F.col("audited_on"), -months) < F.col("target_date"))
+        (F.col("audited_on") <= F.least(last, F.col("valid_to")))
+        & (F.add_months(F.col("audited_on"), -months) < F.col("target_date"))
     )
     best = m.groupBy("eval_id").agg(F.min_by(F.struct(*m.columns), F.col("audited_on")).alias("r")).select("r.*")
-    return audit.score_forecasts(best).join(best.select("eval_id", "audited_on"), "eval_id")
+    return audit.score_forecasts(best, keep=("audited_on",))
 
 
-def first_landed_audits(pending: DataFrame, landed: DataFrame, months: int = 1) -> DataFrame:
-    """Pending horizons scored by the first landed fetch holding a usable close of their target date.
+def first_landed_closes(landed: DataFrame, months: int = 1) -> DataFrame:
+    """ticker, target_date, fetched_at, actual_price: the first landed usable close of each ticker and date.
 
-    A fetch qualifies when it holds a bar of the ticker on exactly the
-    target date with a non-NULL close and the target date is after the
-    fetch's UTC landing date minus ``months``. Among qualifying fetches the
-    least (fetched_at, fetch_id) wins; within it, the latest such bar.
+    A landed bar qualifies when its close is present and its UTC date is
+    after its download's UTC landing date minus ``months``. Whether a bar
+    qualifies depends on the bar alone, so the choice of the first
+    (least fetched_at, then fetch_id; within it the latest bar) is a
+    partially aggregated reduction to one row per ticker and date before
+    any join: a ticker downloaded many times adds no join rows.
     """
     rows = landed.filter(F.col("close").isNotNull()).select(
         F.col("symbol").alias("ticker"), utc_date("bar_ts").alias("target_date"), "fetch_id", "fetched_at",
-        "bar_ts", F.col("close").alias("actual_price"),
-    )
-    m = pending.join(rows, ["ticker", "target_date"], "inner").filter(
-        F.col("target_date") > F.add_months(utc_date("fetched_at"), -months)
-    )
-    later_bar_first = -F.unix_micros("bar_ts")
-    order = F.struct("fetched_at", "fetch_id", later_bar_first)
-    best = m.groupBy("eval_id").agg(F.min_by(F.struct(*m.columns), order).alias("r")).select("r.*")
-    return audit.score_forecasts(best).join(best.select("eval_id", "fetched_at"), "eval_id")
+        "bar_ts", "close",
+    ).filter(F.col("target_date") > F.add_months(utc_date("fetched_at"), -months))
+    order = F.struct("fetched_at", "fetch_id", (-F.unix_micros("bar_ts")).alias("later_bar_first"))
+    first = rows.groupBy("ticker", "target_date").agg(F.min_by(F.struct("fetched_at", "close"), order).alias("f"))
+    return first.select("ticker", "target_date", F.col("f.fetched_at").alias("fetched_at"),
+                        F.col("f.close").alias("actual_price"))
+
+
+def first_landed_audits(pending: DataFrame, landed: DataFrame, months: int = 1) -> DataFrame:
+    """Pending horizons scored by the first landed download holding a usable close of their target date."""
+    matched = pending.join(first_landed_closes(landed, months), ["ticker", "target_date"], "inner")
+    return audit.score_forecasts(matched, keep=("fetched_at",))
 
 
 def audit_by_first_landed(spark: SparkSession, folder: str, months: int = 1) -> DataFrame:
