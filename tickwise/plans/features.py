@@ -10,9 +10,10 @@ from tickwise.operators import labels
 from tickwise.plans.inputs import Tables, ensure_checkpoint_dir
 
 
-def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The 19 forecast inputs for every ticker and day with complete data."""
-    return Tables(spark, folder).features
+def build_features(spark: SparkSession, folder: str, persist: bool = True) -> DataFrame:
+    """The 19 forecast inputs for every ticker and day with complete data, persisted for training and inference."""
+    features = Tables(spark, folder).features
+    return persist_features(spark, features) if persist else features
 
 
 def persist_features(spark: SparkSession, features: DataFrame) -> DataFrame:

@@ -13,12 +13,16 @@ from tickwise.sources import landing, market, snapshot, universe
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Where the session names none, a folder under the SQL warehouse (the
+    shared location of managed tables) is used and recorded in the session.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise ValueError("spark.checkpoint.dir is not set; pass output paths explicitly")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_tickwise_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 

@@ -16,6 +16,9 @@ from tickwise.sources import landing, market, snapshot
 from tickwise.sources.bars_table import write_ticker_partitions
 
 INFERENCE_MONTHS = 24
+FITTED = T.StructType([
+    T.StructField("tree_id", T.IntegerType()), T.StructField("nodes", NODES), T.StructField("ticker", T.StringType()),
+])
 TRAINED_MODELS = T.StructType([
     T.StructField("tree_id", T.IntegerType()), T.StructField("nodes", NODES),
     T.StructField("run_id", T.LongType()), T.StructField("trained_at", T.TimestampType()),
@@ -161,16 +164,24 @@ def training_rows(t: Tables, features: DataFrame) -> tuple[DataFrame, DataFrame,
 
 
 def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
-                seed: int = 42) -> DataFrame:
-    """One two-output random forest per ticker whose history is sufficient."""
+                seed: int = 42, models_path: str | None = None) -> DataFrame:
+    """One two-output random forest per ticker whose history is sufficient, written to the models table.
+
+    The models table is partitioned by ticker and only retrained tickers'
+    partitions are replaced. Returns the written forests (ticker, tree_id, nodes).
+    """
     t = Tables(spark, folder)
-    train, _, _ = training_rows(t, t.features)
-    return forest.fit_forests(train, trees, max_depth, min_leaf, seed)
+    train, _, _ = training_rows(t, persist_features(spark, t.features))
+    models_path = models_path or work_path(spark, "models")
+    write_ticker_partitions(forest.fit_forests(train, trees, max_depth, min_leaf, seed), models_path)
+    written = spark.read.schema(FITTED).parquet(models_path)
+    return written.join(train.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "tree_id", "nodes")
 
 
 def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12,
                        min_leaf: int = 3, seed: int = 42, run_id: int | None = None,
-                       logged_at=None, output: str | None = None) -> DataFrame:
+                       logged_at=None, output: str | None = None, models_path: str | None = None,
+                       forecast_log_path: str | None = None) -> DataFrame:
     """The nightly training job.
 
     Builds and persists features, labels them, fits a forest per ticker
@@ -188,13 +199,15 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     train, holdout, latest = training_rows(t, features)
 
     fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
-    models_path = f"{output}/models"
+    models_path = models_path or f"{output}/models"
+    forecast_log_path = forecast_log_path or f"{output}/forecast_log"
     stamp = instant(logged_at) if logged_at is not None else F.current_timestamp()
     model_rows = fitted.select(
         "ticker", "tree_id", "nodes", F.lit(run_id).cast("long").alias("run_id"), stamp.alias("trained_at")
     )
     write_ticker_partitions(model_rows, models_path)
-    stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes")
+    stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes").join(
+        train.select("ticker").distinct(), "ticker", "left_semi")
 
     scored = forest.score_by_ticker(latest.unionByName(holdout), stored)
     summary = forest.forecast_summary(scored)
@@ -210,7 +223,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
         "prediction_date", "ticker", "current_price", "pred_1d", "pred_5d",
         F.lit(run_id).cast("long").alias("run_id"), stamp.alias("logged_at"),
     )
-    log_rows.write.mode("append").parquet(f"{output}/forecast_log")
+    log_rows.write.mode("append").parquet(forecast_log_path)
     digest(summary).write.mode("overwrite").parquet(f"{output}/forecast_digest")
     return done
 
