@@ -6,6 +6,8 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -146,18 +148,16 @@ def instant(value) -> Column:
 
     Strings are ISO-8601; a value without an offset is taken as UTC.
     """
-    import datetime as _dt
-
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
-        value = _dt.datetime(value.year, value.month, value.day)
+        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
     if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
-    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-    micros = (value - epoch) // _dt.timedelta(microseconds=1)
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 

@@ -10,10 +10,10 @@ bounded by the calendar, one row per date, and is broadcast).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import div, long_rolling_mean, rolling, running_totals, series_window
+from tickwise.functions.columns import div, long_rolling_mean, rolling, running_totals
 from tickwise.schemas import FEATURES
 from tickwise.sources.market import DEFAULT_MARKET_RETURN, DEFAULT_VIX_LEVEL
 
@@ -21,8 +21,6 @@ KEY = ["ticker", "trade_date"]
 
 
 def _w(by: tuple = ()):
-    from pyspark.sql import Window
-
     return Window.partitionBy("ticker", *by).orderBy("trade_date")
 
 
@@ -241,8 +239,6 @@ def latest_rows(df: DataFrame, key: str | list = "ticker", order: str = "trade_d
     A top-1 row_number filter: Spark plans a WindowGroupLimit below the
     shuffle, so only one row per key and partition is exchanged.
     """
-    from pyspark.sql import Window
-
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

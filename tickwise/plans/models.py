@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickwise.functions.columns import add_business_days, day_label, instant, round_half_away, trend
 from tickwise.operators import features as feat
-from tickwise.operators import forest, labels
+from tickwise.operators import forest, labels, quality
 from tickwise.plans.features import persist_features
 from tickwise.plans.inputs import Tables, work_path
 from tickwise.schemas import FORECAST_LOG, NODES
@@ -269,8 +269,6 @@ def infer_forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, month
 
 def inference_status(spark: SparkSession, folder: str) -> DataFrame:
     """For every ticker any run lists, whether inference can forecast it and why not."""
-    from tickwise.operators import quality
-
     t = Tables(spark, folder)
     return quality.inference_status(t.universe, t.bars, t.latest_features, forest.latest_models(t.forest_models))
 
