@@ -117,15 +117,16 @@ def restated_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAULT_AS_OF, months: int = 1,
-              audited_at=None) -> DataFrame:
+              audited_at=None, report_path: str | None = None) -> DataFrame:
     """The audit job: append every due, not yet audited forecast to the audit log at ``audit_log_path``.
 
     Reads forecasts and bars from ``folder`` and the log from its own path
     (absent: empty; unreadable: error, the log stays untouched). New rows
     are materialised by a reliable checkpoint before the append, because
     they are computed from the very log they are appended to. No write
-    happens when there are none, and a rerun adds nothing. Returns the new
-    rows.
+    happens when there are none, and a rerun adds nothing. The run's
+    horizon summary and digest are written under ``report_path`` (default:
+    beside the log), from the materialised rows. Returns the new rows.
     """
     t = Tables(spark, folder)
     log = landing.read_log(spark, audit_log_path, AUDIT_LOG)
@@ -135,6 +136,12 @@ def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAU
     fresh = new_rows.withColumn("audited_at", stamp).checkpoint(eager=True)
     if not fresh.isEmpty():
         fresh.write.mode("append").parquet(audit_log_path)
+        report_path = report_path or f"{audit_log_path.rstrip('/')}_reports"
+        new_rows = fresh.drop("audited_at")
+        audit.horizon_summary(new_rows).withColumn("audited_at", stamp).write.mode("append").parquet(
+            f"{report_path}/horizon_summary")
+        audit.audit_digest(new_rows).withColumn("audited_at", stamp).write.mode("append").parquet(
+            f"{report_path}/audit_digest")
     return fresh.drop("audited_at")
 
 
