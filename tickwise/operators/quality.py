@@ -86,17 +86,20 @@ def dated_history(bars: DataFrame) -> DataFrame:
 def ingest_summary(runs: DataFrame, universe: DataFrame, bars: DataFrame, months: int = 60) -> DataFrame:
     """Per fetch run: requested tickers, tickers with bars in its lookback, their bars, and the missing.
 
-    Each requested ticker's bars are counted within the run's own window on
-    the ticker's date array, so runs never multiply bar rows.
+    Bars are counted once per distinct (ticker, run date) on the ticker's
+    date array, not per run: many runs share a night and a default ticker,
+    so the counts are joined back to the (run, ticker) pairs afterwards.
     """
     fetch_runs = runs.filter(F.col("job") == "fetch").select("run_id", utc_date("started_at").alias("as_of"))
-    wanted = universe.join(fetch_runs, "run_id", "inner")
+    wanted = universe.join(fetch_runs, "run_id", "inner").select("run_id", "ticker", "as_of")
     hist = dated_history(bars)
     lo = F.add_months(F.col("as_of"), -months)
     n_bars = F.coalesce(
         F.size(F.filter("dates", lambda d: (d > lo) & (d <= F.col("as_of")))), F.lit(0)
     )
-    per_ticker = wanted.join(hist, "ticker", "left").withColumn("n", n_bars)
+    counts = wanted.select("ticker", "as_of").distinct().join(hist, "ticker", "left").select(
+        "ticker", "as_of", n_bars.alias("n"))
+    per_ticker = wanted.join(counts, ["ticker", "as_of"], "left")
     per_run = per_ticker.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if(F.col("n") > 0).alias("loaded"),
