@@ -1,7 +1,9 @@
 """Keep the bar snapshot current while landed price files arrive as a stream.
 
-State: the landed rows of each ticker's kept fetch (the newest seen, by
-fetched_at then fetch_id), stored partitioned by ticker. For each batch:
+State: the snapshot table itself, one row per ticker and UTC date from each
+ticker's kept fetch (the newest seen, by fetched_at then fetch_id), with
+the fetch id, landing time and bar instant kept beside the prices; it is
+stored partitioned by ticker. For each batch:
 
 * per ticker, the batch's newest fetch is compared with the kept one;
 * a newer fetch replaces the ticker's partition with its rows;
@@ -11,8 +13,9 @@ fetched_at then fetch_id), stored partitioned by ticker. For each batch:
 Only the partitions of tickers the batch touches are rewritten (dynamic
 partition overwrite), after the merged rows are materialised. Replaying a
 batch gives the same state, and the outcome does not depend on how files
-are grouped into batches or on their order. The snapshot itself is the
-state reduced to one bar per UTC date (the latest bar_ts wins).
+are grouped into batches or on their order. Within a fetch, two bars on
+one UTC date resolve to the later bar_ts, which is associative, so rows of
+a fetch split over batches merge to the same result.
 """
 
 from __future__ import annotations
@@ -24,12 +27,16 @@ from pyspark.sql import types as T
 from tickwise.schemas import BAR_LANDING
 from tickwise.sources.bars_table import write_ticker_partitions
 from tickwise.sources.landing import clean_prices
-from tickwise.sources.snapshot import dedupe_bars, latest_fetches
+from tickwise.functions.columns import utc_date
+from tickwise.sources.snapshot import BAR_VALUES, latest_fetches
 from tickwise.streaming.common import materialise, read_landing_stream, read_state, run_available
 
-STATE = T.StructType(
-    [f for f in BAR_LANDING.fields if f.name != "symbol"] + [T.StructField("ticker", T.StringType())]
-)
+STATE = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("bar_ts", T.TimestampType()), T.StructField("trade_date", T.DateType()),
+    *[f for f in BAR_LANDING.fields if f.name in BAR_VALUES],
+    T.StructField("ticker", T.StringType()),
+])
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
@@ -48,16 +55,20 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
         .when(F.struct("new_at", "new_fetch") > F.struct("kept_at", "kept_fetch"), F.col("new_fetch"))
         .otherwise(F.col("kept_fetch")),
     ).select("ticker", "winner")
-    candidates = affected_state.unionByName(landed.select(*STATE.fieldNames()))
-    merged = candidates.join(decide, "ticker").filter(F.col("fetch_id") == F.col("winner")).drop("winner")
-    merged = materialise(spark, merged.distinct())
+    fresh = landed.withColumn("trade_date", utc_date("bar_ts")).select(*STATE.fieldNames())
+    candidates = affected_state.unionByName(fresh)
+    kept = candidates.join(decide, "ticker").filter(F.col("fetch_id") == F.col("winner")).drop("winner")
+    values = [c for c in STATE.fieldNames() if c not in ("ticker", "trade_date")]
+    merged = kept.groupBy("ticker", "trade_date").agg(
+        F.max_by(F.struct(*values), F.col("bar_ts")).alias("r")).select("r.*", "trade_date", "ticker")
+    merged = materialise(spark, merged.select(*STATE.fieldNames()))
     if not merged.isEmpty():
         write_ticker_partitions(merged, state_path)
 
 
 def snapshot_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The maintained bar snapshot: ticker, trade_date, open, high, low, close, volume."""
-    return dedupe_bars(read_state(spark, state_path, STATE))
+    return read_state(spark, state_path, STATE).select("ticker", "trade_date", *BAR_VALUES)
 
 
 def run(spark: SparkSession, landing_folder: str, state_path: str, checkpoint: str,
