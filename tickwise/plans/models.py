@@ -94,14 +94,10 @@ def with_prices(summary: DataFrame) -> DataFrame:
 
 def _priced(scored: DataFrame) -> DataFrame:
     """Forecast prices and target dates from scored latest feature rows."""
-    return scored.select(
+    return with_prices(scored).select(
         "ticker", *(["model_id"] if "model_id" in scored.columns else []),
-        F.col("trade_date").alias("prediction_date"), F.col("close").alias("current_price"),
-        "pred_return_1d", "pred_return_5d",
-        (F.col("close") * (1 + F.col("pred_return_1d"))).alias("pred_1d"),
-        (F.col("close") * (1 + F.col("pred_return_5d"))).alias("pred_5d"),
-        add_business_days("trade_date", 1).alias("target_date_1d"),
-        add_business_days("trade_date", 5).alias("target_date_5d"),
+        "prediction_date", "current_price", "pred_return_1d", "pred_return_5d", "pred_1d", "pred_5d",
+        "target_date_1d", "target_date_5d",
     )
 
 
@@ -157,7 +153,7 @@ def training_roles(features: DataFrame) -> DataFrame:
         "train", F.col("labelled") & ~F.col("holdout"))
 
 
-def training_rows(t: Tables, features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def training_rows(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(training rows, holdout rows, latest rows) of the tickers that can train."""
     roles = training_roles(features)
     return roles.filter("train"), roles.filter("holdout"), roles.filter("latest")
@@ -171,7 +167,7 @@ def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: i
     partitions are replaced. Returns the written forests (ticker, tree_id, nodes).
     """
     t = Tables(spark, folder)
-    train, _, _ = training_rows(t, persist_features(spark, t.features))
+    train, _, _ = training_rows(persist_features(spark, t.features))
     models_path = models_path or work_path(spark, "models")
     write_ticker_partitions(forest.fit_forests(train, trees, max_depth, min_leaf, seed), models_path)
     written = spark.read.schema(FITTED).parquet(models_path)
@@ -196,7 +192,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     requested = t.universe.filter(F.col("job") == "train").select("ticker")
     status = labels.history_status(labels.status_rows(t.feature_rows), requested)
     status.write.mode("overwrite").parquet(f"{output}/history_status")
-    train, holdout, latest = training_rows(t, features)
+    train, holdout, latest = training_rows(features)
 
     fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
     models_path = models_path or f"{output}/models"
