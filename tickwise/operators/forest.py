@@ -32,18 +32,19 @@ FIT_OUTPUT = T.StructType([
 
 
 def fit_forests(train_rows: DataFrame, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
-                seed: int = 42, trees_per_task: int = 25, tasks: int | None = None) -> DataFrame:
+                seed: int = 42, trees_per_task: int = 50, tasks: int | None = None) -> DataFrame:
     """ticker, tree_id, nodes: one forest per ticker of ``train_rows``.
 
     ``train_rows`` holds ticker, trade_date, the 19 features, target_1d and
-    target_5d. Each tree grows on a bootstrap sample, considers all 19
-    inputs at every split and minimises squared error over both targets.
+    target_5d. Each tree grows on a bootstrap sample (kept as row weights),
+    considers all 19 inputs at every split and minimises squared error over
+    both targets; ``min_leaf`` counts distinct rows.
     """
     # Ship the tree grower with the task, so executors need no installed copy of this package.
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(cart)
-    grow_tree, tree_nodes, tree_seed = cart.grow_tree, cart.tree_nodes, cart.tree_seed
+    grow_tree, tree_nodes, tree_seed, presort = cart.grow_tree, cart.tree_nodes, cart.tree_seed, cart.presort
     batches = max(1, -(-trees // trees_per_task))
     cols = ["ticker", "trade_date", *FEATURES, "target_1d", "target_5d"]
     rows = train_rows.select(*[F.col(c).cast("double") if c in FEATURES else F.col(c) for c in cols])
@@ -61,10 +62,11 @@ def fit_forests(train_rows: DataFrame, trees: int = 200, max_depth: int = 12, mi
         Y = pdf[["target_1d", "target_5d"]].to_numpy(dtype=np.float64)
         first = batch * trees_per_task
         ids = range(first, min(trees, first + trees_per_task))
+        sorted_rows = presort(X)
         out = []
         for tree_id in ids:
             rng = np.random.default_rng(tree_seed(seed, ticker, tree_id))
-            out.append(tree_nodes(grow_tree(X, Y, rng, max_depth, min_leaf)))
+            out.append(tree_nodes(grow_tree(X, Y, rng, max_depth, min_leaf, sorted_rows=sorted_rows)))
         return pd.DataFrame({"ticker": [ticker] * len(out), "tree_id": list(ids), "nodes": out})
 
     return rows.groupBy("ticker", "tree_batch").applyInPandas(fit_group, FIT_OUTPUT)
