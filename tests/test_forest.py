@@ -121,3 +121,13 @@ def test_stored_model_scoring_matches_numpy(spark, request, which):
                      for nodes in trees["nodes"]], axis=0)
         np.testing.assert_allclose(g["pred_return_1d"], p[:, 0], rtol=1e-12, atol=1e-15)
         np.testing.assert_allclose(g["pred_return_5d"], p[:, 1], rtol=1e-12, atol=1e-15)
+
+
+def test_planted_signal_is_predicted_on_held_out_rows(spark):
+    train = training_frame(spark, n=200, tickers=("AAA",), seed=1)
+    held_out = training_frame(spark, n=100, tickers=("AAA",), seed=2)
+    fitted = forest.fit_forests(train, trees=20, max_depth=8, min_leaf=3, seed=42)
+    scored = forest.score_by_ticker(held_out, fitted).toPandas()
+    err = (scored.pred_return_1d - scored.target_1d).abs().mean()
+    baseline = (scored.target_1d - scored.target_1d.mean()).abs().mean()
+    assert err < 0.2 * baseline
