@@ -30,10 +30,13 @@ def forecast_log_sequenced(log: DataFrame) -> DataFrame:
     """Distinct log rows with ``run_seq``: 1 for the earliest logged_at of a date and ticker.
 
     Ties on logged_at go to the smaller run_id. A (date, ticker) group holds
-    one row per run that forecast it, so the window is small.
+    one row per run that forecast it, so the window is small. The log is
+    clustered once by (date, ticker): removing exact repeats and the window
+    both reuse that one shuffle.
     """
     w = Window.partitionBy("prediction_date", "ticker").orderBy("logged_at", "run_id")
-    return log.distinct().withColumn("run_seq", F.row_number().over(w))
+    unique = log.repartition("prediction_date", "ticker").distinct()
+    return unique.withColumn("run_seq", F.row_number().over(w))
 
 
 def eval_id(prediction_date, ticker, horizon) -> Column:
