@@ -93,3 +93,49 @@ def test_audit_digest_ranks_across_many_dates(spark):
     got = got.sort_values("line_no")
     assert list(got.line_no) == list(range(1, 41))
     assert list(got.ticker) == [r[2] for r in expect]
+
+
+def _first_audits_pandas(log: pd.DataFrame) -> pd.DataFrame:
+    log = log.copy()
+    log["_p_null"] = log.predicted_price.isna()
+    log["_a_null"] = log.actual_price.isna()
+    log = log.sort_values(["eval_id", "audited_at", "_p_null", "predicted_price", "_a_null", "actual_price"],
+                          na_position="last")
+    return log.groupby("eval_id", as_index=False).head(1)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_accuracy_drift(spark, request, which):
+    folder = request.getfixturevalue(which)
+    first = _first_audits_pandas(Tables(spark, folder).audit_log.toPandas())
+    got = {(r.ticker, r.horizon): r for r in audit.accuracy_drift(spark, folder).collect()}
+    assert set(got) == set(map(tuple, first[["ticker", "horizon"]].drop_duplicates().to_numpy()))
+    for (tk, h), g in first.groupby(["ticker", "horizon"]):
+        recent = g.sort_values(["target_date", "eval_id"], ascending=False).head(20)
+        r = got[(tk, h)]
+        assert r.evaluated == len(g) and r.recent_evaluated == len(recent)
+        for a, b in ((r.avg_mae_pct, g.mae_pct.mean()), (r.recent_avg_mae_pct, recent.mae_pct.mean()),
+                     (r.recent_win_rate, recent.direction_correct.mean() * 100)):
+            assert (a is None and pd.isna(b)) or abs(a - b) < 1e-9
+
+
+def test_model_staleness(spark, odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    fm = pq.read_table(os.path.join(odd, "forest_models.parquet"), columns=["ticker", "model_id", "trained_at"]).to_pandas()
+    per_model = fm.groupby(["ticker", "model_id"], as_index=False).trained_at.max()
+    newest = per_model.sort_values(["trained_at", "model_id"]).groupby("ticker").tail(1).set_index("ticker")
+    bars = {r.ticker: r["max(trade_date)"] for r in ingest.current_bars(spark, odd).groupBy("ticker").agg(
+        {"trade_date": "max"}).collect()}
+    feats = Tables(spark, odd).features.toPandas()
+    got = {r.ticker: r for r in models.model_staleness(spark, odd).collect()}
+    assert set(got) == set(newest.index)
+    for tk, r in got.items():
+        trained_date = newest.loc[tk, "trained_at"].tz_convert("UTC").date()
+        assert r.model_id == newest.loc[tk, "model_id"] and r.trained_date == trained_date
+        assert r.last_bar_date == bars.get(tk)
+        assert r.new_feature_rows == int((feats[feats.ticker == tk].trade_date > trained_date).sum())
+        if r.last_bar_date is not None:
+            assert r.days_stale == max((r.last_bar_date - trained_date).days, 0)

@@ -264,3 +264,28 @@ def restated_forecasts(log: DataFrame, bars: DataFrame) -> DataFrame:
         "prediction_date", "ticker", F.col("current_price").alias("logged_price"), "snapshot_close",
         ratio.alias("ratio"), (F.abs(ratio - 1) > 1e-6).alias("restated"),
     )
+
+
+def accuracy_drift(audit_log: DataFrame, recent: int = 20, ratio: float = 1.5) -> DataFrame:
+    """Per ticker and horizon: whole-history accuracy against the last ``recent`` audits.
+
+    Over one row per eval_id (as in the accuracy reports), the most recent
+    audits by target date (ties to the larger eval_id) are compared with the
+    whole history; ``drifting`` is true when the recent mean percent error
+    exceeds ``ratio`` times the overall one. The window per (ticker, horizon)
+    holds that pair's audits only, a few hundred a year.
+    """
+    audits = first_audits(audit_log)
+    w = Window.partitionBy("ticker", "horizon").orderBy(F.col("target_date").desc(), F.col("eval_id").desc())
+    ranked = audits.withColumn("_recent", F.row_number().over(w) <= recent)
+    recent_col = F.col("_recent")
+    out = ranked.groupBy("ticker", "horizon").agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        F.count_if(recent_col).alias("recent_evaluated"),
+        F.avg("mae_pct").alias("avg_mae_pct"),
+        F.avg(F.when(recent_col, F.col("mae_pct"))).alias("recent_avg_mae_pct"),
+        (F.avg("direction_correct") * 100).alias("win_rate"),
+        (F.avg(F.when(recent_col, F.col("direction_correct"))) * 100).alias("recent_win_rate"),
+    )
+    return out.withColumn(
+        "drifting", F.coalesce(F.col("recent_avg_mae_pct") > F.col("avg_mae_pct") * ratio, F.lit(False)))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.functions.columns import utc_date
 from tickwise.operators import cart
 from tickwise.schemas import FEATURES, NODES
 
@@ -263,3 +264,24 @@ def holdout_errors(scored: DataFrame, latest: DataFrame) -> DataFrame:
         (F.col("mae_1d") * F.col("current_price")).alias("mae_1d_usd"),
         (F.col("mae_5d") * F.col("current_price")).alias("mae_5d_usd"),
     )
+
+
+def model_staleness(models: DataFrame, bars: DataFrame, features: DataFrame) -> DataFrame:
+    """Per ticker with a stored model: how far its newest model lags the data.
+
+    trained_date is the UTC date of the newest model's training; last_bar_date
+    the ticker's latest snapshot date; days_stale the calendar days between
+    them (0 when the model is newer); new_feature_rows the complete feature
+    rows dated after the training date, which the model never saw.
+    """
+    newest = latest_models(models).groupBy("ticker").agg(
+        F.first("model_id").alias("model_id"), F.max(utc_date("trained_at")).alias("trained_date"))
+    last_bar = bars.groupBy("ticker").agg(F.max("trade_date").alias("last_bar_date"))
+    after = features.join(newest.select("ticker", "trained_date"), "ticker").groupBy("ticker").agg(
+        F.count_if(F.col("trade_date") > F.col("trained_date")).alias("new_feature_rows"))
+    out = newest.join(last_bar, "ticker", "left").join(after, "ticker", "left")
+    return out.select(
+        "ticker", "model_id", "trained_date", "last_bar_date",
+        F.greatest(F.datediff("last_bar_date", "trained_date"), F.lit(0)).alias("days_stale"),
+        F.coalesce("new_feature_rows", F.lit(0)).cast("long").alias("new_feature_rows"),
+    )

@@ -95,6 +95,11 @@ def worst_forecasts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return audit.worst_forecasts(Tables(spark, folder).audit_log, k)
 
 
+def accuracy_drift(spark: SparkSession, folder: str, recent: int = 20) -> DataFrame:
+    """Per ticker and horizon, recent against whole-history accuracy, flagging decaying models."""
+    return audit.accuracy_drift(Tables(spark, folder).audit_log, recent)
+
+
 def audit_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and tail of percent error per horizon."""
     return audit.audit_error_quantiles(Tables(spark, folder).audit_log)

@@ -285,3 +285,9 @@ def append_forecasts_to_log(spark: SparkSession, folder: str, log_path: str, run
         )
         new.write.mode("append").parquet(log_path)
     return spark.read.schema(FORECAST_LOG).parquet(log_path)
+
+
+def model_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker with a stored model: days and feature rows its newest model is behind the data."""
+    t = Tables(spark, folder)
+    return forest.model_staleness(t.forest_models, t.bars, t.features)
