@@ -46,8 +46,11 @@ def eval_id(prediction_date, ticker, horizon) -> Column:
     return F.concat_ws("_", iso_date(c(prediction_date)), c(ticker), c(horizon))
 
 
-def forecast_horizons(sequenced: DataFrame) -> DataFrame:
-    """Two rows per sequenced forecast: '1d' and '5d', with eval_id and business-day target date."""
+def forecast_horizons(sequenced: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Two rows per sequenced forecast: '1d' and '5d', with eval_id and business-day target date.
+
+    ``keep`` names extra columns of ``sequenced`` to carry along.
+    """
     rows = F.array(*[
         F.struct(
             F.lit(h).alias("horizon"), F.col(p).alias("predicted_price"),
@@ -58,7 +61,7 @@ def forecast_horizons(sequenced: DataFrame) -> DataFrame:
     out = sequenced.select("*", F.inline(rows))
     return out.select(
         eval_id("prediction_date", "ticker", "horizon").alias("eval_id"), "run_id", "run_seq",
-        "prediction_date", "target_date", "ticker", "horizon", "current_price", "predicted_price",
+        "prediction_date", "target_date", "ticker", "horizon", "current_price", "predicted_price", *keep,
     )
 
 

@@ -31,12 +31,9 @@ STATE = T.StructType([
 
 
 def horizons_of(log_rows: DataFrame) -> DataFrame:
+    """Horizon rows of a batch of forecast-log rows, with the logged_at that orders them."""
     seq = log_rows.distinct().withColumn("run_seq", F.lit(1))
-    rows = audit.forecast_horizons(seq).join(
-        log_rows.select("ticker", "prediction_date", "run_id", "logged_at").distinct(),
-        ["ticker", "prediction_date", "run_id"],
-    )
-    return rows.select(*STATE.fieldNames())
+    return audit.forecast_horizons(seq, keep=("logged_at",)).select(*STATE.fieldNames())
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
