@@ -29,7 +29,9 @@ from tickwise.sources.bars_table import write_ticker_partitions
 from tickwise.sources.landing import clean_prices
 from tickwise.functions.columns import utc_date
 from tickwise.sources.snapshot import BAR_VALUES, latest_fetches
-from tickwise.streaming.common import materialise, read_landing_stream, read_state, run_available
+from tickwise.streaming.common import (
+    materialise, read_landing_stream, read_state, run_available, touched_partitions,
+)
 
 STATE = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
@@ -44,7 +46,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     incoming = latest_fetches(landed, key="ticker").withColumnRenamed("fetch_id", "new_fetch").withColumnRenamed(
         "fetched_at", "new_at")
     state = read_state(spark, state_path, STATE)
-    affected_state = state.join(incoming.select("ticker"), "ticker", "left_semi")
+    affected_state = touched_partitions(state, incoming)
     kept = affected_state.groupBy("ticker").agg(
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("kept_fetch"),
         F.max("fetched_at").alias("kept_at"),

@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from tickwise.operators import audit
 from tickwise.schemas import FORECAST_LOG
 from tickwise.sources.bars_table import write_ticker_partitions
-from tickwise.streaming.common import materialise, read_landing_stream, read_state, run_available
+from tickwise.streaming.common import (
+    materialise, read_landing_stream, read_state, run_available, touched_partitions,
+)
 
 COLUMNS = ["eval_id", "run_id", "prediction_date", "target_date", "ticker", "horizon", "current_price",
            "predicted_price"]
@@ -39,7 +41,7 @@ def horizons_of(log_rows: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     incoming = horizons_of(batch)
     state = read_state(spark, state_path, STATE)
-    affected = state.join(incoming.select("ticker").distinct(), "ticker", "left_semi")
+    affected = touched_partitions(state, incoming)
     both = affected.unionByName(incoming)
     best = both.groupBy("eval_id").agg(
         F.min_by(F.struct(*STATE.fieldNames()), F.struct("logged_at", "run_id")).alias("r")
