@@ -131,3 +131,17 @@ def test_planted_signal_is_predicted_on_held_out_rows(spark):
     err = (scored.pred_return_1d - scored.target_1d).abs().mean()
     baseline = (scored.target_1d - scored.target_1d.mean()).abs().mean()
     assert err < 0.2 * baseline
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_per_ticker_scoring_equals_jvm_scoring(spark, request, which):
+    """Tickers with rows but no trees (and trees but no rows) are dropped by both scorers."""
+    t = Tables(spark, request.getfixturevalue(which))
+    trees = forest.latest_models(t.forest_models)
+    cols = ["ticker", "trade_date", "pred_return_1d", "pred_return_5d"]
+    a = forest.score_rows(t.features, forest.forest_arrays(trees)).select(*cols)
+    b = forest.score_by_ticker(t.features, trees).select(*cols)
+    assert a.count() == b.count()
+    diff = a.join(b, ["ticker", "trade_date"]).select(
+        F.max(F.abs(a.pred_return_1d - b.pred_return_1d)).alias("d")).first().d
+    assert diff is None or diff < 1e-12

@@ -94,7 +94,7 @@ def score_by_ticker(rows: DataFrame, trees: DataFrame) -> DataFrame:
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in names})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in names})
         X = left[FEATURES].to_numpy(dtype=np.float64)
         total = np.zeros((len(X), 2))
         for nodes in right.sort_values("tree_id")["nodes"]:
