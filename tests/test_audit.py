@@ -86,7 +86,7 @@ def test_replay_last_day_matches_batch_audit_superset(spark, sf001):
 
 
 def test_replay_equals_day_by_day_loop(spark, odd):
-    """Reference definition: run the audit for each day on the data landed by then."""
+    """By definition: run the audit for each day on the data landed by then."""
     import datetime as dt
 
     from tickwise.functions.columns import instant

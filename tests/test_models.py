@@ -47,7 +47,7 @@ def test_holdout_mae_and_digest_match_pandas(spark, odd):
 
 
 def test_backfill_day_equals_inference_on_data_landed_by_then(spark, odd):
-    """Reference definition for one day: inference over what had landed before the next midnight."""
+    """By definition, for one day: inference over what had landed before the next midnight."""
     import datetime as dt
 
     from tickwise.functions.columns import instant
