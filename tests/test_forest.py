@@ -145,3 +145,20 @@ def test_per_ticker_scoring_equals_jvm_scoring(spark, request, which):
     diff = a.join(b, ["ticker", "trade_date"]).select(
         F.max(F.abs(a.pred_return_1d - b.pred_return_1d)).alias("d")).first().d
     assert diff is None or diff < 1e-12
+
+
+def test_malformed_forest_skips_only_its_ticker(spark, sf001):
+    from tickwise.plans import models as model_plans
+
+    t = Tables(spark, sf001)
+    trees = forest.latest_models(t.forest_models)
+    tickers = sorted(r.ticker for r in trees.select("ticker").distinct().collect())
+    broken = tickers[0]
+    # A corrupted tree made up for the test: the root's left link points past the end of the array.
+    bad = trees.withColumn("nodes", F.when(
+        F.col("ticker") == broken,
+        F.transform("nodes", lambda n, i: F.when(i == 0, n.withField("left", F.lit(99))).otherwise(n)),
+    ).otherwise(F.col("nodes")))
+    got = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(bad)).collect()}
+    ok = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(trees)).collect()}
+    assert broken in ok and got == ok - {broken}

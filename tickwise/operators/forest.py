@@ -142,15 +142,26 @@ def forest_arrays(trees: DataFrame, keys: list | None = None) -> DataFrame:
     )
 
 
+BROKEN = -1_000_000
+
+
 def _walk_sql(max_steps: int) -> str:
-    """SQL for the leaf of tree ``t`` reached by the row's inputs ``x`` (0-based node links)."""
+    """SQL for the leaf of tree ``t`` reached by the row's inputs ``x`` (0-based node links).
+
+    Lookups use ``get`` (NULL when out of range) instead of subscripts, so a
+    malformed tree (a link or input number out of range) walks to a missing
+    node and yields NULL rather than failing the whole job.
+    """
     steps = f"greatest(1, least(t.depth, {int(max_steps)}))"
+    node = "get(t.nodes, i)"
     step = (
-        "CAST(CASE WHEN t.nodes[i].feature < 0 THEN i "
-        "WHEN x[t.nodes[i].feature] <= t.nodes[i].threshold THEN t.nodes[i].left ELSE t.nodes[i].right END AS INT)"
+        f"CAST(CASE WHEN i < 0 OR {node} IS NULL THEN {BROKEN} "
+        f"WHEN {node}.feature < 0 THEN i "
+        f"WHEN get(x, {node}.feature) IS NULL THEN {BROKEN} "
+        f"WHEN get(x, {node}.feature) <= {node}.threshold THEN {node}.left ELSE {node}.right END AS INT)"
     )
     at = f"aggregate(sequence(1, {steps}), 0, (i, s) -> {step})"
-    return f"transform(trees, t -> t.nodes[{at}])"
+    return f"transform(trees, t -> get(t.nodes, {at}))"
 
 
 def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: list | None = None) -> DataFrame:
@@ -179,9 +190,9 @@ def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: lis
 def _tree_depth_sql() -> str:
     """Greatest number of edges from node 0 to a leaf; children always follow their parent."""
     depths = (
-        "aggregate(sequence(0, size(nodes) - 1), array_repeat(0, size(nodes)), "
-        "(d, i) -> IF(nodes[i].feature < 0, d, "
-        "transform(d, (v, j) -> IF(j = nodes[i].left OR j = nodes[i].right, d[i] + 1, v))))"
+        "aggregate(sequence(0, greatest(size(nodes) - 1, 0)), array_repeat(0, size(nodes)), "
+        "(d, i) -> IF(get(nodes, i) IS NULL OR get(nodes, i).feature < 0, d, "
+        "transform(d, (v, j) -> IF(j = get(nodes, i).left OR j = get(nodes, i).right, get(d, i) + 1, v))))"
     )
     return f"array_max({depths})"
 

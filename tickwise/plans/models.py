@@ -77,7 +77,10 @@ def holdout_mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecast(latest: DataFrame, forests: DataFrame) -> DataFrame:
-    return _priced(forest.score_rows(latest, forests))
+    """Forecasts of the latest rows; a ticker whose forest cannot be evaluated is skipped alone."""
+    scored = forest.score_rows(latest, forests)
+    usable = F.col("pred_return_1d").isNotNull() & F.col("pred_return_5d").isNotNull()
+    return _priced(scored.filter(usable))
 
 
 def with_prices(summary: DataFrame) -> DataFrame:
