@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +138,9 @@ def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAU
     t = Tables(spark, folder)
     log = landing.read_log(spark, audit_log_path, AUDIT_LOG)
     new_rows = audit.audit_forecasts(_first(t), log, t.bars, as_of, months)
-    stamp = instant(audited_at) if audited_at is not None else F.current_timestamp()
+    if audited_at is None:
+        audited_at = dt.datetime.now(dt.timezone.utc)
+    stamp = instant(audited_at)
     ensure_checkpoint_dir(spark)
     fresh = new_rows.withColumn("audited_at", stamp).checkpoint(eager=True)
     if not fresh.isEmpty():
@@ -151,6 +155,7 @@ def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAU
 
 
 def audit_log_after(spark: SparkSession, audit_log_path: str) -> DataFrame:
+    """The audit log at ``audit_log_path`` as it stands, with its declared schema."""
     return spark.read.schema(AUDIT_LOG).parquet(audit_log_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -200,7 +202,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
     models_path = models_path or f"{output}/models"
     forecast_log_path = forecast_log_path or f"{output}/forecast_log"
-    stamp = instant(logged_at) if logged_at is not None else F.current_timestamp()
+    stamp = instant(logged_at if logged_at is not None else dt.datetime.now(dt.timezone.utc))
     model_rows = fitted.select(
         "ticker", "tree_id", "nodes", F.lit(run_id).cast("long").alias("run_id"), stamp.alias("trained_at")
     )
