@@ -124,7 +124,7 @@ def restated_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAULT_AS_OF, months: int = 1,
-              audited_at=None, report_path: str | None = None) -> DataFrame:
+              audited_at=None, report_path: str | None = None, bars_path: str | None = None) -> DataFrame:
     """The audit job: append every due, not yet audited forecast to the audit log at ``audit_log_path``.
 
     Reads forecasts and bars from ``folder`` and the log from its own path
@@ -134,8 +134,9 @@ def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAU
     happens when there are none, and a rerun adds nothing. The run's
     horizon summary and digest are written under ``report_path`` (default:
     beside the log), from the materialised rows. Returns the new rows.
+    ``bars_path`` audits against a bars table written by the ingest job.
     """
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, bars_path)
     log = landing.read_log(spark, audit_log_path, AUDIT_LOG)
     new_rows = audit.audit_forecasts(_first(t), log, t.bars, as_of, months)
     if audited_at is None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import features as feat
 from tickwise.operators import labels
+from tickwise.schemas import BARS
 from tickwise.sources import landing, market, snapshot, universe
 
 
@@ -38,11 +39,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 class Tables:
-    """Lazily scanned landed tables of ``folder`` and the shared derived views."""
+    """Lazily scanned landed tables of ``folder`` and the shared derived views.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``bars_path`` names a bars table written by the ingest job; when given,
+    it replaces the snapshot derived from the landed downloads.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bars_path: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.bars_path = bars_path
 
     def raw(self, name: str) -> DataFrame:
         return landing.read_table(self.spark, self.folder, name)
@@ -77,6 +83,9 @@ class Tables:
 
     @cached_property
     def bars(self) -> DataFrame:
+        if self.bars_path:
+            table = self.spark.read.schema(BARS).parquet(self.bars_path)
+            return table.select("ticker", "trade_date", "open", "high", "low", "close", "volume")
         return snapshot.current_bars(self.bar_landing)
 
     @cached_property

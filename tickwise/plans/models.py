@@ -182,16 +182,18 @@ def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: i
 def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12,
                        min_leaf: int = 3, seed: int = 42, run_id: int | None = None,
                        logged_at=None, output: str | None = None, models_path: str | None = None,
-                       forecast_log_path: str | None = None) -> DataFrame:
+                       forecast_log_path: str | None = None, bars_path: str | None = None) -> DataFrame:
     """The nightly training job.
 
     Builds and persists features, labels them, fits a forest per ticker
     whose status is ok, writes the models table (replacing only retrained
     tickers), scores the validation rows and the latest row, appends the
     forecasts to the forecast log and writes the digest and the status of
-    skipped tickers. Returns one row per trained ticker.
+    skipped tickers. Returns one row per trained ticker. ``bars_path``
+    trains on a bars table written by the ingest job instead of the
+    snapshot of the landed downloads.
     """
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, bars_path)
     output = output or work_path(spark, "train")
     features = persist_features(spark, t.features)
     requested = t.universe.filter(F.col("job") == "train").select("ticker")
