@@ -234,7 +234,8 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
 def inference_inputs(t: Tables, as_of, months: int, bars: DataFrame | None = None,
                      index_landed: DataFrame | None = None, fundamentals: DataFrame | None = None) -> DataFrame:
     """Complete feature rows on the trailing window only, strict about the index series."""
-    bars = t.bars if bars is None else bars
+    if bars is None:
+        bars = t.bars if t.bars_path else snapshot.current_bars_near(t.bar_landing, as_of, months)
     index_landed = t.index_landing if index_landed is None else index_landed
     fundamentals = t.fundamentals if fundamentals is None else fundamentals
     window_bars = snapshot.trailing_period(bars, as_of, months)

@@ -21,6 +21,8 @@ Plan shape, chosen for a hot ticker that holds a large share of all rows:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,23 @@ def current_bars(landed: DataFrame) -> DataFrame:
     return dedupe_bars(snapshot_rows(landed))
 
 
+def current_bars_near(landed: DataFrame, as_of, months: int) -> DataFrame:
+    """The bar snapshot restricted to roughly ``months`` before ``as_of``, reading only those bars.
+
+    The newest download of each ticker is still chosen among all downloads
+    (a scan of three small columns), but bar rows are read through a
+    conservative ``bar_ts`` range that Parquet pushes down to the scan. The
+    caller applies the exact window on ``trade_date``.
+    """
+    day = dt.date.fromisoformat(str(as_of)[:10])
+    start = day - dt.timedelta(days=31 * months + 2)
+    end = day + dt.timedelta(days=2)
+    chosen = latest_fetches(landed).select("fetch_id")
+    rows = landed.filter((F.col("bar_ts") >= instant(start)) & (F.col("bar_ts") < instant(end)))
+    rows = rows.join(chosen, "fetch_id", "left_semi").withColumnRenamed("symbol", "ticker")
+    return dedupe_bars(rows)
+
+
 def landed_before(landed: DataFrame, cutoff, inclusive: bool = True) -> DataFrame:
     """Landed rows whose fetch had arrived by ``cutoff`` (an instant); a filter pushed to the scan."""
     cutoff = instant(cutoff)
