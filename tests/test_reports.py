@@ -139,3 +139,18 @@ def test_model_staleness(spark, odd):
         assert r.new_feature_rows == int((feats[feats.ticker == tk].trade_date > trained_date).sum())
         if r.last_bar_date is not None:
             assert r.days_stale == max((r.last_bar_date - trained_date).days, 0)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_accuracy_by_run(spark, request, which):
+    folder = request.getfixturevalue(which)
+    first = _first_audits_pandas(Tables(spark, folder).audit_log.toPandas())
+    runs = audit.first_forecasts(spark, folder).select("eval_id", "run_id").toPandas()
+    merged = first.merge(runs, on="eval_id")
+    got = {(r.run_id, r.horizon): r for r in audit.accuracy_by_run(spark, folder).collect()}
+    assert set(got) == set(map(tuple, merged[["run_id", "horizon"]].drop_duplicates().to_numpy()))
+    for (run, h), g in merged.groupby(["run_id", "horizon"]):
+        r = got[(run, h)]
+        assert r.evaluated == len(g) and r.last_target_date == g.target_date.max()
+        expect = g.mae_pct.mean()
+        assert (r.avg_mae_pct is None and pd.isna(expect)) or abs(r.avg_mae_pct - expect) < 1e-9

@@ -292,3 +292,21 @@ def accuracy_drift(audit_log: DataFrame, recent: int = 20, ratio: float = 1.5) -
     )
     return out.withColumn(
         "drifting", F.coalesce(F.col("recent_avg_mae_pct") > F.col("avg_mae_pct") * ratio, F.lit(False)))
+
+
+def accuracy_by_run(audit_log: DataFrame, first: DataFrame) -> DataFrame:
+    """Per training run and horizon: how its first-logged forecasts fared in the stored audit history.
+
+    Audit rows carry no run id; each eval_id is attributed to the run whose
+    forecast was logged first for it (the one the audit scores), through
+    ``first`` (first_forecasts). One row per eval_id counts, as in the other
+    accuracy reports.
+    """
+    audits = first_audits(audit_log).join(first.select("eval_id", "run_id"), "eval_id", "inner")
+    return audits.groupBy("run_id", "horizon").agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        F.avg("mae_pct").alias("avg_mae_pct"),
+        (F.avg("direction_correct") * 100).alias("win_rate"),
+        F.min("target_date").alias("first_target_date"),
+        F.max("target_date").alias("last_target_date"),
+    )

@@ -97,6 +97,12 @@ def worst_forecasts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return audit.worst_forecasts(Tables(spark, folder).audit_log, k)
 
 
+def accuracy_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training run and horizon, the stored audit accuracy of the forecasts the run logged first."""
+    t = Tables(spark, folder)
+    return audit.accuracy_by_run(t.audit_log, _first(t))
+
+
 def accuracy_drift(spark: SparkSession, folder: str, recent: int = 20) -> DataFrame:
     """Per ticker and horizon, recent against whole-history accuracy, flagging decaying models."""
     return audit.accuracy_drift(Tables(spark, folder).audit_log, recent)
