@@ -154,3 +154,23 @@ def test_accuracy_by_run(spark, request, which):
         assert r.evaluated == len(g) and r.last_target_date == g.target_date.max()
         expect = g.mae_pct.mean()
         assert (r.avg_mae_pct is None and pd.isna(expect)) or abs(r.avg_mae_pct - expect) < 1e-9
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feature_coverage(spark, request, which):
+    from tickwise.operators import features as feat
+
+    folder = request.getfixturevalue(which)
+    t = Tables(spark, folder)
+    bars = t.bars.groupBy("ticker").count().toPandas().set_index("ticker")["count"]
+    feats = t.features.toPandas()
+    ctx = feat.market_context(t.bars, t.index_series, t.index_landing).toPandas()
+    no_market = ctx[ctx.sp500_return.isna() | ctx.vix_close.isna()].groupby("ticker").size()
+    got = {r.ticker: r for r in feat.feature_coverage(t.feature_rows).collect()}
+    assert set(got) == set(bars.index)
+    for tk, n in bars.items():
+        r = got[tk]
+        f = feats[feats.ticker == tk]
+        assert (r.bars, r.feature_rows, r.no_market_rows, r.warmup_rows) == (n, len(f), no_market.get(tk, 0), min(n, 199))
+        assert r.first_feature_date == (f.trade_date.min() if len(f) else None)
+        assert r.last_feature_date == (f.trade_date.max() if len(f) else None)

@@ -249,22 +249,24 @@ def latest_features(features: DataFrame) -> DataFrame:
     return latest_rows(features)
 
 
-def feature_coverage(bars: DataFrame, features: DataFrame, context: DataFrame) -> DataFrame:
-    """Per ticker: bars, feature rows, rows without market data, warm-up rows, first and last feature date."""
-    b = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
-    f = features.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("feature_rows"),
-        F.min("trade_date").alias("first_feature_date"),
-        F.max("trade_date").alias("last_feature_date"),
-    )
-    m = context.groupBy("ticker").agg(
-        F.count_if(F.col("sp500_return").isNull() | F.col("vix_close").isNull()).alias("no_market_rows")
+def feature_coverage(rows: DataFrame) -> DataFrame:
+    """Per ticker: bars, feature rows, rows without market data, warm-up rows, first and last feature date.
+
+    ``rows`` is :func:`feature_rows` output (every snapshot row with its 19
+    features), so all counts come from one aggregate over one pipeline.
+    """
+    complete = None
+    for c in FEATURES:
+        complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
+    out = rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(complete).alias("feature_rows"),
+        F.count_if(F.col("sp500_return").isNull() | F.col("vix_close").isNull()).alias("no_market_rows"),
+        F.min(F.when(complete, F.col("trade_date"))).alias("first_feature_date"),
+        F.max(F.when(complete, F.col("trade_date"))).alias("last_feature_date"),
     )
-    out = b.join(f, "ticker", "left").join(m, "ticker", "left")
     return out.select(
-        "ticker", "bars",
-        F.coalesce("feature_rows", F.lit(0)).cast("long").alias("feature_rows"),
-        F.coalesce("no_market_rows", F.lit(0)).cast("long").alias("no_market_rows"),
+        "ticker", "bars", F.col("feature_rows").cast("long"), F.col("no_market_rows").cast("long"),
         F.least(F.col("bars"), F.lit(199)).cast("long").alias("warmup_rows"),
         "first_feature_date", "last_feature_date",
     )

@@ -72,9 +72,7 @@ def latest_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, bars that became feature rows and why the others dropped."""
-    t = Tables(spark, folder)
-    context = feat.market_context(t.bars, t.index_series, t.index_landing)
-    return feat.feature_coverage(t.bars, t.features, context)
+    return feat.feature_coverage(Tables(spark, folder).feature_rows)
 
 
 def feature_distribution(spark: SparkSession, folder: str) -> DataFrame:
