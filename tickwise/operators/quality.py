@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import utc_date
+from tickwise.schemas import FEATURES
 from tickwise.sources.snapshot import dedupe_bars, rank_fetches
 
 LANDED_COLUMNS = ["fetch_id", "symbol", "fetched_at", "bar_ts", "open", "high", "low", "close",
@@ -134,20 +135,23 @@ def train_run_report(runs: DataFrame, universe: DataFrame, log: DataFrame) -> Da
     )
 
 
-def inference_status(universe: DataFrame, bars: DataFrame, latest: DataFrame, models: DataFrame) -> DataFrame:
-    """Per ticker any run lists: how many runs list it and whether inference can forecast it."""
+def inference_status(universe: DataFrame, rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Per ticker any run lists: how many runs list it and whether inference can forecast it.
+
+    ``rows`` is every snapshot row with its 19 features, so whether a ticker
+    has bars and whether it has a complete feature row come from one
+    aggregate.
+    """
+    complete = None
+    for c in FEATURES:
+        complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
     listed = universe.groupBy("ticker").agg(F.count_distinct("run_id").alias("runs"))
-    has = [
-        bars.select("ticker").distinct().withColumn("has_bars", F.lit(True)),
-        latest.select("ticker").distinct().withColumn("has_features", F.lit(True)),
-        models.select("ticker").distinct().withColumn("has_model", F.lit(True)),
-    ]
-    out = listed
-    for h in has:
-        out = out.join(h, "ticker", "left")
+    present = rows.groupBy("ticker").agg(F.lit(True).alias("has_bars"), F.max(complete).alias("has_features"))
+    modelled = models.select("ticker").distinct().withColumn("has_model", F.lit(True))
+    out = listed.join(present, "ticker", "left").join(modelled, "ticker", "left")
     status = (
         F.when(F.col("has_bars").isNull(), "no_bars")
-        .when(F.col("has_features").isNull(), "no_features")
+        .when(~F.coalesce(F.col("has_features"), F.lit(False)), "no_features")
         .when(F.col("has_model").isNull(), "no_model")
         .otherwise("ok")
     )

@@ -274,7 +274,7 @@ def infer_forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, month
 def inference_status(spark: SparkSession, folder: str) -> DataFrame:
     """For every ticker any run lists, whether inference can forecast it and why not."""
     t = Tables(spark, folder)
-    return quality.inference_status(t.universe, t.bars, t.latest_features, forest.latest_models(t.forest_models))
+    return quality.inference_status(t.universe, t.feature_rows, forest.latest_models(t.forest_models))
 
 
 def append_forecasts_to_log(spark: SparkSession, folder: str, log_path: str, run_id: int, logged_at) -> DataFrame:
