@@ -47,3 +47,12 @@ def test_parse_universe_rules(spark, tmp_path):
     got = sorted((r.run_id, r.list_pos, r.ticker, r.job)
                  for r in parse_universe(spark.createDataFrame(runs, RUN_UNIVERSES)).collect())
     assert got == [(1, 1, "ABCD", "fetch"), (1, 2, "abcd", "fetch"), (1, 3, "XY.L", "fetch"), (2, 1, "KZM", "train")]
+
+
+def test_universe_trims_unicode_space(spark):
+    from tickwise.sources.universe import parse_universe
+
+    # A ticker setting made up for the test, with no-break and ideographic spaces around entries.
+    runs = [(1, "d", "fetch", dt.datetime(2026, 10, 1, tzinfo=UTC), " ABCD　,XY")]
+    got = [r.ticker for r in parse_universe(spark.createDataFrame(runs, RUN_UNIVERSES)).orderBy("list_pos").collect()]
+    assert got == ["ABCD", "XY"]

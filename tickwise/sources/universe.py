@@ -17,7 +17,7 @@ def ticker_array(raw, default: str = DEFAULT_TICKER):
     Case is kept.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    parts = F.transform(F.split(raw, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    parts = F.transform(F.split(raw, ","), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     kept = F.array_distinct(F.filter(parts, lambda x: x != ""))
     return F.when(raw.isNull(), F.array(F.lit(default))).otherwise(kept)
 
