@@ -45,6 +45,7 @@ def latest_features_for(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_forests(t: Tables) -> DataFrame:
+    """Each ticker's newest stored forest as one row of tree arrays."""
     return forest.forest_arrays(forest.latest_models(t.forest_models))
 
 
@@ -247,6 +248,7 @@ def inference_inputs(t: Tables, as_of, months: int, bars: DataFrame | None = Non
 
 
 def labelled_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Inference output: prices with an up/down trend and a weekday label of each target date."""
     return forecasts.select(
         "ticker", "prediction_date", "current_price", "pred_1d", "pred_5d",
         trend("current_price", "pred_1d").alias("trend_1d"), trend("current_price", "pred_5d").alias("trend_5d"),
