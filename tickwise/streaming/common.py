@@ -21,7 +21,12 @@ def read_landing_stream(spark: SparkSession, folder: str, schema, max_files_per_
 
 def run_available(stream: DataFrame, apply_batch, checkpoint: str, timeout_s: float | None = None
                   ) -> StreamingQuery:
-    """Process everything available now, batch by batch, then stop (``availableNow``)."""
+    """Process everything available now, batch by batch, then stop (``availableNow``).
+
+    With ``timeout_s`` the query is stopped when the time is up; batches
+    already committed stay applied and the next run resumes from the
+    checkpoint.
+    """
     query = (
         stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
@@ -29,6 +34,8 @@ def run_available(stream: DataFrame, apply_batch, checkpoint: str, timeout_s: fl
         .start()
     )
     query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -41,6 +48,7 @@ def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's state table; empty before the first batch has written it."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
