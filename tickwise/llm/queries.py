@@ -7,8 +7,9 @@ returns the whole result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate
+from tickwise.llm import decontaminate, mixture
 from tickwise.llm.tables import read
 
 
@@ -16,3 +17,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of ten or more words of the benchmark items."""
     return decontaminate.digest(
         decontaminate.passages(read(spark, folder, "documents"), read(spark, folder, "benchmark")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of every document in a mix whose sources weigh 1, 2, 3 in turn, as large as the whole corpus."""
+    return mixture.mix(read(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
