@@ -6,11 +6,14 @@ returns the whole result.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, mixture
+from tickwise.llm import decontaminate, mixture, urls, warc
 from tickwise.llm.tables import read
+from tickwise.plans.inputs import work_path
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +26,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of every document in a mix whose sources weigh 1, 2, 3 in turn, as large as the whole corpus."""
     return mixture.mix(read(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+#: Hosts and paths whose pages are allowed or blocked.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(read(spark, folder, "pages"), rules).select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives in the shared folder, and list the records read back from them."""
+    path = work_path(spark, "warc")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.write(warc.records(read(spark, folder, "pages")), path, date)
+    return warc.read(spark, path, payloads=False).where("last").select(
+        F.col("record_id").cast("long").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
