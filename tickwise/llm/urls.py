@@ -18,12 +18,15 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Keys sampled for each range to choose the points where ranges end.
 SAMPLES = 60
 LAST = "\U0010ffff"
+FOUND = pa.schema({"url": pa.string(), "length": pa.int32(), "host_length": pa.int32(), "verdict": pa.string(),
+                   "rule": pa.string()})
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -42,13 +45,13 @@ def _key(host: Column, path: Column, labels: Column) -> Column:
     return F.concat(F.array_join(F.slice(F.reverse(F.split(host, r"\.")), 1, labels), "."), F.lit("/"), path)
 
 
-def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each URL key the innermost rule open at it. Rows come sorted by range, key and rule."""
     open_rules: list[tuple[str, tuple]] = []
     at = None
-    for frame in frames:
-        urls, rules = [], []
-        for part, key, url, *rule in frame.itertuples(index=False, name=None):
+    for batch in batches:
+        found = []
+        for part, key, url, *rule in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if part != at:
                 at, open_rules = part, []
             while open_rules and not key.startswith(open_rules[-1][0]):
@@ -56,11 +59,9 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if url is None:
                 open_rules.append((key, rule))
             elif open_rules:
-                urls.append(url)
-                rules.append(open_rules[-1][1])
-        found = pd.DataFrame(rules, columns=["length", "host_length", "verdict", "rule"])
-        found.insert(0, "url", urls)
-        yield found
+                found.append((url, *open_rules[-1][1]))
+        columns = list(zip(*found, strict=True)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, FOUND.types, strict=True)], schema=FOUND)
 
 
 def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
@@ -109,7 +110,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
                         null.cast("string").alias("rule"))
     found = (asked.union(spread).repartition(parts, "part")
              .sortWithinPartitions("part", "key", F.col("url").asc_nulls_first(), "verdict")
-             .mapInPandas(_sweep, "url string, length int, host_length int, verdict string, rule string"))
+             .mapInArrow(_sweep, "url string, length int, host_length int, verdict string, rule string"))
     longest = found.groupBy("url").agg(F.max(F.struct("length", "host_length", "verdict", "rule")).alias("best"))
     listed = pages.select(F.struct("*").alias("page"), F.col(url).alias("page_url"))
     return (listed.join(longest, F.col("page_url") == F.col("url"), "left")
