@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, mixture, urls, warc
+from tickwise.llm import decontaminate, minhash, mixture, urls, warc
 from tickwise.llm.tables import read
 from tickwise.plans.inputs import work_path
 
@@ -52,3 +52,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read(spark, path, payloads=False).where("last").select(
         F.col("record_id").cast("long").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
         F.col("digest_so_far").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)

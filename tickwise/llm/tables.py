@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.plans.inputs import work_path
 
@@ -21,3 +22,18 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of ids that are broadcast at most; of 8-byte ids, about 100 MB in memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def only(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is among ``ids`` (one column of numbers, stored rows).
+
+    Few ids go to every task, so that ``df`` need not be shuffled; beyond
+    ``BROADCAST_ROWS`` Spark joins them as it does large tables.
+    """
+    ids = ids.select(F.col(ids.columns[0]).alias(column))
+    few = ids.count() <= BROADCAST_ROWS
+    return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
