@@ -11,9 +11,10 @@ minimum as often as their Jaccard similarity says.
 * What remains is confirmed on the full sets.
 
 Documents with equal sets count as one until the end. In a bucket, documents
-are first compared with one member at a time and joined into components;
-only documents of different components are then compared pair by pair. Large
-groups of near copies thus need about as many comparisons as they have members.
+are first compared with one member at a time and joined into components.
+Large groups of near copies thus need about as many comparisons as they have
+members. What is left apart is compared block by block inside tasks, which
+return links only, never pairs to be tested.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ HASHES = 64
 BITS = 4
 #: Chance of missing a pair just at the limit, at most.
 MISS = 1e-5
-#: Members of a bucket that are compared in one task; larger buckets are cut into blocks.
-BLOCK = 2048
+#: Members of a cluster that a task compares with as many others at a time; larger clusters are cut into blocks.
+BLOCK = 512
 
 _XOR = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 _TIMES = mix(np.arange(101, HASHES + 101, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -118,39 +119,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.where(shared * 100 >= union * percent).select("a", "b")
 
 
-def _across(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components in a bucket (or in two blocks of it) that the bit planes don't rule out."""
-    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
-        group = np.concatenate(rows)
-        left, right = group[group["own"] == group["a"][0]], group[group["own"] == group["b"][0]]
-        out = []
-        for at in range(0, len(left), 256):
-            some = left[at:at + 256]
-            differ = np.bitwise_or.reduce(some["planes"][:, None] ^ right["planes"][None], axis=2)
-            near = (HASHES - np.bitwise_count(differ) >= least) & (some["component"][:, None] != right["component"])
-            i, j = np.nonzero(near)
-            out.append(np.stack([some["id"][i], right["id"][j]]))
-        found = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(found.min(axis=0)), pa.array(found.max(axis=0))], names=["a", "b"])
-
-    names = ("bucket", "a", "b", "own", "id", "component")
-    kind = np.dtype([(c, np.int64) for c in names] + [("planes", np.uint64, BITS)])
-    held: list[np.ndarray] = []
+def _links_of_block(left: dict, right: dict, least: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between documents of different components; one for each document and component it reaches."""
+    sizes = np.array([len(x) for x in right["shingles"]])
+    keys = np.concatenate(right["shingles"])
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    for i, own in enumerate(left["shingles"]):
+        differ = np.bitwise_or.reduce(left["planes"][i] ^ right["planes"], axis=1)
+        near = (HASHES - np.bitwise_count(differ) >= least) & (right["component"] != left["component"][i])
+        near &= np.minimum(sizes, len(own)) * 100 >= np.maximum(sizes, len(own)) * percent
+        if not near.any():
+            continue
+        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(owner[at], minlength=len(sizes))
+        linked = np.flatnonzero(near & (shared * 100 >= (sizes + len(own) - shared) * percent))
+        _, one = np.unique(right["component"][linked], return_index=True)
+        for j in linked[one]:
+            yield int(left["id"][i]), int(right["id"][j])
+
+
+def _across(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the components of a cluster; rows come by cluster and pair of blocks."""
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        sides = []
+        for block in rows[0][1:3]:
+            _, _, _, _, ids, component, planes, shingles = zip(*(r for r in rows if r[3] == block), strict=True)
+            sides.append({"id": np.array(ids), "component": np.array(component), "planes": np.stack(planes),
+                          "shingles": shingles})
+        found = list(_links_of_block(*sides, least, percent))
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    held: list[tuple] = []
     for batch in batches:
-        rows = np.zeros(batch.num_rows, dtype=kind)
-        for c in names:
-            rows[c] = batch.column(c).to_numpy(zero_copy_only=False)
-        rows["planes"] = batch.column("planes").flatten().to_numpy().view(np.uint64).reshape(-1, BITS)
-        key = rows[["bucket", "a", "b"]]
-        cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(rows)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if held and a < b and held[-1][["bucket", "a", "b"]][-1] != key[a]:
-                yield pairs(held)
+        planes = batch.column("planes").flatten().to_numpy().view(np.uint64).reshape(-1, BITS)
+        shingles = (x.values.to_numpy() for x in batch.column("shingles"))
+        plain = (batch.column(c).to_pylist() for c in ("cluster", "a", "b", "own", "id", "component"))
+        for row in zip(*plain, planes, shingles, strict=True):
+            if held and held[-1][:3] != row[:3]:
+                if {r[3] for r in held} == {*held[0][1:3]}:
+                    yield links(held)
                 held = []
-            if a < b:
-                held.append(rows[a:b])
-    if held:
-        yield pairs(held)
+            held.append(row)
+    if held and {r[3] for r in held} == {*held[0][1:3]}:
+        yield links(held)
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -203,14 +217,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, d
         turn += 1
         if new * 50 <= members.count():
             break
-    blocks = F.ceil(F.col("n") / BLOCK)
-    split = (grouped.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own",
-                     "id", "component", "planes"))
-    rest = (split.repartition("bucket", "a", "b").sortWithinPartitions("bucket", "a", "b")
-            .mapInArrow(lambda b: _across(b, least), "a long, b long").distinct())
-    last = kept(_confirmed(rest, sets, percent), "links")
+    # Documents that met in buckets form clusters; only links between a cluster's components are still missing.
+    centres = grouped.groupBy("bucket").agg(F.min("id").alias("centre"))
+    clusters = components(grouped.join(centres, "bucket").select("id", "centre")).select(
+        F.col("node").alias("id"), F.col("component").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    split = (grouped.select("id", "component", "planes").distinct().join(clusters, "id").join(sizes, "cluster")
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .join(sets, "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own",
+                     "id", "component", "planes", "shingles"))
+    last = kept(split.repartition("cluster", "a", "b").sortWithinPartitions("cluster", "a", "b")
+                .mapInArrow(lambda b: _across(b, least, percent), "a long, b long"), "links")
     if not last.isEmpty():
         joined = components(links.union(last))
 
