@@ -8,14 +8,37 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, minhash, mixture, urls, warc
+from tickwise.llm import decontaminate, language, minhash, mixture, toxicity, urls, warc
 from tickwise.llm.tables import read
 from tickwise.plans.inputs import work_path
 
 
+def _fold(count: int) -> Column:
+    """A document's fold for held-out tests."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those with a known one."""
+    documents = read(spark, folder, "documents")
+    machines = language.train(documents.where(_fold(4) != 2))
+    return language.identify(documents.select("doc_id", "text"), machines).select(
+        F.col("row.doc_id").alias("doc_id"), F.col("lang").alias("lang_pred"), "score").select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt from four fifths of the labelled ones."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    letters = toxicity.letter_model(documents)
+    model = toxicity.train(documents.join(labels, "doc_id"), letters)
+    return toxicity.score(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of ten or more words of the benchmark items."""
     return decontaminate.digest(

@@ -180,3 +180,20 @@ def word_runs(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         step = w.hashes[np.minimum(here, max(0, len(w.hashes) - 1))] if len(w.hashes) else out
         out = np.where(there, mix(out * np.uint64(3) + step + np.uint64(k + 1)), out)
     return out, first
+
+
+def grams(symbols: np.ndarray, offsets: np.ndarray, n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``n`` symbols within a text as one number to ``base``, and the text it belongs to."""
+    size = max(0, len(symbols) - n + 1)
+    codes = np.zeros(size, dtype=np.uint32)
+    for k in range(n):
+        codes = codes * np.uint32(base) + symbols[k:k + size]
+    starts = np.maximum(0, np.diff(offsets) - n + 1)
+    text = np.repeat(np.arange(len(starts)), starts)
+    if n == 1 or not size:
+        return codes, text
+    inside = np.ones(size, dtype=bool)
+    for k in range(1, n):
+        last = offsets[1:] - k
+        inside[last[(last >= offsets[:-1]) & (last < size)]] = False
+    return codes[inside], text
