@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, language, minhash, mixture, toxicity, urls, warc
+from tickwise.llm import decontaminate, language, minhash, mixture, suffix_tree, toxicity, urls, warc
 from tickwise.llm.tables import read
 from tickwise.plans.inputs import work_path
 
@@ -30,6 +30,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a suffix tree grown from six sevenths of them."""
+    documents = read(spark, folder, "documents")
+    return suffix_tree.score(documents, documents.where(_fold(7) != 2)).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learnt from four fifths of the labelled ones."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
