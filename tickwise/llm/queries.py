@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, language, minhash, mixture, suffix_tree, toxicity, urls, warc
+from tickwise.llm import decontaminate, embeddings, language, minhash, mixture, suffix_tree, toxicity, urls, warc
 from tickwise.llm.tables import read
 from tickwise.plans.inputs import work_path
 
@@ -87,3 +87,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return minhash.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embeddings.near_duplicates(read(spark, folder, "embeddings"), limit=0.9)
