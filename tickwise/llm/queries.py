@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, embeddings, language, minhash, mixture, suffix_tree, toxicity, urls, warc
+from tickwise.llm import decontaminate, embeddings, language, minhash, mixture, repeats, suffix_tree, toxicity, urls, warc
 from tickwise.llm.tables import read
 from tickwise.plans.inputs import work_path
 
@@ -92,3 +92,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return embeddings.near_duplicates(read(spark, folder, "embeddings"), limit=0.9)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and a hash of the rest."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"), "n_spans",
+        F.sha2("rest", 256).alias("kept_sha256"))
