@@ -260,3 +260,16 @@ def test_one_pass_status_and_roles_equal_definitions(spark, request, which):
     assert hold.exceptAll(roles.filter("holdout").select("ticker", "trade_date")).isEmpty()
     latest = roles.filter("latest").select("ticker", "trade_date")
     assert latest.exceptAll(t.latest_features.select("ticker", "trade_date")).isEmpty()
+
+
+def test_only_whole_json_objects_count_as_lookups(spark):
+    from datetime import datetime
+
+    from tickwise.sources.market import company_fundamentals
+
+    # Made-up response bodies.
+    bodies = {"GOOD": '{"trailingEps": 3, "x": NaN}', "QUOT": "{'trailingEps': 3}", "TAIL": '{"trailingEps": 3} more',
+              "TWOS": '{"trailingEps": 3}, {}', "LIST": "[3]", "CUTS": '{"trailingEps": 3'}
+    rows = [(i, t, datetime(2026, 1, 1), 200, b) for i, (t, b) in enumerate(bodies.items())]
+    df = spark.createDataFrame(rows, "snapshot_id long, symbol string, fetched_at timestamp, http_status int, info_json string")
+    assert {r.ticker for r in company_fundamentals(df).where("ok").collect()} == {"GOOD"}

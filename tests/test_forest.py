@@ -162,3 +162,17 @@ def test_malformed_forest_skips_only_its_ticker(spark, sf001):
     got = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(bad)).collect()}
     ok = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(trees)).collect()}
     assert broken in ok and got == ok - {broken}
+
+
+def test_deep_trees_are_scored_to_their_leaves(spark):
+    """A chain of 100 splits: inputs above every threshold end in the last leaf."""
+    depth, nodes = 100, []
+    for k in range(depth):
+        nodes += [(0, float(k), 2 * k + 1, 2 * k + 2, 0.0, 0.0), (-1, None, -1, -1, float(k), float(-k))]
+    nodes.append((-1, None, -1, -1, 500.0, -500.0))
+    kind = "array<struct<feature:int,threshold:double,left:int,right:int,value_1d:double,value_5d:double>>"
+    trees = spark.createDataFrame([("DEEP", 1, 0, nodes)], f"ticker string, model_id long, tree_id int, nodes {kind}")
+    rows = spark.createDataFrame([("DEEP", *[x] * len(FEATURES)) for x in (1000.0, 70.5)],
+                                 "ticker string, " + ", ".join(f"{c} double" for c in FEATURES))
+    out = forest.score_rows(rows, forest.forest_arrays(trees)).collect()
+    assert sorted(r.pred_return_1d for r in out) == [71.0, 500.0]

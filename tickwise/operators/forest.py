@@ -145,14 +145,14 @@ def forest_arrays(trees: DataFrame, keys: list | None = None) -> DataFrame:
 BROKEN = -1_000_000
 
 
-def _walk_sql(max_steps: int) -> str:
+def _walk_sql() -> str:
     """SQL for the leaf of tree ``t`` reached by the row's inputs ``x`` (0-based node links).
 
     Lookups use ``get`` (NULL when out of range) instead of subscripts, so a
     malformed tree (a link or input number out of range) walks to a missing
     node and yields NULL rather than failing the whole job.
     """
-    steps = f"greatest(1, least(t.depth, {int(max_steps)}))"
+    steps = "greatest(1, t.depth)"
     node = "get(t.nodes, i)"
     step = (
         f"CAST(CASE WHEN i < 0 OR {node} IS NULL THEN {BROKEN} "
@@ -164,19 +164,19 @@ def _walk_sql(max_steps: int) -> str:
     return f"transform(trees, t -> get(t.nodes, {at}))"
 
 
-def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: list | None = None) -> DataFrame:
+def score_rows(rows: DataFrame, forests: DataFrame, on: list | None = None) -> DataFrame:
     """Adds pred_return_1d and pred_return_5d: the mean over the forest's trees of each tree's leaf.
 
     ``forests`` is :func:`forest_arrays` output (ticker, trees, and
-    optionally model_id); rows of tickers without a forest are dropped. A
-    tree deeper than ``max_steps`` gives NULL rather than a wrong value.
+    optionally model_id); rows of tickers without a forest are dropped. Trees
+    are walked to their leaves however deep they are; a broken one gives NULL.
     """
     x = F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("x")
     joined = rows.join(forests, on or "ticker", "inner").withColumn("x", x)
-    leaves = joined.withColumn("leaves", F.expr(_walk_sql(max_steps)))
+    leaves = joined.withColumn("leaves", F.expr(_walk_sql()))
     n = F.size("leaves")
     def mean(field: str):
-        # A walk that ended on an inner node (tree deeper than max_steps) yields NULL.
+        # A walk that ended nowhere (a broken tree) yields NULL.
         def add(acc, leaf):
             return acc + F.when(leaf["feature"] < 0, leaf[field])
 
@@ -188,13 +188,15 @@ def score_rows(rows: DataFrame, forests: DataFrame, max_steps: int = 64, on: lis
 
 
 def _tree_depth_sql() -> str:
-    """Greatest number of edges from node 0 to a leaf; children always follow their parent."""
-    depths = (
-        "aggregate(sequence(0, greatest(size(nodes) - 1, 0)), array_repeat(0, size(nodes)), "
-        "(d, i) -> IF(get(nodes, i) IS NULL OR get(nodes, i).feature < 0, d, "
-        "transform(d, (v, j) -> IF(j = get(nodes, i).left OR j = get(nodes, i).right, get(d, i) + 1, v))))"
+    """Greatest number of edges from node 0 to a leaf, found level by level; children always follow their parent."""
+    below = (
+        "array_distinct(flatten(transform(filter(s.level, k -> get(nodes, k).feature >= 0), "
+        "k -> filter(array(CAST(get(nodes, k).left AS INT), CAST(get(nodes, k).right AS INT)), c -> c > k))))"
+    )
+    return (
+        "aggregate(sequence(1, greatest(size(nodes), 1)), named_struct('level', array(0), 'depth', -1), "
+        f"(s, i) -> IF(size(s.level) = 0, s, named_struct('level', {below}, 'depth', s.depth + 1)), s -> s.depth)"
     )
-    return f"array_max({depths})"
 
 
 def model_inventory(models: DataFrame) -> DataFrame:

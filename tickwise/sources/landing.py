@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,20 +41,14 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     Only absence counts as empty. A log that exists but cannot be read is an
     error, so a later append never overwrites a history it failed to read.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that Spark would read it from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (local paths included)."""
-    if "://" not in path:
-        return os.path.exists(path)
-    return _exists(spark, path)

@@ -71,7 +71,9 @@ def company_fundamentals(info_landed: DataFrame, by: tuple = ()) -> DataFrame:
                  F.struct("fetched_at", "snapshot_id")).alias("s")
     )
     body = F.col("s.info_json")
-    is_object = F.from_json(body, "map<string,string>").isNotNull()
+    # As the only entry of an array, so that text after the object makes it invalid.
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    is_object = (F.size(entries) == 1) & F.get(entries, F.lit(0)).isNotNull()
     ok = (F.col("s.http_status") == 200) & body.isNotNull() & F.coalesce(is_object, F.lit(False))
     parsed = F.from_json(body, INFO_VALUES)
 
