@@ -147,7 +147,7 @@ def test_per_ticker_scoring_equals_jvm_scoring(spark, request, which):
     assert diff is None or diff < 1e-12
 
 
-def test_malformed_forest_skips_only_its_ticker(spark, sf001):
+def test_malformed_forest_leaves_only_its_ticker_without_forecast(spark, sf001):
     from tickwise.plans import models as model_plans
 
     t = Tables(spark, sf001)
@@ -159,9 +159,9 @@ def test_malformed_forest_skips_only_its_ticker(spark, sf001):
         F.col("ticker") == broken,
         F.transform("nodes", lambda n, i: F.when(i == 0, n.withField("left", F.lit(99))).otherwise(n)),
     ).otherwise(F.col("nodes")))
-    got = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(bad)).collect()}
-    ok = {r.ticker for r in model_plans._forecast(t.latest_features, forest.forest_arrays(trees)).collect()}
-    assert broken in ok and got == ok - {broken}
+    got = {r.ticker: r.pred_1d for r in model_plans._forecast(t.latest_features, forest.forest_arrays(bad)).collect()}
+    ok = {r.ticker: r.pred_1d for r in model_plans._forecast(t.latest_features, forest.forest_arrays(trees)).collect()}
+    assert ok[broken] is not None and got == ok | {broken: None}
 
 
 def test_deep_trees_are_scored_to_their_leaves(spark):

@@ -26,7 +26,7 @@ def test_ingest_replaces_only_run_tickers(spark, tmp_path):
     spark.createDataFrame(old, BARS).write.partitionBy("ticker").parquet(bars_path)
 
     out = ingest.ingest_bars(spark, folder, run_id=1, bars_path=bars_path)
-    assert sorted((r.ticker, r.close) for r in out.collect()) == [("AAA", 10.0), ("AAA", 11.0), ("CCC", 2.0)]
+    assert sorted((r.ticker, r.close) for r in out.collect()) == [("AAA", 10.0), ("AAA", 11.0)]
     table = spark.read.schema(BARS).parquet(bars_path)
     got = sorted((r.ticker, r.trade_date, r.close) for r in table.collect())
     assert got == [("AAA", dt.date(2026, 9, 1), 10.0), ("AAA", dt.date(2026, 9, 2), 11.0),

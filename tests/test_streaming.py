@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.builders import UTC
 from tickwise.operators import audit as ops
 from tickwise.plans import audit as audit_plans
 from tickwise.plans.inputs import Tables
+from tickwise.schemas import BAR_LANDING, FORECAST_LOG
 from tickwise.sources import snapshot
 from tickwise.streaming import audit_stream, bar_snapshot, first_forecasts
 
@@ -58,3 +61,37 @@ def test_audit_stream_in_landing_order(spark, odd, tmp_path):
     assert added.exceptAll(ref).isEmpty() and ref.exceptAll(added).isEmpty()
     again = audit_stream.run(spark, str(tmp_path / "in"), t.forecast_log, log_path, str(tmp_path / "ck"))
     assert again.count() == after.count()
+
+
+def test_state_path_with_scheme(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    land_in_files(t.forecast_log.withColumn("_k", F.rand(3)), str(tmp_path / "in"), ["_k"], 3)
+    got = first_forecasts.run(spark, str(tmp_path / "in"), f"file:{tmp_path}/state", str(tmp_path / "ck"),
+                              max_files_per_trigger=1)
+    ref = ops.first_forecasts(ops.forecast_horizons(ops.forecast_log_sequenced(t.forecast_log)))
+    assert got.exceptAll(ref).isEmpty() and ref.exceptAll(got).isEmpty()
+
+
+def test_audit_stream_for_any_batches(spark, tmp_path):
+    """A download with two bars on one date, in two files, scores alike in one batch, in two, and across a restart."""
+    at = dt.datetime(2026, 9, 3, 6, tzinfo=UTC)
+    bars = [(1, "AAA", at, dt.datetime(2026, 9, 2, hour, tzinfo=UTC), 1.0, 1.0, 1.0, close, 5, 0.0, 0.0)
+            for hour, close in ((0, 10.0), (4, 20.0))]
+    log = spark.createDataFrame([(dt.date(2026, 9, 1), "AAA", 9.0, 11.0, 12.0, 1, at)], FORECAST_LOG)
+
+    def land(name, rows):
+        spark.createDataFrame(rows, BAR_LANDING).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def audited(name, per_batch=None):
+        rows = audit_stream.run(spark, str(tmp_path / name), log, str(tmp_path / f"{name}-log"),
+                                str(tmp_path / f"{name}-ck"), max_files_per_trigger=per_batch)
+        return [(r.eval_id, r.actual_price) for r in rows.collect()]
+
+    for name in ("together", "apart"):
+        land(name, bars[:1])
+        land(name, bars[1:])
+    land("restart", bars[:1])
+    audited("restart")
+    land("restart", bars[1:])
+    expected = [("2026-09-01_AAA_1d", 10.0)]
+    assert audited("together") == audited("apart", 1) == audited("restart") == expected

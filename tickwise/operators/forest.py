@@ -258,27 +258,6 @@ def with_error_units(summary: DataFrame) -> DataFrame:
     return out
 
 
-def holdout_errors(scored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per ticker, mean absolute error of predicted against actual returns over its scored holdout rows.
-
-    Percent is the return error times 100, money is it times the ticker's
-    current price (the close of its latest feature row).
-    """
-    mae = scored.groupBy("ticker").agg(
-        F.avg(F.abs(F.col("target_1d") - F.col("pred_return_1d"))).alias("mae_1d"),
-        F.avg(F.abs(F.col("target_5d") - F.col("pred_return_5d"))).alias("mae_5d"),
-    )
-    price = latest.select("ticker", F.col("close").alias("current_price"))
-    out = mae.join(price, "ticker", "left")
-    return out.select(
-        "ticker", "mae_1d", "mae_5d",
-        (F.col("mae_1d") * 100).alias("mae_1d_pct"), (F.col("mae_5d") * 100).alias("mae_5d_pct"),
-        "current_price",
-        (F.col("mae_1d") * F.col("current_price")).alias("mae_1d_usd"),
-        (F.col("mae_5d") * F.col("current_price")).alias("mae_5d_usd"),
-    )
-
-
 def model_staleness(models: DataFrame, bars: DataFrame, features: DataFrame) -> DataFrame:
     """Per ticker with a stored model: how far its newest model lags the data.
 

@@ -12,7 +12,7 @@ from tickwise.operators import audit, forest
 from tickwise.plans.inputs import Tables, ensure_checkpoint_dir
 from tickwise.schemas import AUDIT_LOG
 from tickwise.sources import landing
-from tickwise.sources.snapshot import dedupe_bars
+from tickwise.sources.snapshot import current_bars_near, dedupe_bars
 
 DEFAULT_AS_OF = "2026-12-31"
 
@@ -22,6 +22,11 @@ def _first(t: Tables) -> DataFrame:
     return audit.first_forecasts(audit.forecast_horizons(audit.forecast_log_sequenced(t.forecast_log)))
 
 
+def _recent_bars(t: Tables, as_of, months: int) -> DataFrame:
+    """The bars an audit can need: those of logged tickers, near the lookback that ends at ``as_of``."""
+    return t.bars if t.bars_path else current_bars_near(t.bar_landing, as_of, months, t.forecast_log)
+
+
 def forecast_log_sequenced(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast log with run_seq replacing file order."""
     return audit.forecast_log_sequenced(Tables(spark, folder).forecast_log)
@@ -40,14 +45,14 @@ def first_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 def pending_audits(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, months: int = 1) -> DataFrame:
     """Every forecast horizon not yet audited, with its status."""
     t = Tables(spark, folder)
-    p = audit.pending_audits(_first(t), t.audit_log, t.bars, as_of, months)
+    p = audit.pending_audits(_first(t), t.audit_log, _recent_bars(t, as_of, months), as_of, months)
     return p.select("eval_id", "ticker", "horizon", "prediction_date", "target_date", "status")
 
 
 def audit_forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, months: int = 1) -> DataFrame:
     """New audit rows for every matured, not yet audited forecast."""
     t = Tables(spark, folder)
-    return audit.audit_forecasts(_first(t), t.audit_log, t.bars, as_of, months)
+    return audit.audit_forecasts(_first(t), t.audit_log, _recent_bars(t, as_of, months), as_of, months)
 
 
 def horizon_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -56,8 +61,9 @@ def horizon_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def audit_digest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The audit report as a table."""
-    return audit.audit_digest(audit_forecasts(spark, folder, as_of))
+    """The audit report as a table, ranked and summarised from new rows that are computed once."""
+    ensure_checkpoint_dir(spark)
+    return audit.audit_digest(audit_forecasts(spark, folder, as_of).checkpoint())
 
 
 def run_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -66,7 +72,7 @@ def run_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFra
     Each count is a scalar subquery over its own table; no join is needed.
     """
     t = Tables(spark, folder)
-    new_rows = audit.audit_forecasts(_first(t), t.audit_log, t.bars, as_of)
+    new_rows = audit_forecasts(spark, folder, as_of)
     models = forest.latest_models(t.forest_models)
     one = spark.range(1)
     return one.select(
@@ -131,7 +137,8 @@ def restated_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAULT_AS_OF, months: int = 1,
-              audited_at=None, report_path: str | None = None, bars_path: str | None = None) -> DataFrame:
+              audited_at=None, report_path: str | None = None, bars_path: str | None = None,
+              forecast_log_path: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """The audit job: append every due, not yet audited forecast to the audit log at ``audit_log_path``.
 
     Reads forecasts and bars from ``folder`` and the log from its own path
@@ -141,11 +148,16 @@ def run_audit(spark: SparkSession, folder: str, audit_log_path: str, as_of=DEFAU
     happens when there are none, and a rerun adds nothing. The run's
     horizon summary and digest are written under ``report_path`` (default:
     beside the log), from the materialised rows. Returns the new rows.
-    ``bars_path`` audits against a bars table written by the ingest job.
+    ``bars_path`` audits against a bars table written by the ingest job, and
+    ``forecast_log_path`` adds the forecasts that the training job logged
+    there. ``earlier`` holds audit rows kept elsewhere; their forecasts are
+    not audited again.
     """
-    t = Tables(spark, folder, bars_path)
+    t = Tables(spark, folder, bars_path, forecast_log_path=forecast_log_path)
     log = landing.read_log(spark, audit_log_path, AUDIT_LOG)
-    new_rows = audit.audit_forecasts(_first(t), log, t.bars, as_of, months)
+    if earlier is not None:
+        log = log.unionByName(earlier)
+    new_rows = audit.audit_forecasts(_first(t), log, _recent_bars(t, as_of, months), as_of, months)
     if audited_at is None:
         audited_at = dt.datetime.now(dt.timezone.utc)
     stamp = instant(audited_at)
@@ -212,7 +224,8 @@ def first_landed_closes(landed: DataFrame, months: int = 1) -> DataFrame:
     A landed bar qualifies when its close is present and its UTC date is
     after its download's UTC landing date minus ``months``. Whether a bar
     qualifies depends on the bar alone, so the choice of the first
-    (least fetched_at, then fetch_id; within it the latest bar) is a
+    (least fetched_at, then fetch_id; within it the earliest bar, which lands
+    first, so that it never matters how files are grouped into batches) is a
     partially aggregated reduction to one row per ticker and date before
     any join: a ticker downloaded many times adds no join rows.
     """
@@ -220,7 +233,7 @@ def first_landed_closes(landed: DataFrame, months: int = 1) -> DataFrame:
         F.col("symbol").alias("ticker"), utc_date("bar_ts").alias("target_date"), "fetch_id", "fetched_at",
         "bar_ts", "close",
     ).filter(F.col("target_date") > F.add_months(utc_date("fetched_at"), -months))
-    order = F.struct("fetched_at", "fetch_id", (-F.unix_micros("bar_ts")).alias("later_bar_first"))
+    order = F.struct("fetched_at", "fetch_id", "bar_ts")
     first = rows.groupBy("ticker", "target_date").agg(F.min_by(F.struct("fetched_at", "close"), order).alias("f"))
     return first.select("ticker", "target_date", F.col("f.fetched_at").alias("fetched_at"),
                         F.col("f.close").alias("actual_price"))

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
 from tickwise.operators import labels
-from tickwise.plans.inputs import Tables, ensure_checkpoint_dir
+from tickwise.plans.inputs import Tables, work_path
 
 
-def build_features(spark: SparkSession, folder: str, persist: bool = True) -> DataFrame:
+def build_features(spark: SparkSession, folder: str, persist: bool = True, path: str | None = None) -> DataFrame:
     """The 19 forecast inputs for every ticker and day with complete data, persisted for training and inference."""
     features = Tables(spark, folder).features
-    return persist_features(spark, features) if persist else features
+    return persist_features(spark, features, path) if persist else features
 
 
-def persist_features(spark: SparkSession, features: DataFrame) -> DataFrame:
+def persist_features(spark: SparkSession, features: DataFrame, path: str | None = None) -> DataFrame:
     """Persist the feature table for training and inference.
 
-    A reliable checkpoint in the shared checkpoint folder: it survives lost
-    executors, cuts the lineage back to the landed files, and keeps the
-    table's partitioning by ticker, so the label and split windows that
-    follow need no new shuffle.
+    A Parquet table at ``path`` (by default a new one in the shared
+    checkpoint folder), which replaces an older one there. It survives lost
+    executors, cuts the lineage back to the landed files, and later jobs can
+    read it.
     """
-    ensure_checkpoint_dir(spark)
-    return features.checkpoint(eager=True)
+    path = path or work_path(spark, "features")
+    features.write.mode("overwrite").parquet(path)
+    return spark.read.schema(features.schema).parquet(path)
 
 
 def rolling_means(spark: SparkSession, folder: str) -> DataFrame:

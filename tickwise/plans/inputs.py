@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import features as feat
 from tickwise.operators import labels
-from tickwise.schemas import BARS
+from tickwise.schemas import BARS, FORECAST_LOG, FOREST_MODELS
 from tickwise.sources import landing, market, snapshot, universe
 
 
@@ -42,13 +42,19 @@ class Tables:
     """Lazily scanned landed tables of ``folder`` and the shared derived views.
 
     ``bars_path`` names a bars table written by the ingest job; when given,
-    it replaces the snapshot derived from the landed downloads.
+    it replaces the snapshot derived from the landed downloads. Likewise
+    ``models_path`` names a models table written by the training job, which
+    replaces the landed models. Forecasts logged at ``forecast_log_path`` are
+    read together with the landed log.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bars_path: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, bars_path: str | None = None,
+                 models_path: str | None = None, forecast_log_path: str | None = None):
         self.spark = spark
         self.folder = folder
         self.bars_path = bars_path
+        self.models_path = models_path
+        self.forecast_log_path = forecast_log_path
 
     def raw(self, name: str) -> DataFrame:
         return landing.read_table(self.spark, self.folder, name)
@@ -71,7 +77,10 @@ class Tables:
 
     @cached_property
     def forecast_log(self) -> DataFrame:
-        return self.raw("forecast_log")
+        landed = self.raw("forecast_log")
+        if self.forecast_log_path:
+            return landed.unionByName(landing.read_log(self.spark, self.forecast_log_path, FORECAST_LOG))
+        return landed
 
     @cached_property
     def audit_log(self) -> DataFrame:
@@ -79,6 +88,8 @@ class Tables:
 
     @cached_property
     def forest_models(self) -> DataFrame:
+        if self.models_path:
+            return self.spark.read.schema(FOREST_MODELS).parquet(self.models_path)
         return self.raw("forest_models")
 
     @cached_property

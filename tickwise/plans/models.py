@@ -4,28 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwise.functions.columns import add_business_days, day_label, instant, round_half_away, trend
 from tickwise.operators import features as feat
 from tickwise.operators import forest, labels, quality
 from tickwise.plans.features import persist_features
+from tickwise.plans.ingest import latest_run
 from tickwise.plans.inputs import Tables, work_path
-from tickwise.schemas import FORECAST_LOG, NODES
+from tickwise.schemas import FORECAST_LOG, FOREST_MODELS
 from tickwise.sources import landing, market, snapshot
 from tickwise.sources.bars_table import write_ticker_partitions
 
 INFERENCE_MONTHS = 24
-FITTED = T.StructType([
-    T.StructField("tree_id", T.IntegerType()), T.StructField("nodes", NODES), T.StructField("ticker", T.StringType()),
-])
-TRAINED_MODELS = T.StructType([
-    T.StructField("tree_id", T.IntegerType()), T.StructField("nodes", NODES),
-    T.StructField("run_id", T.LongType()), T.StructField("trained_at", T.TimestampType()),
-    T.StructField("ticker", T.StringType()),
-])
 DEFAULT_AS_OF = "2026-12-31"
 
 
@@ -80,10 +72,8 @@ def holdout_mae(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecast(latest: DataFrame, forests: DataFrame) -> DataFrame:
-    """Forecasts of the latest rows; a ticker whose forest cannot be evaluated is skipped alone."""
-    scored = forest.score_rows(latest, forests)
-    usable = F.col("pred_return_1d").isNotNull() & F.col("pred_return_5d").isNotNull()
-    return _priced(scored.filter(usable))
+    """Forecasts of the latest rows; a ticker whose forest is broken keeps its row, with NULL forecasts."""
+    return _priced(forest.score_rows(latest, forests))
 
 
 def with_prices(summary: DataFrame) -> DataFrame:
@@ -165,6 +155,13 @@ def training_rows(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     return roles.filter("train"), roles.filter("holdout"), roles.filter("latest")
 
 
+def _store_models(fitted: DataFrame, path: str, run_id: int | None, trained_at: Column) -> DataFrame:
+    """Write fitted trees to the models table at ``path``, replacing only the retrained tickers; return the table."""
+    rows = fitted.withColumns({"run_id": F.lit(run_id).cast("long"), "trained_at": trained_at})
+    write_ticker_partitions(rows.withColumn("model_id", F.xxhash64("ticker", "trained_at")), path)
+    return fitted.sparkSession.read.schema(FOREST_MODELS).parquet(path)
+
+
 def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
                 seed: int = 42, models_path: str | None = None) -> DataFrame:
     """One two-output random forest per ticker whose history is sufficient, written to the models table.
@@ -175,8 +172,8 @@ def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: i
     t = Tables(spark, folder)
     train, _, _ = training_rows(persist_features(spark, t.features))
     models_path = models_path or work_path(spark, "models")
-    write_ticker_partitions(forest.fit_forests(train, trees, max_depth, min_leaf, seed), models_path)
-    written = spark.read.schema(FITTED).parquet(models_path)
+    fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
+    written = _store_models(fitted, models_path, None, instant(dt.datetime.now(dt.timezone.utc)))
     return written.join(train.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "tree_id", "nodes")
 
 
@@ -192,13 +189,18 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     forecasts to the forecast log and writes the digest and the status of
     skipped tickers. Returns one row per trained ticker. ``bars_path``
     trains on a bars table written by the ingest job instead of the
-    snapshot of the landed downloads.
+    snapshot of the landed downloads. ``run_id`` is by default that of the
+    latest scheduled training run; a retry of a run that is already in the
+    forecast log appends nothing to it.
     """
     t = Tables(spark, folder, bars_path)
+    if run_id is None:
+        run_id = latest_run(t.run_universes, "train")
     output = output or work_path(spark, "train")
-    features = persist_features(spark, t.features)
+    rows = persist_features(spark, t.feature_rows, f"{output}/features")
+    features = feat.complete_rows(rows)
     requested = t.universe.filter(F.col("job") == "train").select("ticker")
-    status = labels.history_status(labels.status_rows(t.feature_rows), requested)
+    status = labels.history_status(labels.status_rows(rows), requested)
     status.write.mode("overwrite").parquet(f"{output}/history_status")
     train, holdout, latest = training_rows(features)
 
@@ -206,11 +208,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     models_path = models_path or f"{output}/models"
     forecast_log_path = forecast_log_path or f"{output}/forecast_log"
     stamp = instant(logged_at if logged_at is not None else dt.datetime.now(dt.timezone.utc))
-    model_rows = fitted.select(
-        "ticker", "tree_id", "nodes", F.lit(run_id).cast("long").alias("run_id"), stamp.alias("trained_at")
-    )
-    write_ticker_partitions(model_rows, models_path)
-    stored = spark.read.schema(TRAINED_MODELS).parquet(models_path).select("ticker", "tree_id", "nodes").join(
+    stored = _store_models(fitted, models_path, run_id, stamp).select("ticker", "tree_id", "nodes").join(
         train.select("ticker").distinct(), "ticker", "left_semi")
 
     scored = forest.score_by_ticker(latest.unionByName(holdout), stored)
@@ -227,11 +225,18 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
         "prediction_date", "ticker", "current_price", "pred_1d", "pred_5d",
         F.lit(run_id).cast("long").alias("run_id"), stamp.alias("logged_at"),
     )
-    log_rows.write.mode("append").parquet(forecast_log_path)
+    _append_run(log_rows, forecast_log_path, run_id)
     digest(summary).write.mode("overwrite").parquet(f"{output}/forecast_digest")
     return done
 
 
+def _append_run(rows: DataFrame, log_path: str, run_id: int) -> None:
+    """Append a run's forecasts to the log, unless the log has that run already."""
+    log = landing.read_log(rows.sparkSession, log_path, FORECAST_LOG)
+    if log.filter(F.col("run_id") == F.lit(run_id)).isEmpty():
+        rows.write.mode("append").parquet(log_path)
+
+
 def inference_inputs(t: Tables, as_of, months: int, bars: DataFrame | None = None,
                      index_landed: DataFrame | None = None, fundamentals: DataFrame | None = None) -> DataFrame:
     """Complete feature rows on the trailing window only, strict about the index series."""
@@ -257,13 +262,16 @@ def labelled_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def infer_forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, months: int = INFERENCE_MONTHS,
-                    run_id: int | None = None) -> DataFrame:
+                    run_id: int | None = None, models_path: str | None = None, bars_path: str | None = None
+                    ) -> DataFrame:
     """Inference: score the latest row of fresh history of the requested tickers with stored models.
 
     Fails when a whole index series is absent from the window; a ticker
     without a model or without complete rows is skipped alone.
+    ``models_path`` and ``bars_path`` name tables that the training and
+    ingest jobs wrote; by default the landed ones are used.
     """
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, bars_path, models_path)
     models = forest.latest_models(t.forest_models)
     if run_id is not None:
         wanted = t.universe.filter(F.col("run_id") == F.lit(run_id)).select("ticker").distinct()
@@ -287,13 +295,11 @@ def append_forecasts_to_log(spark: SparkSession, folder: str, log_path: str, run
     the log appends nothing.
     """
     t = Tables(spark, folder)
-    log = landing.read_log(spark, log_path, FORECAST_LOG)
-    if log.filter(F.col("run_id") == F.lit(run_id)).isEmpty():
-        new = _forecast(t.latest_features, _stored_forests(t)).select(
-            "prediction_date", "ticker", "current_price", "pred_1d", "pred_5d",
-            F.lit(run_id).cast("long").alias("run_id"), instant(logged_at).alias("logged_at"),
-        )
-        new.write.mode("append").parquet(log_path)
+    new = _forecast(t.latest_features, _stored_forests(t)).select(
+        "prediction_date", "ticker", "current_price", "pred_1d", "pred_5d",
+        F.lit(run_id).cast("long").alias("run_id"), instant(logged_at).alias("logged_at"),
+    )
+    _append_run(new, log_path, run_id)
     return spark.read.schema(FORECAST_LOG).parquet(log_path)
 
 

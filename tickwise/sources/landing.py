@@ -20,14 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_bar_landing(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_prices(read_table(spark, folder, "bar_landing"))
-
-
-def read_index_landing(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_prices(read_table(spark, folder, "index_landing"))
-
-
 def clean_prices(landed: DataFrame) -> DataFrame:
     """NaN prices become NULL at the scan; zero and negative values stay."""
     return landed.select(

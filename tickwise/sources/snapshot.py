@@ -80,18 +80,22 @@ def current_bars(landed: DataFrame) -> DataFrame:
     return dedupe_bars(snapshot_rows(landed))
 
 
-def current_bars_near(landed: DataFrame, as_of, months: int) -> DataFrame:
+def current_bars_near(landed: DataFrame, as_of, months: int, tickers: DataFrame | None = None) -> DataFrame:
     """The bar snapshot restricted to roughly ``months`` before ``as_of``, reading only those bars.
 
     The newest download of each ticker is still chosen among all downloads
     (a scan of three small columns), but bar rows are read through a
     conservative ``bar_ts`` range that Parquet pushes down to the scan. The
-    caller applies the exact window on ``trade_date``.
+    caller applies the exact window on ``trade_date``. With ``tickers`` only
+    the downloads of the tickers listed there are read.
     """
     day = dt.date.fromisoformat(str(as_of)[:10])
     start = day - dt.timedelta(days=31 * months + 2)
     end = day + dt.timedelta(days=2)
-    chosen = latest_fetches(landed).select("fetch_id")
+    chosen = latest_fetches(landed)
+    if tickers is not None:
+        chosen = chosen.join(tickers.select(F.col("ticker").alias("symbol")).distinct(), "symbol", "left_semi")
+    chosen = chosen.select("fetch_id")
     rows = landed.filter((F.col("bar_ts") >= instant(start)) & (F.col("bar_ts") < instant(end)))
     rows = rows.join(chosen, "fetch_id", "left_semi").withColumnRenamed("symbol", "ticker")
     return dedupe_bars(rows)

@@ -1,7 +1,7 @@
 """Audit forecasts continuously as landed price files arrive.
 
 The audit log is the state: for each micro-batch of landed bars (files
-arrive in fetched_at order), the pending horizons are the first forecasts
+arrive in fetched_at order, the bars of a download by date), the pending horizons are the first forecasts
 whose eval_id is not yet in the log; each is scored by the first fetch in
 the batch that holds a usable close of its target date, and the new rows
 are appended. An eval_id already in the log is never scored again, so a
@@ -30,8 +30,8 @@ def audit_batch(spark: SparkSession, batch: DataFrame, first: DataFrame, audit_l
 
 
 def run(spark: SparkSession, landing_folder: str, forecast_log: DataFrame, audit_log_path: str,
-        checkpoint: str, max_files_per_trigger: int | None = None, months: int = 1) -> DataFrame:
-    """Audit against every landed file available now; return the whole audit log after the run."""
+        checkpoint: str, max_files_per_trigger: int | None = None, months: int = 1, timeout_s: float | None = None) -> DataFrame:
+    """Audit against every landed file available now, or until the time is up; return the whole audit log."""
     first = audit.first_forecasts(audit.forecast_horizons(audit.forecast_log_sequenced(forecast_log)))
     first = materialise(spark, first)
     stream = read_landing_stream(spark, landing_folder, BAR_LANDING, max_files_per_trigger)
@@ -39,5 +39,5 @@ def run(spark: SparkSession, landing_folder: str, forecast_log: DataFrame, audit
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         audit_batch(spark, batch, first, audit_log_path, months)
 
-    run_available(stream, apply_batch, checkpoint)
+    run_available(stream, apply_batch, checkpoint, timeout_s)
     return read_log(spark, audit_log_path, AUDIT_LOG)

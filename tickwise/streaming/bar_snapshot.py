@@ -74,12 +74,12 @@ def snapshot_from_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def run(spark: SparkSession, landing_folder: str, state_path: str, checkpoint: str,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Consume every landed file available now into the snapshot state; return the snapshot."""
     stream = read_landing_stream(spark, landing_folder, BAR_LANDING, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, state_path)
 
-    run_available(stream, apply_batch, checkpoint)
+    run_available(stream, apply_batch, checkpoint, timeout_s)
     return snapshot_from_state(spark, state_path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.plans.inputs import ensure_checkpoint_dir
@@ -55,12 +54,5 @@ def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def touched_partitions(state: DataFrame, keys: DataFrame, column: str = "ticker") -> DataFrame:
-    """State rows of the partitions whose key appears in ``keys``, read with partition pruning.
-
-    The distinct keys of a micro-batch are a short list (bounded by the
-    ticker universe, not by the data), so they are brought to the driver
-    and applied as a partition filter: a batch reads only the partitions
-    it may rewrite, never the whole state table.
-    """
-    touched = [r[column] for r in keys.select(column).distinct().collect()]
-    return state.filter(F.col(column).isin(touched) if touched else F.lit(False))
+    """State rows of the partitions whose key appears in ``keys``: those that a batch may rewrite."""
+    return state.join(keys.select(column).distinct(), column, "left_semi").select(*state.columns)

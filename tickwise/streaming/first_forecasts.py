@@ -56,12 +56,12 @@ def first_forecasts_from_state(spark: SparkSession, state_path: str) -> DataFram
 
 
 def run(spark: SparkSession, log_folder: str, state_path: str, checkpoint: str,
-        max_files_per_trigger: int | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Consume every forecast-log file available now; return the maintained first forecasts."""
     stream = read_landing_stream(spark, log_folder, FORECAST_LOG, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, state_path)
 
-    run_available(stream, apply_batch, checkpoint)
+    run_available(stream, apply_batch, checkpoint, timeout_s)
     return first_forecasts_from_state(spark, state_path)
