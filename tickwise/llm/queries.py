@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontaminate, embeddings, language, minhash, mixture, repeats, suffix_tree, toxicity, urls, warc
-from tickwise.llm.tables import read
+from tickwise.llm.tables import kept, read, small
 from tickwise.plans.inputs import work_path
 
 
@@ -42,7 +42,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
     letters = toxicity.letter_model(documents)
-    model = toxicity.train(documents.join(labels, "doc_id"), letters)
+    drawn = small(kept(toxicity.draw(labels), "drawn-labels"))
+    model = toxicity.fit(documents.join(drawn, "doc_id"), letters)
     return toxicity.score(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -28,12 +28,14 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 BROADCAST_ROWS = 2_000_000
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df`` (short stored rows), to be sent to every task if there are few; beyond ``BROADCAST_ROWS`` Spark joins as usual."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def only(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose ``column`` is among ``ids`` (one column of numbers, stored rows); ``left_anti``: is not.
 
-    Few ids go to every task, so that ``df`` need not be shuffled; beyond
-    ``BROADCAST_ROWS`` Spark joins them as it does large tables.
+    Few ids go to every task, so that ``df`` need not be shuffled.
     """
-    ids = ids.select(F.col(ids.columns[0]).alias(column))
-    few = ids.count() <= BROADCAST_ROWS
-    return df.join(F.broadcast(ids) if few else ids, column, how)
+    return df.join(small(ids.select(F.col(ids.columns[0]).alias(column))), column, how)

@@ -135,32 +135,45 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1
     return w
 
 
+def draw(labelled: DataFrame, toxic: str = "toxic", sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` toxic and as many other rows, with ``weight``: how many rows each of them stands for.
+
+    ``toxic`` is 0 or 1; rows without such a label are left out. The texts need
+    not be among the columns, so they can be joined to the drawn rows alone.
+    """
+    rows = labelled.where(F.col(toxic).cast("int").isin(0, 1))
+    share = {r.toxic: min(1.0, sample / r["count"]) for r in
+             rows.groupBy(F.col(toxic).cast("int").alias("toxic")).count().collect()}
+    mine = F.when(F.col(toxic) == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))
+    return rows.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)) < mine * 1_000_003).withColumn("weight", 1 / mine)
+
+
 def train(labelled: DataFrame, letters: np.ndarray, text: str = "text", toxic: str = "toxic",
           sample: int = SAMPLE) -> Model:
-    """Fit the word model on about ``sample`` toxic and as many other texts, weighted by how common each kind is.
+    """Fit the word model on rows drawn from ``labelled`` (see ``draw`` and ``fit``)."""
+    return fit(draw(labelled.select(F.col(text).alias("text"), F.col(toxic).alias("toxic")), "toxic", sample), letters)
+
+
+def fit(drawn: DataFrame, letters: np.ndarray) -> Model:
+    """Fit the word model on the columns ``text``, ``toxic`` and ``weight`` of drawn rows.
 
-    ``toxic`` is 0 or 1. Rows without a label don't count. With texts of one
-    kind only, every text gets that kind's score.
+    With texts of one kind only, every text gets that kind's score.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
-        return Model(letters, {}, 5.0 if 1 in counts else -5.0)
-    share = {k: min(1.0, sample / n) for k, n in counts.items()}
-    limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_003
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < limit)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_finder(letters)
         for batch in texts_in_parts(batches, "text"):
             found = [sorted(words((x or "").encode())) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.binary()))],
-                                             names=["toxic", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("weight"), pa.array(found, pa.list_(pa.binary()))],
+                                             names=["toxic", "weight", "words"])
 
-    bags = kept(drawn.mapInArrow(split, "toxic int, words array<binary>"), "word-sets")
+    bags = kept(drawn.select("text", F.col("toxic").cast("int"), "weight")
+                .mapInArrow(split, "toxic int, weight double, words array<binary>"), "word-sets")
     size = {r.toxic: r["count"] for r in bags.groupBy("toxic").count().collect()}
+    if len(size) < 2:
+        return Model(letters, {}, 5.0 if 1 in size else -5.0)
     in_toxic, in_other = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    n1, n0 = float(size.get(1, 0)), float(size.get(0, 0))
+    n1, n0 = float(size[1]), float(size[0])
     seen = (bags.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(in_toxic.alias("a"), in_other.alias("b")).where("a + b >= 5"))
     p, q = (F.col("a") + 0.5) / (n1 + 1), (F.col("b") + 0.5) / (n0 + 1)
@@ -168,13 +181,14 @@ def train(labelled: DataFrame, letters: np.ndarray, text: str = "text", toxic: s
     chosen = [bytes(r.word) for r in seen.withColumn("gap", gap).where("gap > 4")
               .orderBy(F.desc("gap"), "word").limit(VOCABULARY).collect()]
     known = F.array(*[F.lit(w) for w in chosen]).cast("array<binary>")
-    examples = bags.select("toxic", F.array_intersect("words", known).alias("words")).groupBy("toxic", "words").count()
+    examples = (bags.select("toxic", "weight", F.array_intersect("words", known).alias("words"))
+                .groupBy("toxic", "weight", "words").count())
     at = {w: i for i, w in enumerate(chosen)}
     rows = sorted(examples.collect(), key=lambda r: (r.toxic, [bytes(w) for w in r.words]))
     x = np.zeros((len(rows), len(chosen)))
     for i, r in enumerate(rows):
         x[i, [at[bytes(w)] for w in r.words]] = 1
-    weight = np.array([r["count"] / share[r.toxic] for r in rows])
+    weight = np.array([r["count"] * r.weight for r in rows])
     w = _logistic(x, np.array([r.toxic for r in rows], dtype=float), weight)
     return Model(letters, dict(zip(chosen, w[:-1].tolist(), strict=True)), float(w[-1]))
 
