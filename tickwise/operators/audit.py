@@ -157,15 +157,22 @@ def audit_digest(new_rows: DataFrame) -> DataFrame:
 
 
 def audit_log_conflicts(audit_log: DataFrame) -> DataFrame:
-    """eval_ids stored more than once, how many distinct copies, and whether they disagree."""
+    """eval_ids stored more than once, how many distinct copies, and whether they disagree.
+
+    Most ids are stored once. They are sorted out by counting ids alone, so
+    that whole rows are compared for repeated ids only.
+    """
     values = [c for c in audit_log.columns if c != "audited_at"]
-    per_id = audit_log.groupBy("eval_id").agg(
+    repeated = (audit_log.groupBy(F.col("eval_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("times"))
+                .filter(F.col("times") > 1))
+    rows = audit_log.join(repeated, F.col("eval_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    per_id = rows.groupBy("eval_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.struct(*audit_log.columns)).alias("distinct_rows"),
         F.count_distinct(F.struct(*values)).alias("_distinct_values"),
         F.min("audited_at").alias("first_audited_at"),
     )
-    return per_id.filter(F.col("row_count") > 1).select(
+    return per_id.select(
         "eval_id", "row_count", "distinct_rows",
         (F.col("_distinct_values") > 1).alias("conflicting"), "first_audited_at",
     )
