@@ -33,6 +33,17 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert np.mean([out[i][1] == r for i, r in zip(ids, root, strict=True)]) > 0.97
 
 
+def test_a_large_group_over_many_shards_is_linked_whole(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 40)
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(size=16) + rng.normal(size=(500, 16)) * .2, rng.normal(size=(500, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum() - len(x)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in embeddings.near_duplicates(df).collect())
+    assert 0.95 * true <= found <= true
+
+
 def test_empty(spark):
     df = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicates(df).first().kept and embeddings.near_duplicates(df.limit(0)).count() == 0

@@ -8,7 +8,9 @@ there (robust pruning). A vector's edges from both shards are united.
 The search for a vector's links starts at the medoid of a block and goes
 greedily towards it; everything within the limit is expanded further until
 nothing new comes up. Links are confirmed in double precision. A brute-force
-sample audits the recall, and the search is repeated more widely if it is low.
+sample audits the recall. If it is low, vectors are dealt to more shards and
+searched more widely, since a pair without a common shard can't be found. When
+that would cost as much as comparing all pairs, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tickwise.llm.tables import kept
 
 #: Vectors in a block; larger shards are cut into blocks, and each block is searched for all vectors of the shard.
 BLOCK = 4000
+#: Vectors in a block when all pairs are compared.
+WHOLE_BLOCK = 32_000
 #: Vectors that the shards' centres are fitted on, about.
 SAMPLE = 20_000
 #: Edges of a vector from one shard, near and far candidates for them, and how much nearer a detour must be.
@@ -71,11 +75,17 @@ def prune(x: np.ndarray) -> np.ndarray:
 
 
 def search(x: np.ndarray, edges: np.ndarray, queries: np.ndarray, limit: float, width: int) -> Iterator[tuple]:
-    """For runs of queries: positions of queries and of the vectors found with at least about ``limit``."""
+    """For runs of queries: positions of queries and of the vectors found with at least about ``limit``.
+
+    A search as wide as the block compares every vector.
+    """
     medoid = int((x @ x.mean(axis=0)).argmax())
-    width = min(width, len(x))
     for at in range(0, len(queries), 64):
         q = queries[at:at + 64]
+        if width >= len(x):
+            row, node = np.nonzero(q @ x.T >= limit - 1e-4)
+            yield from _parts(row + at, node)
+            continue
         near = np.full((len(q), len(x)), -2.0, dtype=np.float32)
         near[:, medoid] = q @ x[medoid]
         expanded = np.zeros(near.shape, dtype=bool)
@@ -93,7 +103,12 @@ def search(x: np.ndarray, edges: np.ndarray, queries: np.ndarray, limit: float,
                 r, v = row[part:part + 100_000], node[part:part + 100_000]
                 near[r, v] = np.einsum("ij,ij->i", q[r], x[v])
         row, node = np.nonzero(near >= limit - 1e-4)
-        yield row + at, node
+        yield from _parts(row + at, node)
+
+
+def _parts(row: np.ndarray, node: np.ndarray) -> Iterator[tuple]:
+    for part in range(0, len(row), 100_000):
+        yield row[part:part + 100_000], node[part:part + 100_000]
 
 
 def _roots(pairs: np.ndarray, n: int) -> np.ndarray:
@@ -130,31 +145,57 @@ def _search_once(members: DataFrame, limit: float, width: int) -> DataFrame:
                 edges[i, :len(here)] = here
             ids, other = nodes["id"].to_numpy(), asking["id"].to_numpy()
             size, shards, theirs = nodes["size"].to_numpy(), np.stack(nodes["shards"]), np.stack(asking["shards"])
-            links, spans = np.zeros(len(asking), dtype=np.int64), []
+            links, seen = np.zeros(len(asking), dtype=np.int64), np.zeros(len(nodes), dtype=bool)
+            root = np.arange(len(nodes) + len(asking))
             for i, j in search(x, edges, q, limit, width):
                 good = (ids[j] != other[i]) & (np.einsum("ij,ij->i", q[i], x[j]) >= limit)
                 i, j = i[good], j[good]
-                # A pair that shares both shards counts in the first of them.
+                # A pair that shares several shards counts in the first of them.
                 lower = np.where((shards[j][:, :, None] == theirs[i][:, None, :]).any(axis=2), shards[j], 1 << 30).min(axis=1)
                 once = lower == shard
                 np.add.at(links, i[once], size[j[once]])
-                spans.append(np.stack([i + len(nodes), j], axis=1))
+                seen[j] = True
+                pairs = root[np.stack([i + len(nodes), j], axis=1)]
+                pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+                if len(pairs):
+                    root = _roots(pairs, len(root))[root]
             every = np.concatenate([ids, other])
-            pairs = np.concatenate(spans)
-            root = _roots(pairs, len(every))
             out.append(pd.DataFrame({"id": other, "links": links, "root": every[root[len(nodes):]]}))
-            seen = np.unique(pairs[:, 1])
-            out.append(pd.DataFrame({"id": ids[seen], "links": 0, "root": every[root[seen]]}))
+            out.append(pd.DataFrame({"id": ids[seen], "links": 0, "root": every[root[:len(nodes)][seen]]}))
         return pd.concat(out) if out else pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
 
-    edges = (members.groupBy("shard", "own").applyInPandas(build, "id long, to array<long>")
-             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")))
-    pairs = (members.join(edges, "id")
+    if width >= WHOLE_BLOCK:  # every vector is compared, without edges
+        linked = members.withColumn("to", F.array().cast("array<long>"))
+    else:
+        edges = (members.groupBy("shard", "own").applyInPandas(build, "id long, to array<long>")
+                 .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")))
+        linked = members.join(edges, "id")
+    pairs = (linked
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other")))
     return kept(pairs.groupBy("shard", "a", "b").applyInPandas(find, "id long, links long, root long"), "vector-links")
 
 
+def _dealt(classes: DataFrame, centres: np.ndarray, spread: int) -> DataFrame:
+    """Each vector in the shards of its ``spread`` nearest centres, and its block there."""
+
+    @F.pandas_udf("array<int>")
+    def nearest(unit: pd.Series) -> pd.Series:
+        near = np.stack(unit.to_numpy()) @ centres.T
+        return pd.Series(list(np.argsort(-near, axis=1, kind="stable")[:, :spread].astype("int32")))
+
+    dealt = classes.select("id", "size", "unit", nearest("unit").alias("shards")).withColumn("shard", F.explode("shards"))
+    blocks = dealt.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return kept(dealt.join(blocks, "shard").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks"))), "shards")
+
+
+def _together(classes: DataFrame, n: int) -> DataFrame:
+    """All vectors in one shard, and their blocks."""
+    blocks = F.lit(-(-n // WHOLE_BLOCK)).cast("long")
+    return classes.select(F.lit(0).alias("shard"), "id", "size", "unit", F.array(F.lit(0)).alias("shards"),
+                          blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).alias("own"))
+
+
 def _recall(classes: DataFrame, found: DataFrame, limit: float, n: int) -> float:
     """Share of the links of a sample of vectors, counted by brute force, that were found."""
     asked = classes.sample(min(1.0, AUDITED / n), seed=3).select("id", "unit").toPandas()
@@ -199,22 +240,15 @@ def near_duplicates(vectors: DataFrame, limit: float = 0.9, vec_id: str = "vec_i
     sample = sample if len(sample) else classes.limit(1).toPandas()["unit"]
     centres = _centres(np.stack(sample.to_numpy()), min(max(1, round(2 * n / BLOCK)), SAMPLE // 20))
 
-    @F.pandas_udf("array<int>")
-    def nearest(unit: pd.Series) -> pd.Series:
-        near = np.stack(unit.to_numpy()) @ centres.T
-        best = np.argsort(-near, axis=1, kind="stable")[:, :2]
-        return pd.Series(list((best if best.shape[1] == 2 else np.repeat(best, 2, axis=1)).astype("int32")))
-
-    dealt = classes.select("id", "size", "unit", nearest("unit").alias("shards"))
-    dealt = dealt.withColumn("shard", F.explode(F.array_distinct("shards")))
-    blocks = dealt.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = kept(dealt.join(blocks, "shard").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks"))), "shards")
-    width = 16
+    spread, width = 2, 16
     while True:
-        found = _search_once(members, limit, width)
-        if _recall(classes, found, limit, n) >= RECALL or width >= BLOCK:
+        found = _search_once(_dealt(classes, centres, spread), limit, width)
+        if _recall(classes, found, limit, n) >= RECALL:
+            break
+        spread, width = spread * 2, width * 4
+        if spread ** 2 >= len(centres):  # shards would overlap so much that all pairs cost no more
+            found = _search_once(_together(classes, n), limit, 2 * n + WHOLE_BLOCK)
             break
-        width *= 4
     joined = components(found.select("id", "root"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_class = (classes.join(links, "id", "left").join(joined.withColumnRenamed("node", "id"), "id", "left")
