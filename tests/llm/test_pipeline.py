@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tickwise.llm.tables import kept
 
 
 def test_stages_hand_on_documents(spark, sf001):
@@ -12,6 +15,15 @@ def test_stages_hand_on_documents(spark, sf001):
     assert out.select("doc_id").subtract(docs.select("doc_id")).isEmpty()
 
 
+def test_a_repeated_row_stays(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    row = corpus_pipeline.run(spark, sf001).join(docs, ["doc_id", "text"], "left_semi").orderBy(F.desc("n_chars"), "doc_id").first()
+    docs = docs.union(docs.where(docs.doc_id == row.doc_id))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = kept(stage(spark, docs, sf001), f"repeated-{name}")
+        assert {r.text for r in docs.where(docs.doc_id == row.doc_id).collect()} == {row.text}, name
+
+
 def test_empty_table(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -43,6 +43,13 @@ def test_rest_equals_brute_force(spark, monkeypatch):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_keep_their_text(spark):
+    text = " ".join(map(str, range(100)))
+    df = spark.createDataFrame([(1, text), (1, text), (2, "new " + text)], "doc_id long, text string")
+    assert sorted((r.doc_id, bytes(r.rest)) for r in repeats.remove_repeats(df).collect()) == [
+        (1, text.encode()), (1, text.encode()), (2, b"new ")]
+
+
 def test_blind_trie_finds_equal_strings():
     rng = random.Random(1)
     strings = ["".join(rng.choice("ab") for _ in range(rng.choice([30, 32]))).encode() for _ in range(30)]

@@ -222,7 +222,8 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     single = texts.join(few(copies), "id", "left_anti")
     found = single.mapInArrow(split, "piece long, id long, start int, count int")
     shared = found.withColumn("times", F.count("*").over(Window.partitionBy("piece"))).where("times > 1")
-    marked = kept(shared.groupBy("id").agg(F.collect_list(F.struct("piece", "start", "count")).alias("runs")), "runs")
+    # A set, as rows that repeat an id give the same runs again.
+    marked = kept(shared.groupBy("id").agg(F.collect_set(F.struct("piece", "start", "count")).alias("runs")), "runs")
     inside = texts.join(few(marked.select("id")), "id", "left_semi").dropDuplicates(["id"]).join(marked, "id")
     context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.count") + (LENGTH - 1))
     contexts = (inside.select("id", "text", F.explode("runs").alias("r"))
