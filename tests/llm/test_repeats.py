@@ -43,6 +43,15 @@ def test_rest_equals_brute_force(spark, monkeypatch):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_a_text_that_repeats_only_itself(spark):
+    line = "".join(map(chr, range(48, 88)))
+    docs = [(1, "x" * 150), (2, "ha " * 55), (3, line * 4), (4, " ".join(map(str, range(90))))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    for some in (df.where("doc_id = 1"), df):
+        out = {r.doc_id: (r.n_bytes, bytes(r.rest), r.n_spans) for r in repeats.remove_repeats(some).collect()}
+        assert out == {i: row for i, row in brute_force(docs).items() if i in out} and out[1][1] == b"x"
+
+
 def test_rows_that_repeat_an_id_keep_their_text(spark):
     text = " ".join(map(str, range(100)))
     df = spark.createDataFrame([(1, text), (1, text), (2, "new " + text)], "doc_id long, text string")

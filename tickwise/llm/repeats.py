@@ -5,7 +5,8 @@ removed. Sorting all suffixes of a large corpus would copy it a hundredfold.
 So strings are first grouped by the smallest hash among the short pieces
 inside them: equal strings have equal smallest pieces, and neighbouring
 strings mostly share theirs, which turns a text into runs of strings. Only
-runs whose smallest piece occurs more than once are sorted.
+runs whose smallest piece occurs more than once, in several runs or within
+one, are sorted.
 
 They are sorted deep-shallow: a multikey quicksort splits them by eight bytes
 at a time up to a shallow depth. Strings that still agree there mostly have
@@ -36,20 +37,24 @@ SHALLOW = 24
 BUFFER = 4 << 20
 
 
-def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with the same smallest piece: its hash, the text, the first string's start in it, and their number."""
+def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with the same smallest piece: its hash, the text, the first string's start in it, and their number.
+
+    Last comes whether strings of the run may equal each other.
+    """
     size = len(data) - LENGTH + 1
     none = np.zeros(0, dtype=np.int64)
     if size <= 0:
-        return none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none, none, none, none.astype(bool)
     at = np.arange(len(data) - PIECE + 1)
-    least = span_hashes(prefix_hashes(data), at, at + PIECE)
-    pieces, width = LENGTH - PIECE + 1, 1
-    while width * 2 <= pieces:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if pieces > width:
-        least = np.minimum(least[:width - pieces], least[pieces - width:])
+    hashes = span_hashes(prefix_hashes(data), at, at + PIECE)
+    pieces = LENGTH - PIECE + 1
+    least = _over_windows(np.minimum, hashes, pieces)
+    # Equal strings of a run hold its piece at two places. No smallest piece of another string fits between these.
+    edges = np.zeros(pieces - 1, dtype=np.uint64)
+    places = np.flatnonzero(hashes == _over_windows(np.maximum, np.concatenate([edges, least, edges]), pieces))
+    twins = np.flatnonzero(hashes[places[1:]] == hashes[places[:-1]])
+    twin, other = places[twins], np.append(places[twins + 1], len(data))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:size]
     inside = np.arange(size) + LENGTH <= offsets[text + 1]
     edge = np.ones(size, dtype=bool)
@@ -60,7 +65,17 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     parts = -(-count // RUN)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start, count = np.repeat(start, parts) + nth * RUN, np.minimum(RUN, np.repeat(count, parts) - nth * RUN)
-    return least[start], text[start], start - offsets[text[start]], count
+    inner = other[np.searchsorted(twin, start)] < start + count + pieces - 1
+    return least[start], text[start], start - offsets[text[start]], count, inner
+
+
+def _over_windows(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest (as ``pick`` says) of every ``size`` neighbouring values."""
+    width = 1
+    while width * 2 <= size:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[:width - size], values[size - width:]) if size > width else values
 
 
 class BlindTrie:
@@ -136,12 +151,12 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(offsets)
         first = first_equal(data, offsets[:-1], lengths)
         copy = first != np.arange(len(first))
-        # Different runs with the same piece may still share some of their strings.
+        # Different runs with the same piece may still share some of their strings, and a run may repeat its own.
         own = np.flatnonzero(~copy)
         several = np.zeros(len(own), dtype=bool)
         several[1:] = piece[own][1:] == piece[own][:-1]
         several[:-1] |= several[1:]
-        own = own[several]
+        own = own[several | table.column("inner").to_numpy()[own]]
         count = lengths[own] - LENGTH + 1
         run = np.repeat(own, count)
         nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
@@ -211,23 +226,23 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts_in_parts(batches, "text", 1 << 20):
-            piece, row, start, count = runs(*utf8(batch.column("text")))
+            piece, row, start, count, inner = runs(*utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(piece.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32))], names=["piece", "id", "start", "count"])
+                 pa.array(count.astype(np.int32)), pa.array(inner)], names=["piece", "id", "start", "count", "inner"])
 
     def few(ids: DataFrame) -> DataFrame:
         return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
     single = texts.join(few(copies), "id", "left_anti")
-    found = single.mapInArrow(split, "piece long, id long, start int, count int")
-    shared = found.withColumn("times", F.count("*").over(Window.partitionBy("piece"))).where("times > 1")
+    found = single.mapInArrow(split, "piece long, id long, start int, count int, inner boolean")
+    shared = found.withColumn("times", F.count("*").over(Window.partitionBy("piece"))).where("times > 1 or inner")
     # A set, as rows that repeat an id give the same runs again.
-    marked = kept(shared.groupBy("id").agg(F.collect_set(F.struct("piece", "start", "count")).alias("runs")), "runs")
+    marked = kept(shared.groupBy("id").agg(F.collect_set(F.struct("piece", "start", "count", "inner")).alias("runs")), "runs")
     inside = texts.join(few(marked.select("id")), "id", "left_semi").dropDuplicates(["id"]).join(marked, "id")
     context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.count") + (LENGTH - 1))
     contexts = (inside.select("id", "text", F.explode("runs").alias("r"))
-                .select("r.piece", "id", F.col("r.start").alias("start"), context.alias("context")))
+                .select("r.piece", "id", F.col("r.start").alias("start"), "r.inner", context.alias("context")))
     spans = (contexts.repartition("piece").sortWithinPartitions("piece", "id", "start")
              .mapInArrow(_found, "id long, begin long, end long"))
     spans = kept(spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
