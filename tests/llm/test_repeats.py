@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tickwise.llm import repeats
 
@@ -35,8 +36,17 @@ def test_rest_equals_brute_force(spark, monkeypatch):
     docs = list(zip(rng.sample(range(1000), len(docs)), docs, strict=True))
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, rest string")
     expected = brute_force(docs)
-    for buffer in (repeats.BUFFER, 2000):
+    sort = repeats._found
+
+    def few(batches):
+        batches = list(batches)
+        assert max(Counter(p for b in batches for p in b.column("piece").to_pylist()).values(), default=0) <= 3
+        return sort(iter(batches))
+
+    for buffer, most in ((repeats.BUFFER, repeats.SORTED), (2000, repeats.SORTED), (2000, 3)):
         monkeypatch.setattr(repeats, "BUFFER", buffer)
+        monkeypatch.setattr(repeats, "SORTED", most)
+        monkeypatch.setattr(repeats, "_found", few if most == 3 else sort)
         out = repeats.remove_repeats(df).collect()
         assert len(out) == len(docs)
         assert {r.doc_id: (r.n_bytes, bytes(r.rest), r.n_spans) for r in out} == expected

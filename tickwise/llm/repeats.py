@@ -6,9 +6,11 @@ So strings are first grouped by the smallest hash among the short pieces
 inside them: equal strings have equal smallest pieces, and neighbouring
 strings mostly share theirs, which turns a text into runs of strings. Only
 runs whose smallest piece occurs more than once, in several runs or within
-one, are sorted.
+one, are looked at. Equal runs are told by their hashes, and only the first of
+them goes on. Where very many different runs share a piece, their single
+strings are grouped by hash instead of being sorted in one task.
 
-They are sorted deep-shallow: a multikey quicksort splits them by eight bytes
+The others are sorted deep-shallow: a multikey quicksort splits them by eight bytes
 at a time up to a shallow depth. Strings that still agree there mostly have
 long common prefixes; they are ordered by blind tries, which look at
 branching positions only and compare whole strings once.
@@ -35,19 +37,22 @@ RUN = 128
 SHALLOW = 24
 #: Bytes of text that a task sorts at a time, about; a group of equal pieces stays together.
 BUFFER = 4 << 20
+#: Different runs with the same piece that one task sorts, at most.
+SORTED = 10_000
 
 
-def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with the same smallest piece: its hash, the text, the first string's start in it, and their number.
 
-    Last comes whether strings of the run may equal each other.
+    Then come whether strings of the run may equal each other, and the hash of all its bytes.
     """
     size = len(data) - LENGTH + 1
     none = np.zeros(0, dtype=np.int64)
     if size <= 0:
-        return none.astype(np.uint64), none, none, none, none.astype(bool)
+        return none.astype(np.uint64), none, none, none, none.astype(bool), none.astype(np.uint64)
     at = np.arange(len(data) - PIECE + 1)
-    hashes = span_hashes(prefix_hashes(data), at, at + PIECE)
+    sums = prefix_hashes(data)
+    hashes = span_hashes(sums, at, at + PIECE)
     pieces = LENGTH - PIECE + 1
     least = _over_windows(np.minimum, hashes, pieces)
     # Equal strings of a run hold its piece at two places. No smallest piece of another string fits between these.
@@ -66,7 +71,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     start, count = np.repeat(start, parts) + nth * RUN, np.minimum(RUN, np.repeat(count, parts) - nth * RUN)
     inner = other[np.searchsorted(twin, start)] < start + count + pieces - 1
-    return least[start], text[start], start - offsets[text[start]], count, inner
+    return least[start], text[start], start - offsets[text[start]], count, inner, span_hashes(sums, start, start + count + LENGTH - 1)
 
 
 def _over_windows(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -142,32 +147,36 @@ def first_equal(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return first
 
 
+def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of the runs: the runs' bytes, and for each string its run, its number there and its position in the bytes."""
+    data, offsets = utf8(table.column("context"))
+    count = np.diff(offsets) - LENGTH + 1
+    run = np.repeat(np.arange(len(count)), count)
+    nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    return data, run, nth, offsets[run] + nth
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each string of the runs."""
+    for batch in texts_in_parts(batches, "context", 1 << 20):
+        data, run, nth, at = _strings(batch)
+        piece, ids, start = (batch.column(c).to_numpy()[run] for c in ("piece", "id", "start"))
+        string = span_hashes(prefix_hashes(data), at, at + LENGTH).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (piece, string, ids, start + nth)],
+                                         names=["piece", "string", "id", "begin"])
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated strings among runs sorted by piece, text and start, as spans of bytes."""
 
     def sort(table: pa.Table) -> pa.RecordBatch:
-        data, offsets = utf8(table.column("context"))
-        piece, ids, start = (table.column(c).to_numpy() for c in ("piece", "id", "start"))
-        lengths = np.diff(offsets)
-        first = first_equal(data, offsets[:-1], lengths)
-        copy = first != np.arange(len(first))
-        # Different runs with the same piece may still share some of their strings, and a run may repeat its own.
-        own = np.flatnonzero(~copy)
-        several = np.zeros(len(own), dtype=bool)
-        several[1:] = piece[own][1:] == piece[own][:-1]
-        several[:-1] |= several[1:]
-        own = own[several | table.column("inner").to_numpy()[own]]
-        count = lengths[own] - LENGTH + 1
-        run = np.repeat(own, count)
-        nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-        at = offsets[run] + nth
+        data, run, nth, at = _strings(table)
+        ids, start = (table.column(c).to_numpy() for c in ("id", "start"))
         again = first_equal(data, at, np.full(len(at), LENGTH)) != np.arange(len(at))
         edge = np.flatnonzero(again & ~((nth > 0) & np.append(False, again[:-1]))) if len(at) else at
         stop = np.flatnonzero(again & ~(np.append(nth[1:] > 0, False) & np.append(again[1:], False))) if len(at) else at
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([ids[copy], ids[run[edge]]])),
-             pa.array(np.concatenate([start[copy], start[run[edge]] + nth[edge]])),
-             pa.array(np.concatenate([start[copy] + lengths[copy], start[run[edge]] + nth[stop] + LENGTH]))],
+            [pa.array(ids[run[edge]]), pa.array(start[run[edge]] + nth[edge]), pa.array(start[run[edge]] + nth[stop] + LENGTH)],
             names=["id", "begin", "end"])
 
     held: list[pa.RecordBatch] = []
@@ -226,25 +235,44 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts_in_parts(batches, "text", 1 << 20):
-            piece, row, start, count, inner = runs(*utf8(batch.column("text")))
+            piece, row, start, count, inner, whole = runs(*utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(piece.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(inner)], names=["piece", "id", "start", "count", "inner"])
+                 pa.array(count.astype(np.int32)), pa.array(inner), pa.array(whole.view(np.int64))],
+                names=["piece", "id", "start", "count", "inner", "whole"])
 
     def few(ids: DataFrame) -> DataFrame:
         return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
     single = texts.join(few(copies), "id", "left_anti")
-    found = single.mapInArrow(split, "piece long, id long, start int, count int, inner boolean")
-    shared = found.withColumn("times", F.count("*").over(Window.partitionBy("piece"))).where("times > 1 or inner")
+    found = single.mapInArrow(split, "piece long, id long, start int, count int, inner boolean, whole long")
+    piece = Window.partitionBy("piece")
+    equal = Window.partitionBy("piece", "whole", "count").orderBy("id", "start")
+    shared = (found.withColumn("times", F.count("*").over(piece)).where("times > 1 or inner")
+              .withColumn("copy", F.dense_rank().over(equal) > 1)
+              .withColumn("different", F.count_if(~F.col("copy")).over(piece)).where("copy or different > 1 or inner")
+              .withColumn("many", F.col("different") > SORTED))
     # A set, as rows that repeat an id give the same runs again.
-    marked = kept(shared.groupBy("id").agg(F.collect_set(F.struct("piece", "start", "count", "inner")).alias("runs")), "runs")
-    inside = texts.join(few(marked.select("id")), "id", "left_semi").dropDuplicates(["id"]).join(marked, "id")
-    context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.count") + (LENGTH - 1))
-    contexts = (inside.select("id", "text", F.explode("runs").alias("r"))
-                .select("r.piece", "id", F.col("r.start").alias("start"), "r.inner", context.alias("context")))
-    spans = (contexts.repartition("piece").sortWithinPartitions("piece", "id", "start")
+    run = F.struct("piece", "start", "count", "copy", "many")
+    marked = kept(shared.groupBy("id").agg(F.collect_set(run).alias("runs")), "runs")
+
+    def contexts(many: bool) -> DataFrame:
+        """The bytes of the first of equal runs, of pieces with many different runs or of the others."""
+        some = marked.select("id", F.filter("runs", lambda r: ~r.copy & (r.many == many)).alias("runs")).where("size(runs) > 0")
+        inside = texts.join(few(some.select("id")), "id", "left_semi").dropDuplicates(["id"]).join(some, "id")
+        context = F.substring(F.col("text").cast("binary"), F.col("r.start") + 1, F.col("r.count") + (LENGTH - 1))
+        return (inside.select("id", "text", F.explode("runs").alias("r"))
+                .select("r.piece", "id", F.col("r.start").alias("start"), context.alias("context")))
+
+    spans = (contexts(False).repartition("piece").sortWithinPartitions("piece", "id", "start")
              .mapInArrow(_found, "id long, begin long, end long"))
+    spans = spans.union(marked.select("id", F.explode("runs").alias("r")).where("r.copy").select(
+        "id", F.col("r.start").cast("long"), (F.col("r.start") + F.col("r.count") + (LENGTH - 1)).cast("long")))
+    if not marked.where(F.exists("runs", lambda r: r.many & ~r.copy)).isEmpty():
+        string = Window.partitionBy("piece", "string").orderBy("id", "begin")
+        again = (contexts(True).mapInArrow(_hashed, "piece long, string long, id long, begin long")
+                 .withColumn("nth", F.row_number().over(string)).where("nth > 1"))
+        spans = spans.union(again.select("id", "begin", F.col("begin") + LENGTH))
     spans = kept(spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
 
     output = "id long, n_bytes long, rest binary, n_spans long"
