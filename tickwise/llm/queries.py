@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     warc.write(warc.records(read(spark, folder, "pages")), path, date)
     return warc.read(spark, path, payloads=False).where("last").select(
-        F.col("record_id").cast("long").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("record_id").try_cast("long").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
         F.col("digest_so_far").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 

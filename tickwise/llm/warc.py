@@ -73,18 +73,21 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", payloa
 
     Of pages whose payloads are equal and have at least ``min_revisit_bytes``
     bytes, the one with the smallest ``page_id`` is a response and the others
-    are revisits of it, without a payload. All other pages are responses.
+    are revisits of it, without a payload. All other pages are responses. A
+    page without an id is recorded under hashes of its URL and payload.
     """
-    page = pages.select(F.col(page_id).alias("id"), F.col(page_id).cast("string").alias("record_id"),
+    unnamed = F.concat_ws("-", F.lit("unnamed"), F.coalesce(F.md5(F.col(url).cast("string").cast("binary")), F.lit("none")),
+                          F.md5(F.coalesce(F.col(payload).cast("string"), F.lit("")).cast("binary")))
+    page = pages.select(F.coalesce(F.col(page_id).cast("string"), unnamed).alias("record_id"),
                         F.col(url).cast("string").alias("target_uri"), F.col(payload).cast("string").alias("payload"))
     page = page.withColumn("check", F.xxhash64("payload"))
     parts = _chunked(page.select("record_id", "check", "payload"), "payload")
     sized = (parts.select("record_id", "check", "chunk", "last")
              .mapInArrow(_digests, "record_id string, check long, size long, digest string").distinct())
-    named = sized.withColumn("id", F.col("record_id").cast(pages.schema[page_id].dataType))
+    named = sized.withColumn("id", F.col("record_id").try_cast(pages.schema[page_id].dataType))
     first = named.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"))
     judged = (named.join(first, "digest", "left")
-              .withColumn("revisit", F.coalesce(F.col("first") != F.col("id"), F.lit(False)))
+              .withColumn("revisit", F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id")))
               .select("record_id", "check", "size", "digest", "revisit",
                       F.when(F.col("revisit"), F.col("first").cast("string")).alias("refers_to")))
     return page.join(judged, ["record_id", "check"]).select(
