@@ -11,7 +11,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, embeddings, language, minhash, mixture, repeats, suffix_tree, toxicity, urls, warc
+from tickwise.llm import (
+    centroids,
+    decontaminate,
+    embeddings,
+    exact,
+    language,
+    minhash,
+    mixture,
+    repeats,
+    suffix_tree,
+    toxicity,
+    urls,
+    warc,
+)
 from tickwise.llm.tables import kept, read, small
 from tickwise.plans.inputs import work_path
 
@@ -100,3 +113,20 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"), "n_spans",
         F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have equal texts, which of them stays, and a hash of every text."""
+    documents = read(spark, folder, "documents").select(
+        "doc_id", "text", F.sha2(exact.normalised("text"), 256).alias("text_sha256"))
+    return exact.duplicates(documents).select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components, how tight each is, and a hash of its centroid."""
+    found, centres = centroids.cluster(read(spark, folder, "embeddings"), clusters=8, rounds=10, size=64)
+    sums = {r.cluster: r.total for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    figures = spark.createDataFrame(
+        [(k, total, sum(sums.values()), centroids.digest(centres[k])) for k, total in sums.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", *figures.columns[1:])
