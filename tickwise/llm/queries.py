@@ -19,6 +19,7 @@ from tickwise.llm import (
     language,
     minhash,
     mixture,
+    phrases,
     repeats,
     suffix_tree,
     toxicity,
@@ -130,3 +131,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         [(k, total, sum(sums.values()), centroids.digest(centres[k])) for k, total in sums.items()],
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(read(spark, folder, "documents"), least=100, longest=5, top=2000)

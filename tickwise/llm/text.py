@@ -22,16 +22,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _classes(separators: bytes) -> np.ndarray:
+def classes(separators: bytes) -> np.ndarray:
     table = np.ones(256, dtype=bool)
     table[np.frombuffer(separators, dtype=np.uint8)] = False
     return table
 
 
 #: Bytes of words that white space separates: all but space and 0x09 to 0x0D.
-BETWEEN_SPACES = _classes(b" \t\n\v\f\r")
+BETWEEN_SPACES = classes(b" \t\n\v\f\r")
 #: Bytes of words made of digits, letters and anything outside ASCII.
-ALPHANUMERIC = _classes(bytes(b for b in range(128) if not chr(b).isalnum()))
+ALPHANUMERIC = classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
