@@ -37,7 +37,7 @@ def docs():
     words = ["ab", "É", "é", "c'd", "New", "york", "city", "x", " ", "😀", "of", "the"]
     fixed = ["New York city", "of the", "x x x x x x", "a\tb  c d e f", "é É"]
     text = lambda: "".join(rng.choice([rng.choice(fixed), rng.choice(words)]) + rng.choice([" ", "  ", "\t", " ", ", ", "\n", "!"])
-                           for _ in range(rng.choice([1, 5, 200])))
+                           for _ in range(rng.choice([1, 5, 200]))).strip(rng.choice([" ", "", " ,!\n\t"]))
     return [(text(), rng.choice(["en", "en", "fr", None, "und", ""])) for _ in range(150)] + [
         (None, "en"), ("", "de"), (" ,.", "en"), ("no end", "de"), ("x " * 30_000, "fr")]
 

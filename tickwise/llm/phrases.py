@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from tickwise.llm import text
 from tickwise.llm.tables import kept, small
 
-#: Bits of the filter (32 MB), the same for any corpus.
-FILTER = 1 << 28
+#: Bits of the filter (16 MB), the same for any corpus.
+FILTER = 1 << 27
 #: Phrases in a container before it bursts, levels of the trie above containers, and phrases in a task's trie before subtrees leave.
 BURST, DEPTH, HELD = 50_000, 3, 500_000
+#: Bytes of text that are looked at together, about.
+PART = 1 << 20
 #: The language of documents without one.
 UNKNOWN = "und"
 
@@ -49,9 +51,9 @@ class Marked:
         self.hashes = text.mix(self.words.hashes ^ seeds[self.lang[self.doc]]) if count else self.words.hashes
         self.joined = np.zeros(count, dtype=bool)
         if count:
-            ends = np.concatenate([[0], np.cumsum(_ENDS_PIECE[self.data], dtype=np.int64)])
+            ends = np.flatnonzero(_ENDS_PIECE[self.data])
             same = self.doc[1:] == self.doc[:-1]
-            self.joined[:-1] = same & (ends[self.words.starts[1:]] == ends[self.words.ends[:-1]])
+            self.joined[:-1] = same & (np.searchsorted(ends, self.words.starts[1:]) == np.searchsorted(ends, self.words.ends[:-1]))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """First words of all pairs, and the pairs' hashes."""
@@ -65,7 +67,7 @@ def _seed(name: str) -> bytes:
 
 def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of words and pairs of words, with their counts in a part of the texts."""
-    for batch in text.texts_in_parts(batches, "text"):
+    for batch in text.texts_in_parts(batches, "text", PART):
         part = Marked(batch)
         hashes, counts = np.unique(np.concatenate([part.hashes, part.pairs()[1]]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
@@ -151,11 +153,11 @@ def _size(node: dict | pa.Table) -> int:
 
 def _phrases(part: Marked, bits: np.ndarray, longest: int) -> Iterator[pa.Table]:
     """The distinct phrases of a part of the texts whose words and pairs all pass the filter, with their counts."""
-    w = part.words
-    sizes = w.ends - w.starts
     # All words behind each other, each with a space after it.
-    data, at = _spans(np.append(text.LOWER[part.data], np.uint8(32)), w.starts, sizes + 1)
-    data[at[1:] - 1] = 32
+    w = part.words
+    ends = np.cumsum(w.ends - w.starts)
+    data = np.insert(text.LOWER[part.data[_IN_WORD[part.data]]], ends, 32)
+    at = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
     known = _passes(bits, part.hashes)
     firsts, pairs = part.pairs()
     linked = np.zeros(len(known), dtype=bool)
@@ -185,15 +187,15 @@ def _count(bits: Broadcast, longest: int, burst: int, held: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(burst)
         fields = ["lang", "phrase", "words", "n"]
-        for batch in text.texts_in_parts(batches, "text"):
+        for batch in text.texts_in_parts(batches, "text", PART):
             part = Marked(batch)
             # An empty phrase stands for all words of a language.
             total = np.bincount(part.lang[part.doc], minlength=len(part.langs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part.langs.tolist(), pa.large_string()), pa.array([""] * len(total), pa.large_string()),
                  pa.array(np.zeros(len(total), dtype=np.int32)), pa.array(total)], names=fields)
-            for phrases in _phrases(part, bits.value, longest):
-                trie.add(phrases)
+            if found := list(_phrases(part, bits.value, longest)):
+                trie.add(pa.concat_tables(found))
             for out in trie.spill(held):
                 yield out.select(fields)
         for out in trie.spill(0):

@@ -109,7 +109,7 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def _pieces(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
     at = 0
     while at < len(data):
-        end = min(len(data), at + PIECE)
+        end = min(len(data), at + PIECE - 1)
         while end < len(data):
             back = np.flatnonzero(~inside[data[max(at, end - 4096):end]])
             if len(back):
