@@ -28,3 +28,16 @@ def test_defined_results_for_odd_texts(spark):
     assert language.identify(docs, language.train(labelled.limit(0))).where("lang = 'und'").count() == 6
     assert {r.lang for r in language.identify(docs, language.train(labelled.where("lang = 'de'"))).collect()} == {"de", "und"}
     assert language.identify(docs.limit(0), machines).count() == 0
+
+
+def test_the_only_language_of_a_family_is_learnt(spark):
+    rng = random.Random(2)
+    common = {"en": "the and of with", "de": "der und von mit", "ru": "и в не что", "fr": "les et que dans"}
+    write = lambda lang: " ".join(rng.choice(common[lang].split()) for _ in range(30))
+    texts = [(write(lang), lang) for lang in common for _ in range(20)]
+    few = [(write("de"), "de") for _ in range(5)] * 2000  # a language of five texts with many copies
+    for languages in (["en", "ru"], ["en", "de", "ru", "fr"]):
+        known = [t for t in texts if t[1] in languages and t[1] != "de"] + (few if "de" in languages else [])
+        model = language.train(spark.createDataFrame(known, "text string, lang string"))
+        docs = spark.createDataFrame([(write(x), x) for x in languages for _ in range(5)], "text string, true string")
+        assert all(r.lang == r.row.true for r in language.identify(docs, model).collect())

@@ -34,6 +34,8 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 UNKNOWN = "und"
 #: Labelled documents of each language that the machines learn from, about.
 SAMPLE = 800
+#: Texts whose profiles are held at once.
+ROWS = 512
 BITS = 12
 WIDTH = 1 << BITS
 #: Letters outside ASCII stay as they are; digits, signs and white space become a space.
@@ -49,6 +51,13 @@ class Machine(NamedTuple):
     offset: float
 
 
+class Model(NamedTuple):
+    """The languages learnt, and the machines between them and between their families."""
+
+    languages: list[str]
+    machines: list[Machine]
+
+
 def profiles(column: pa.Array) -> np.ndarray:
     """A row for each text: square roots of the shares of its runs of 2 and 3 bytes, in hashed positions."""
     data, offsets = utf8(column)
@@ -76,31 +85,29 @@ def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, passes: int =
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in texts_in_parts(batches, "text", 1 << 20):
+    for batch in texts_in_parts(batches, "text", 1 << 20, ROWS):
         values = pa.array(profiles(batch.column("text")).astype(np.float32).ravel())
         at = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * WIDTH)
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.ListArray.from_arrays(at, values)],
                                          names=["lang", "profile"])
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> list[Machine]:
-    """Fit all machines on about ``sample`` documents of each language; rows without text or language don't count.
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Model:
+    """Fit all machines on about ``sample`` different texts of each language; rows without text or language don't count.
 
     Each machine is fitted in a task of its own.
     """
     rows = labelled.select(F.lower(text).alias("text"), F.col(lang).alias("lang")).where("text != '' and lang is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return []
+    counts = {r.lang: r.texts for r in
+              rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     family = {x: FAMILY_OF.get(x, x) for x in counts}
     pairs = [*combinations(sorted(set(family.values())), 2),
              *((a, b) for a, b in combinations(sorted(counts), 2) if family[a] == family[b])]
     if not pairs:
-        only = next(iter(counts))
-        return [Machine(only, only, np.zeros(WIDTH), 1.0)]
+        return Model(sorted(counts), [])
     spark = labelled.sparkSession
     shares = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, sample / n))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(shares, F.col("lang")) * 1_000_003)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(shares, F.col("lang")) * 1_000_003).distinct()
     sides = [(k, x, 1.0 if x == a or family[x] == a else -1.0)
              for k, (a, b) in enumerate(pairs) for x in counts if {x, family[x]} & {a, b}]
     known = drawn.mapInArrow(_profiled, "lang string, profile array<float>")
@@ -111,7 +118,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
         return pd.DataFrame({"machine": rows["machine"].iloc[:1], "weights": [w.tolist()]})
 
     fitted = examples.groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect()
-    return [Machine(*pairs[r.machine], np.array(r.weights[:-1]), r.weights[-1]) for r in fitted]
+    return Model(sorted(counts), [Machine(*pairs[r.machine], np.array(r.weights[:-1]), r.weights[-1]) for r in fitted])
 
 
 def _choose(names: list[str], machines: list[Machine], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,23 +134,21 @@ def _choose(names: list[str], machines: list[Machine], values: np.ndarray) -> tu
     return best, 1 / (1 + np.exp(-2 * np.clip(margin[np.arange(len(best)), best], -20, 20)))
 
 
-def identify(documents: DataFrame, machines: list[Machine], text: str = "text") -> DataFrame:
+def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add the language of every whole text to the rows of ``documents``.
 
     Returns ``row`` (a struct of all columns, whatever their names), ``lang``
     and ``score`` (0 to 1, how surely). Texts that are null or hold no letter,
     and all texts if nothing was learnt, get ``und`` and score 0.
     """
-    languages = sorted({x for m in machines for x in (m.first, m.second)} - set(FAMILIES))
+    languages, machines = model
     family = {x: FAMILY_OF.get(x, x) for x in languages}
-    if machines and not languages:
-        raise ValueError("machines must stand between languages, too")
     families = sorted(set(family.values()))
     weights = np.array([m.weights for m in machines]).reshape(-1, WIDTH).T
     offsets = np.array([m.offset for m in machines])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_in_parts(batches, "text", 1 << 20):
+        for batch in texts_in_parts(batches, "text", 1 << 20, ROWS):
             values = profiles(batch.column("text")) @ weights + offsets
             chosen, sure = _choose(families, machines, values)
             names = np.full(len(chosen), UNKNOWN, dtype=object)
@@ -159,6 +164,6 @@ def identify(documents: DataFrame, machines: list[Machine], text: str = "text")
 
     rows = documents.select(F.struct("*").alias("row"), F.lower(text).alias("text"),
                             F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    if not machines:
+    if not languages:
         return rows.select("row", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     return rows.mapInArrow(step, f"row {rows.schema['row'].dataType.simpleString()}, lang string, score double")

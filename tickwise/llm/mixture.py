@@ -145,12 +145,22 @@ def mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float
             .select("doc_id", "source", "size", "source_size", "target", "rate", copies(F.col("start")).alias("copies")))
 
 
-def repeated(documents: DataFrame, mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def _key(doc_id: Column, source: Column, size: Column) -> Column:
+    """A hash by which a document and its row in the mix find each other."""
+    return F.when(doc_id.isNotNull(), F.xxhash64(doc_id)).otherwise(F.xxhash64(source, size))
+
+
+def repeated(documents: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text",
+             source: str = "source") -> DataFrame:
     """The mix itself: each document as many times as ``mixed`` takes it, with the columns of ``documents``.
 
-    ``doc_id`` must not be null and must not repeat.
+    Of rows that repeat an id, each is taken as often as ``mixed`` says for one of them. Rows without an id are told
+    apart by source and size.
     """
-    times = mixed.where("copies > 0").select(F.col("doc_id").alias(doc_id),
-                                             F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("_times"))
-    taken = documents.join(times, doc_id)
-    return taken.select(*[taken[c] for c in documents.columns], F.explode("_times").alias("_time")).drop("_time")
+    times = (mixed.withColumnsRenamed({"doc_id": doc_id, "source": source})
+             .groupBy(_key(F.col(doc_id), F.col(source), F.col("size")).alias("_key"))
+             .agg(F.sort_array(F.collect_list(F.struct("size", "copies"))).alias("_times")).where("exists(_times, t -> t.copies > 0)"))
+    keyed = documents.withColumn("_key", _key(F.col(doc_id), F.col(source), word_count(F.col(text))))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy(F.octet_length(text), F.xxhash64(text)))
+    taken = keyed.join(times, "_key").withColumn("_copies", F.get("_times", nth - 1)["copies"].cast("int"))
+    return taken.select(*documents.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_time")).drop("_time")

@@ -152,13 +152,14 @@ def words(column: pa.Array | pa.ChunkedArray, inside: np.ndarray = BETWEEN_SPACE
                  at, np.concatenate(ends) if ends else none)
 
 
-def texts_in_parts(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows whose texts hold about ``limit`` bytes (a longer text stands alone)."""
+def texts_in_parts(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20,
+                   rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of at most ``rows`` texts of about ``limit`` bytes together (a longer text stands alone)."""
     for batch in batches:
         _, offsets = utf8(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+            end = max(at + 1, min(at + rows, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1))
             yield batch.slice(at, end - at)
             at = end
 

@@ -45,7 +45,8 @@ _DISGUISED = re.compile(
     # single letters or signs with gaps; letters and signs in one word; a letter three times or more
     rf"(?<![{_LETTER}{_SIGNS}])(?:[{_LETTER}{_SIGNS}][ .*_-]){{3,}}[{_LETTER}{_SIGNS}](?![{_LETTER}])"
     rf"|(?<![{_LETTER}{_SIGNS}])(?=[{_SIGNS}]*[{_LETTER}])[{_LETTER}]*[{_SIGNS}]+[{_LETTER}][{_LETTER}{_SIGNS}]*"
-    rf"|[{_LETTER}]*([{_LETTER}])\1\1[{_LETTER}{_SIGNS}]*".encode("latin-1"))
+    # (each from the start of a word only, so that long words are read once)
+    rf"|(?<![{_LETTER}])[{_LETTER}]*([{_LETTER}])\1\1[{_LETTER}{_SIGNS}]*".encode("latin-1"))
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: a-z are 1 to 26, everything else is 0.
@@ -75,7 +76,7 @@ def restore(piece: bytes, letters: np.ndarray) -> bytes:
     """The likeliest word behind a disguised piece of lower-case text."""
     chars = re.sub(rb"[ .*_-]", b"", piece).decode("latin-1")
     runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", chars, re.S)]
-    paths = {(0, 0): (0.0, "")}  # by the last two symbols
+    paths = {(0, 0): (0.0, None)}  # by the last two symbols: how likely, and the letters so far as (earlier ones, last ones)
     for char, times in runs:
         ways = []
         for letter in LOOKALIKES.get(char, char):
@@ -83,7 +84,7 @@ def restore(piece: bytes, letters: np.ndarray) -> bytes:
             ways += [(letter, cost + (REPEAT if times > 1 else 0.0))]
             if times > 1:
                 ways.append((letter * 2, cost + (REPEAT if times > 2 else 0.0)))
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, word) in paths.items():
             for text, cost in ways:
                 x, y, value = a, b, score + cost
@@ -91,10 +92,14 @@ def restore(piece: bytes, letters: np.ndarray) -> bytes:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
                     value += letters[x, y, code]
                     x, y = y, code
-                if value > following.get((x, y), (-math.inf, ""))[0]:
-                    following[x, y] = value, word + text
+                if value > following.get((x, y), (-math.inf, None))[0]:
+                    following[x, y] = value, (word, text)
         paths = following
-    return max((score + letters[a, b, 0], word) for (a, b), (score, word) in paths.items())[1].encode("latin-1")
+    word, found = max(((score + letters[a, b, 0], word) for (a, b), (score, word) in paths.items()), key=lambda p: p[0])[1], []
+    while word:
+        word, text = word
+        found.append(text)
+    return "".join(reversed(found)).encode("latin-1")
 
 
 def word_finder(letters: np.ndarray) -> Callable[[bytes], set[bytes]]:
@@ -103,8 +108,13 @@ def word_finder(letters: np.ndarray) -> Callable[[bytes], set[bytes]]:
     The stem of a word is its first five bytes and ``*``. Single letters
     beside a word with gaps may or may not belong to it, so all readings count.
     """
-    known = lru_cache(200_000)(lambda piece: {
-        restore(x, letters) for x in ((piece, piece[2:], piece[:-2], piece[2:-2]) if piece[1:2] in b" .*_-" else (piece,))})
+    def readings(piece: bytes) -> set[bytes]:
+        return {restore(x, letters) for x in ((piece, piece[2:], piece[:-2], piece[2:-2]) if piece[1:2] in b" .*_-" else (piece,))}
+
+    remembered = lru_cache(200_000)(readings)
+
+    def known(piece: bytes) -> set[bytes]:
+        return remembered(piece) if len(piece) < 64 else readings(piece)
 
     def words(text: bytes) -> set[bytes]:
         text = text.translate(_LOWER)
