@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents that go
 on, with the columns of ``documents``. ``run`` stores what a stage returns in
-the shared folder and hands it to the next one. Ids must not be null or stand for
-different texts; rows that repeat an id and its text go through as one document.
+the shared folder and hands it to the next one. Ids must not stand for different texts.
+Rows that repeat an id and its text stay or go together, and each is mixed on its own.
+Rows without an id keep their text whole, but for what the other stages decide.
 """
 
 from __future__ import annotations
@@ -28,13 +29,17 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that an earlier document holds; drop documents of which nothing is left."""
+    """Cut out passages of 100 bytes or more that an earlier document holds; drop documents of which nothing is left.
+
+    Rows without an id have no place in the order of documents and stay as they are.
+    """
     rest = F.when(F.col("n_spans") == 0, F.col("rest").cast("string")).otherwise(
         # A cut may leave parts of a character at its edges.
         F.replace(F.make_valid_utf8(F.col("rest").cast("string")), F.lit("�"), F.lit("")))
-    cut = repeats.remove_repeats(docs).select("doc_id", rest.alias("text")).where("trim(text) != ''")
+    cut = repeats.remove_repeats(docs.where("doc_id is not null")).select("doc_id", rest.alias("text")).where("trim(text) != ''")
     joined = docs.drop("text", "n_chars").join(cut.dropDuplicates(["doc_id"]), "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns).union(
+        docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
