@@ -64,29 +64,13 @@ def rolling(fn, c: str | Column, n: int, w: WindowSpec) -> Column:
     return F.when(F.count(c).over(frame) == n, fn(c).over(frame))
 
 
-def running_totals(c: str | Column, w: WindowSpec, name: str) -> list[Column]:
-    """Running sum and count of non-NULL values of ``c`` from the start of each series.
+def mean_of_means(mean: str, n: int, times: int, w: WindowSpec) -> Column:
+    """Mean over ``times * n`` rows, from the column ``mean`` that holds the mean over ``n`` rows.
 
-    With :func:`long_rolling_mean`, a long trailing mean costs one pass
-    (O(rows)) instead of re-aggregating the whole frame for every row.
+    Adds up ``times`` values for each row instead of the whole frame, and
+    unlike a difference of running sums it depends on the frame's rows only.
     """
-    c = col(c)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    return [
-        F.sum(F.coalesce(c, F.lit(0.0))).over(upto).alias(f"{name}_sum"),
-        F.count(c).over(upto).alias(f"{name}_cnt"),
-    ]
-
-
-def long_rolling_mean(name: str, n: int, w: WindowSpec) -> Column:
-    """Mean over the current row and the n-1 before it, from :func:`running_totals` columns.
-
-    NULL unless all n values are present, like :func:`rolling`.
-    """
-    s, k = F.col(f"{name}_sum"), F.col(f"{name}_cnt")
-    window_sum = s - F.lag(s, n, 0.0).over(w)
-    window_cnt = k - F.lag(k, n, 0).over(w)
-    return F.when(window_cnt == n, window_sum / n)
+    return sum((F.lag(mean, n * k).over(w) for k in range(1, times)), F.col(mean)) / times
 
 
 def series_window(key: str = "ticker", order: str = "trade_date") -> WindowSpec:

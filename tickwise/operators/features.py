@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import div, long_rolling_mean, rolling, running_totals
+from tickwise.functions.columns import div, mean_of_means, rolling
 from tickwise.schemas import FEATURES
 from tickwise.sources.market import DEFAULT_MARKET_RETURN, DEFAULT_VIX_LEVEL
 
 KEY = ["ticker", "trade_date"]
+COMPANY_FIGURES = ["trailing_eps", "revenue_per_share", "revenue_growth"]
 
 
 def _w(by: tuple = ()):
@@ -27,14 +28,13 @@ def _w(by: tuple = ()):
 def rolling_means(bars: DataFrame) -> DataFrame:
     """ma_5, ma_20, ma_200 of close and volume_ma15 of volume."""
     w = _w()
-    totals = bars.select(*KEY, "close", "volume", *running_totals("close", w, "close"))
-    return totals.select(
+    short = bars.select(
         *KEY,
         rolling(F.avg, "close", 5, w).alias("ma_5"),
         rolling(F.avg, "close", 20, w).alias("ma_20"),
-        long_rolling_mean("close", 200, w).alias("ma_200"),
         rolling(F.avg, "volume", 15, w).alias("volume_ma15"),
     )
+    return short.select(*KEY, "ma_5", "ma_20", mean_of_means("ma_20", 20, 10, w).alias("ma_200"), "volume_ma15")
 
 
 def return_features(bars: DataFrame) -> DataFrame:
@@ -86,13 +86,13 @@ def session_features(bars: DataFrame) -> DataFrame:
 def relative_features(bars: DataFrame) -> DataFrame:
     """volume_ratio (volume over its 15-row mean, today included) and distance_to_ma200."""
     w = _w()
-    vol15 = rolling(F.avg, "volume", 15, w)
-    ma200 = long_rolling_mean("close", 200, w)
-    totals = bars.select(*KEY, "close", "volume", *running_totals("close", w, "close"))
-    return totals.select(
+    short = bars.select(*KEY, "close", "volume", rolling(F.avg, "close", 20, w).alias("ma_20"),
+                        rolling(F.avg, "volume", 15, w).alias("volume_ma15"))
+    long = short.select("*", mean_of_means("ma_20", 20, 10, w).alias("ma_200"))
+    return long.select(
         *KEY,
-        div(F.col("volume"), vol15).alias("volume_ratio"),
-        div(F.col("close") - ma200, ma200).alias("distance_to_ma200"),
+        div(F.col("volume"), F.col("volume_ma15")).alias("volume_ratio"),
+        div(F.col("close") - F.col("ma_200"), F.col("ma_200")).alias("distance_to_ma200"),
     )
 
 
@@ -163,14 +163,16 @@ def valuation_features(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame | None, fundamentals: DataFrame,
+def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame | None, fundamentals: DataFrame | None,
                  strict: bool = False, by: tuple = ()) -> DataFrame:
     """All 19 features for every snapshot row, before incomplete rows are dropped.
 
     Keeps open, high and low too, for callers that filter on them. ``by``
-    names extra key columns: each (ticker, *by) is a separate series.
+    names extra key columns: each (ticker, *by) is a separate series. Without
+    ``fundamentals``, ``bars`` must carry the company figures of each day.
     """
     by = tuple(by)
+    extra = [] if fundamentals is not None else COMPANY_FIGURES
     keys = ["ticker", *by, "trade_date"]
     w = _w(by)
     prev = F.lag("close").over(w)
@@ -181,33 +183,32 @@ def feature_rows(bars: DataFrame, series: DataFrame, index_landed: DataFrame | N
         (div("close", prev) - 1).alias("daily_return"),
         div(F.col("open") - prev, prev).alias("gap"),
         F.coalesce(F.col("close") - prev, F.lit(0.0)).alias("move"),
-        *session_columns(),
-        *running_totals("close", w, "close"),
+        *session_columns(), *extra,
     )
     move = F.col("move")
     full14 = F.count(F.lit(1)).over(f14) == 14
     rolled = lagged.select(
         *keys, "open", "high", "low", "close", "volume", "daily_return", "gap",
-        "intraday_return", "day_range", "day_of_week", "earnings_season",
+        "intraday_return", "day_range", "day_of_week", "earnings_season", *extra,
         rolling(F.avg, "close", 5, w).alias("ma_5"),
         rolling(F.avg, "close", 20, w).alias("ma_20"),
-        long_rolling_mean("close", 200, w).alias("ma_200"),
         rolling(F.avg, "volume", 15, w).alias("volume_ma15"),
         rolling(F.stddev_samp, "daily_return", 5, w).alias("volatility_5"),
         F.when(full14, F.avg(F.when(move > 0, move).otherwise(0.0)).over(f14)).alias("gain"),
         F.when(full14, F.avg(F.when(move < 0, -move).otherwise(0.0)).over(f14)).alias("loss"),
     )
     loss = F.when(F.col("loss") == 0, F.lit(1e-9)).otherwise(F.col("loss"))
-    step = rolled.select(
+    step = rolled.withColumn("ma_200", mean_of_means("ma_20", 20, 10, w)).select(
         *keys, "open", "high", "low", "close", "volume", "ma_5", "ma_20", "daily_return",
         "volatility_5", "intraday_return", "day_range", "gap", "day_of_week",
         div(F.col("volume"), F.col("volume_ma15")).alias("volume_ratio"),
         (100 - 100 / (1 + F.col("gain") / loss)).alias("rsi_14"),
         div(F.col("close") - F.col("ma_200"), F.col("ma_200")).alias("distance_to_ma200"),
-        "earnings_season",
+        "earnings_season", *extra,
     )
     step = attach_market(step, series, index_landed, strict, by)
-    step = attach_fundamentals(step, fundamentals, by)
+    if fundamentals is not None:
+        step = attach_fundamentals(step, fundamentals, by)
     return step.select(
         *keys, "open", "high", "low",
         *[

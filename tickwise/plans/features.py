@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
 from tickwise.operators import labels
+from tickwise.operators.reported import bars_as_reported
 from tickwise.plans.inputs import Tables, work_path
+from tickwise.sources.snapshot import snapshot_rows
 
 
 def build_features(spark: SparkSession, folder: str, persist: bool = True, path: str | None = None) -> DataFrame:
@@ -29,6 +31,17 @@ def persist_features(spark: SparkSession, features: DataFrame, path: str | None
     return spark.read.schema(features.schema).parquet(path)
 
 
+def features_as_reported(spark: SparkSession, folder: str, persist: bool = True, path: str | None = None) -> DataFrame:
+    """The 19 forecast inputs with the company figures published by each day, persisted for training.
+
+    Training on :func:`build_features` sees today's figures on all past days; here it sees only what was known.
+    """
+    t = Tables(spark, folder)
+    bars = bars_as_reported(snapshot_rows(t.bar_landing), t.raw("company_reports"))
+    features = feat.complete_rows(feat.feature_rows(bars, t.index_series, t.index_landing, None))
+    return persist_features(spark, features, path) if persist else features
+
+
 def rolling_means(spark: SparkSession, folder: str) -> DataFrame:
     """ma_5, ma_20, ma_200 and volume_ma15 per ticker and day."""
     return feat.rolling_means(Tables(spark, folder).bars)

@@ -56,6 +56,11 @@ FOREST_MODELS = _struct(
     ("model_id", _l), ("tree_id", _i), ("ticker", _s), ("trained_at", _ts), ("run_id", _l), ("nodes", NODES),
 )
 
+COMPANY_REPORTS = _struct(
+    ("report_id", _l), ("ticker", _s), ("period_end", _d), ("published_at", _ts),
+    ("trailing_eps", _f), ("revenue_per_share", _f), ("revenue_growth", _f),
+)
+
 BARS = _struct(
     ("ticker", _s), ("trade_date", _d), ("open", _f), ("high", _f), ("low", _f), ("close", _f), ("volume", _l),
 )
@@ -68,6 +73,7 @@ LANDED_TABLES = {
     "forecast_log": FORECAST_LOG,
     "audit_log": AUDIT_LOG,
     "forest_models": FOREST_MODELS,
+    "company_reports": COMPANY_REPORTS,
 }
 
 # The 19 forecast inputs, in the fixed order that model node features index.

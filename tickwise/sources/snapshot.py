@@ -10,9 +10,10 @@ Plan shape, chosen for a hot ticker that holds a large share of all rows:
    ``fetched_at`` (ties to the larger ``fetch_id``). It is partially
    aggregated before its shuffle, so its size is the number of fetches,
    not rows.
-2. Landed rows are semi-joined to the chosen fetch ids. The join key is
-   the fetch id, which spreads a hot symbol's many fetches over tasks; AQE
-   broadcasts the small side when its runtime size allows it.
+2. Landed rows are semi-joined to the chosen fetch ids, one for each ticker.
+   Up to a million ids are sent to every task, so landed rows aren't
+   shuffled to find the few that stay. Beyond that the join shuffles by
+   fetch id, which spreads a hot symbol's many fetches over tasks.
 3. The surviving rows (one fetch per ticker, at most its lookback of bars)
    are shuffled once by ticker. Repeats and two bars on one UTC date are
    resolved by an aggregate that reuses that partitioning, and every
@@ -31,6 +32,18 @@ from tickwise.functions.columns import date_lit, instant, utc_date
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 
 
+#: Fetch ids (8 bytes each) that are broadcast at most.
+FEW = 1_000_000
+
+
+def rows_of(landed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Landed rows of the downloads whose ``fetch_id`` is in ``chosen``."""
+    ids = chosen.select("fetch_id").limit(FEW + 1).toArrow()
+    if ids.num_rows > FEW:
+        return landed.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    return landed.join(F.broadcast(landed.sparkSession.createDataFrame(ids)), "fetch_id", "left_semi")
+
+
 def latest_fetches(landed: DataFrame, key: str = "symbol") -> DataFrame:
     """One row per ``key``: the fetch with the latest fetched_at, ties to the larger fetch_id."""
     fetches = landed.groupBy(key, "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
@@ -68,8 +81,7 @@ def dedupe_bars(rows: DataFrame, key: str | list[str] = "ticker", partition: boo
 
 def snapshot_rows(landed: DataFrame) -> DataFrame:
     """Landed rows of each symbol's newest fetch, still at bar level, with ``ticker``."""
-    chosen = latest_fetches(landed).select("fetch_id")
-    return landed.join(chosen, "fetch_id", "left_semi").withColumnRenamed("symbol", "ticker")
+    return rows_of(landed, latest_fetches(landed)).withColumnRenamed("symbol", "ticker")
 
 
 def current_bars(landed: DataFrame) -> DataFrame:
@@ -95,10 +107,8 @@ def current_bars_near(landed: DataFrame, as_of, months: int, tickers: DataFrame
     chosen = latest_fetches(landed)
     if tickers is not None:
         chosen = chosen.join(tickers.select(F.col("ticker").alias("symbol")).distinct(), "symbol", "left_semi")
-    chosen = chosen.select("fetch_id")
     rows = landed.filter((F.col("bar_ts") >= instant(start)) & (F.col("bar_ts") < instant(end)))
-    rows = rows.join(chosen, "fetch_id", "left_semi").withColumnRenamed("symbol", "ticker")
-    return dedupe_bars(rows)
+    return dedupe_bars(rows_of(rows, chosen).withColumnRenamed("symbol", "ticker"))
 
 
 def landed_before(landed: DataFrame, cutoff, inclusive: bool = True) -> DataFrame:
