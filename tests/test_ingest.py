@@ -7,6 +7,7 @@ import os
 
 from tests.builders import UTC, bar_rows, landed
 from tickwise.plans import ingest
+from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 from tickwise.schemas import BARS, RUN_UNIVERSES
 
 
@@ -23,16 +24,16 @@ def test_ingest_replaces_only_run_tickers(spark, tmp_path):
     bars_path = str(tmp_path / "bars")
     old = [("BBB", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 5), ("CCC", dt.date(2020, 1, 1), 2.0, 2.0, 2.0, 2.0, 6),
            ("AAA", dt.date(2020, 1, 1), 3.0, 3.0, 3.0, 3.0, 7)]
-    spark.createDataFrame(old, BARS).write.partitionBy("ticker").parquet(bars_path)
+    write_ticker_partitions(spark.createDataFrame(old, BARS), bars_path)
 
     out = ingest.ingest_bars(spark, folder, run_id=1, bars_path=bars_path)
     assert sorted((r.ticker, r.close) for r in out.collect()) == [("AAA", 10.0), ("AAA", 11.0)]
-    table = spark.read.schema(BARS).parquet(bars_path)
+    table = read_ticker_partitions(spark, bars_path, BARS)
     got = sorted((r.ticker, r.trade_date, r.close) for r in table.collect())
     assert got == [("AAA", dt.date(2026, 9, 1), 10.0), ("AAA", dt.date(2026, 9, 2), 11.0),
                    ("BBB", dt.date(2020, 1, 1), 1.0), ("CCC", dt.date(2020, 1, 1), 2.0)]
     ingest.ingest_bars(spark, folder, run_id=1, bars_path=bars_path)
-    again = sorted((r.ticker, r.trade_date, r.close) for r in spark.read.schema(BARS).parquet(bars_path).collect())
+    again = sorted((r.ticker, r.trade_date, r.close) for r in read_ticker_partitions(spark, bars_path, BARS).collect())
     assert again == got
 
 

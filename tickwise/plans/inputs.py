@@ -11,6 +11,7 @@ from tickwise.operators import features as feat
 from tickwise.operators import labels
 from tickwise.schemas import BARS, FORECAST_LOG, FOREST_MODELS
 from tickwise.sources import landing, market, snapshot, universe
+from tickwise.sources.bars_table import read_ticker_partitions
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -45,31 +46,37 @@ class Tables:
     it replaces the snapshot derived from the landed downloads. Likewise
     ``models_path`` names a models table written by the training job, which
     replaces the landed models. Forecasts logged at ``forecast_log_path`` are
-    read together with the landed log.
+    read together with the landed log. With ``before`` (an instant) only bars,
+    indexes and lookups fetched before it are seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bars_path: str | None = None,
-                 models_path: str | None = None, forecast_log_path: str | None = None):
+                 models_path: str | None = None, forecast_log_path: str | None = None, before: str | None = None):
         self.spark = spark
         self.folder = folder
         self.bars_path = bars_path
         self.models_path = models_path
         self.forecast_log_path = forecast_log_path
+        self.before = before
 
     def raw(self, name: str) -> DataFrame:
         return landing.read_table(self.spark, self.folder, name)
 
+    def fetched(self, name: str) -> DataFrame:
+        rows = self.raw(name)
+        return snapshot.landed_before(rows, self.before, inclusive=False) if self.before else rows
+
     @cached_property
     def bar_landing(self) -> DataFrame:
-        return landing.clean_prices(self.raw("bar_landing"))
+        return landing.clean_prices(self.fetched("bar_landing"))
 
     @cached_property
     def index_landing(self) -> DataFrame:
-        return landing.clean_prices(self.raw("index_landing"))
+        return landing.clean_prices(self.fetched("index_landing"))
 
     @cached_property
     def info_landing(self) -> DataFrame:
-        return self.raw("info_landing")
+        return self.fetched("info_landing")
 
     @cached_property
     def run_universes(self) -> DataFrame:
@@ -89,13 +96,13 @@ class Tables:
     @cached_property
     def forest_models(self) -> DataFrame:
         if self.models_path:
-            return self.spark.read.schema(FOREST_MODELS).parquet(self.models_path)
+            return read_ticker_partitions(self.spark, self.models_path, FOREST_MODELS)
         return self.raw("forest_models")
 
     @cached_property
     def bars(self) -> DataFrame:
         if self.bars_path:
-            table = self.spark.read.schema(BARS).parquet(self.bars_path)
+            table = read_ticker_partitions(self.spark, self.bars_path, BARS)
             return table.select("ticker", "trade_date", "open", "high", "low", "close", "volume")
         return snapshot.current_bars(self.bar_landing)
 

@@ -15,7 +15,7 @@ from tickwise.plans.ingest import latest_run
 from tickwise.plans.inputs import Tables, work_path
 from tickwise.schemas import FORECAST_LOG, FOREST_MODELS
 from tickwise.sources import landing, market, snapshot
-from tickwise.sources.bars_table import write_ticker_partitions
+from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 
 INFERENCE_MONTHS = 24
 DEFAULT_AS_OF = "2026-12-31"
@@ -155,11 +155,11 @@ def training_rows(features: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     return roles.filter("train"), roles.filter("holdout"), roles.filter("latest")
 
 
-def _store_models(fitted: DataFrame, path: str, run_id: int | None, trained_at: Column) -> DataFrame:
+def store_models(fitted: DataFrame, path: str, run_id: int | None, trained_at: Column) -> DataFrame:
     """Write fitted trees to the models table at ``path``, replacing only the retrained tickers; return the table."""
     rows = fitted.withColumns({"run_id": F.lit(run_id).cast("long"), "trained_at": trained_at})
     write_ticker_partitions(rows.withColumn("model_id", F.xxhash64("ticker", "trained_at")), path)
-    return fitted.sparkSession.read.schema(FOREST_MODELS).parquet(path)
+    return read_ticker_partitions(fitted.sparkSession, path, FOREST_MODELS)
 
 
 def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: int = 12, min_leaf: int = 3,
@@ -173,7 +173,7 @@ def fit_forests(spark: SparkSession, folder: str, trees: int = 200, max_depth: i
     train, _, _ = training_rows(persist_features(spark, t.features))
     models_path = models_path or work_path(spark, "models")
     fitted = forest.fit_forests(train, trees, max_depth, min_leaf, seed)
-    written = _store_models(fitted, models_path, None, instant(dt.datetime.now(dt.timezone.utc)))
+    written = store_models(fitted, models_path, None, instant(dt.datetime.now(dt.timezone.utc)))
     return written.join(train.select("ticker").distinct(), "ticker", "left_semi").select("ticker", "tree_id", "nodes")
 
 
@@ -208,7 +208,7 @@ def train_and_forecast(spark: SparkSession, folder: str, trees: int = 200, max_d
     models_path = models_path or f"{output}/models"
     forecast_log_path = forecast_log_path or f"{output}/forecast_log"
     stamp = instant(logged_at if logged_at is not None else dt.datetime.now(dt.timezone.utc))
-    stored = _store_models(fitted, models_path, run_id, stamp).select("ticker", "tree_id", "nodes").join(
+    stored = store_models(fitted, models_path, run_id, stamp).select("ticker", "tree_id", "nodes").join(
         train.select("ticker").distinct(), "ticker", "left_semi")
 
     scored = forest.score_by_ticker(latest.unionByName(holdout), stored)
@@ -272,10 +272,16 @@ def infer_forecasts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, month
     ingest jobs wrote; by default the landed ones are used.
     """
     t = Tables(spark, folder, bars_path, models_path)
-    models = forest.latest_models(t.forest_models)
+    models = t.forest_models
     if run_id is not None:
         wanted = t.universe.filter(F.col("run_id") == F.lit(run_id)).select("ticker").distinct()
         models = models.join(wanted, "ticker", "left_semi")
+    return infer(t, models, as_of, months)
+
+
+def infer(t: Tables, stored: DataFrame, as_of, months: int) -> DataFrame:
+    """Labelled forecasts for every ticker of the models table ``stored``, with its newest model."""
+    models = forest.latest_models(stored)
     rows = inference_inputs(t, as_of, months).join(models.select("ticker").distinct(), "ticker", "left_semi")
     latest = feat.latest_features(rows)
     return labelled_forecasts(_forecast(latest, forest.forest_arrays(models)))

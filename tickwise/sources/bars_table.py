@@ -1,26 +1,41 @@
-"""Tables partitioned by ticker, replaced one ticker at a time."""
+"""Tables of one part per ticker, replaced one ticker at a time and never half."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tickwise.sources.store import Store
 
 TICKER_PARTITION = "ticker"
+#: Commits after which all tickers are written together again, so that readers look at few folders.
+EVERY = 20
+
+
+def _last_whole(store: Store) -> str:
+    return max((name for name in store.commits() if name.endswith("whole")), default="")
 
 
-def write_ticker_partitions(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the partitions of the tickers present in ``rows``; other tickers stay untouched.
+def write_ticker_partitions(rows: DataFrame, path: str) -> None:
+    """Replace the tickers present in ``rows``; other tickers stay untouched.
 
-    Dynamic partition overwrite: only partitions that receive rows are
-    replaced, so a ticker with nothing new keeps its old history (a landed
-    download that came back empty never wipes a ticker). Rows are clustered
-    by ticker first so each ticker's partition is written by one task.
+    A ticker with nothing new keeps its old history (a landed download that
+    came back empty never wipes a ticker). A job that dies while writing
+    leaves the table as it was.
     """
-    (
-        rows.repartition(TICKER_PARTITION)
-        .sortWithinPartitions(*[c for c in ("ticker", "trade_date", "tree_id") if c in rows.columns])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TICKER_PARTITION)
-        .format(fmt)
-        .save(path)
-    )
+    store = Store(rows.sparkSession, path)
+    names, whole = list(store.commits()), _last_whole(store)
+    number = f"{len(names):08d}"
+    if sum(name > whole for name in names) >= EVERY:
+        kept = store.newest("rows", rows.schema, TICKER_PARTITION, whole)
+        rows = rows.unionByName(kept.join(rows.select(TICKER_PARTITION).distinct(), TICKER_PARTITION, "left_anti"))
+        number += "-whole"
+    change = store.begin(number)
+    change.write("rows", rows, TICKER_PARTITION)
+    change.commit()
+
+
+def read_ticker_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of all tickers; none if nothing was written yet."""
+    store = Store(spark, path)
+    return store.newest("rows", schema, TICKER_PARTITION, _last_whole(store))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.schemas import NODES
 from tickwise.sources.market import MARKET_INDEX, VOLATILITY_INDEX
 
 HISTORY_CSV = T.StructType([
@@ -75,13 +74,3 @@ def read_info_json_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(200).alias("http_status"),
         F.col("value").alias("info_json"),
     ).filter(F.col("symbol").isNotNull())
-
-
-def read_models(spark: SparkSession, path: str, tickers: list[str] | None = None) -> DataFrame:
-    """A ticker-partitioned models table, pruned to ``tickers`` when given (partition pruning)."""
-    schema = T.StructType([
-        T.StructField("tree_id", T.IntegerType()), T.StructField("nodes", NODES),
-        T.StructField("ticker", T.StringType()),
-    ])
-    models = spark.read.schema(schema).parquet(path)
-    return models.filter(F.col("ticker").isin(*tickers)) if tickers else models

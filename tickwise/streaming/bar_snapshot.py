@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.schemas import BAR_LANDING
-from tickwise.sources.bars_table import write_ticker_partitions
+from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 from tickwise.sources.landing import clean_prices
 from tickwise.functions.columns import utc_date
 from tickwise.sources.snapshot import BAR_VALUES, latest_fetches
 from tickwise.streaming.common import (
-    materialise, read_landing_stream, read_state, run_available, touched_partitions,
+    materialise, read_landing_stream, run_available, touched_partitions,
 )
 
 STATE = T.StructType([
@@ -45,7 +45,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     landed = clean_prices(batch).withColumnRenamed("symbol", "ticker")
     incoming = latest_fetches(landed, key="ticker").withColumnRenamed("fetch_id", "new_fetch").withColumnRenamed(
         "fetched_at", "new_at")
-    state = read_state(spark, state_path, STATE)
+    state = read_ticker_partitions(spark, state_path, STATE)
     affected_state = touched_partitions(state, incoming)
     kept = affected_state.groupBy("ticker").agg(
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("kept_fetch"),
@@ -70,7 +70,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
 
 def snapshot_from_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The maintained bar snapshot: ticker, trade_date, open, high, low, close, volume."""
-    return read_state(spark, state_path, STATE).select("ticker", "trade_date", *BAR_VALUES)
+    return read_ticker_partitions(spark, state_path, STATE).select("ticker", "trade_date", *BAR_VALUES)
 
 
 def run(spark: SparkSession, landing_folder: str, state_path: str, checkpoint: str,

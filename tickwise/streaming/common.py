@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.plans.inputs import ensure_checkpoint_dir
-from tickwise.sources.landing import path_exists
 
 
 def read_landing_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None
@@ -46,13 +45,6 @@ def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A job's state table; empty before the first batch has written it."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def touched_partitions(state: DataFrame, keys: DataFrame, column: str = "ticker") -> DataFrame:
     """State rows of the partitions whose key appears in ``keys``: those that a batch may rewrite."""
     return state.join(keys.select(column).distinct(), column, "left_semi").select(*state.columns)

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from tickwise.operators import audit
 from tickwise.schemas import FORECAST_LOG
-from tickwise.sources.bars_table import write_ticker_partitions
+from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 from tickwise.streaming.common import (
-    materialise, read_landing_stream, read_state, run_available, touched_partitions,
+    materialise, read_landing_stream, run_available, touched_partitions,
 )
 
 COLUMNS = ["eval_id", "run_id", "prediction_date", "target_date", "ticker", "horizon", "current_price",
@@ -40,7 +40,7 @@ def horizons_of(log_rows: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     incoming = horizons_of(batch)
-    state = read_state(spark, state_path, STATE)
+    state = read_ticker_partitions(spark, state_path, STATE)
     affected = touched_partitions(state, incoming)
     both = affected.unionByName(incoming)
     best = both.groupBy("eval_id").agg(
@@ -52,7 +52,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
 
 
 def first_forecasts_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return read_state(spark, state_path, STATE).select(*COLUMNS)
+    return read_ticker_partitions(spark, state_path, STATE).select(*COLUMNS)
 
 
 def run(spark: SparkSession, log_folder: str, state_path: str, checkpoint: str,
