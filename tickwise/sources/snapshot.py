@@ -64,7 +64,8 @@ def rank_fetches(landed: DataFrame, key: str = "symbol") -> DataFrame:
     return fetches.withColumn("fetch_rank", F.row_number().over(w))
 
 
-def dedupe_bars(rows: DataFrame, key: str | list[str] = "ticker", partition: bool = True) -> DataFrame:
+def dedupe_bars(rows: DataFrame, key: str | list[str] = "ticker", partition: bool = True,
+                values: list[str] = BAR_VALUES) -> DataFrame:
     """One row per key and UTC trade date: the bar with the latest bar_ts wins.
 
     Exact repeats collapse. ``rows`` must hold one fetch per key.
@@ -73,9 +74,9 @@ def dedupe_bars(rows: DataFrame, key: str | list[str] = "ticker", partition: boo
     rows = rows.withColumn("trade_date", utc_date("bar_ts"))
     if partition:
         rows = rows.repartition(*keys)
-    best = F.max_by(F.struct(*BAR_VALUES), F.col("bar_ts"))
+    best = F.max_by(F.struct(*values), F.col("bar_ts"))
     return rows.groupBy(*keys, "trade_date").agg(best.alias("b")).select(
-        *keys, "trade_date", *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES]
+        *keys, "trade_date", *[F.col(f"b.{c}").alias(c) for c in values]
     )
 
 
