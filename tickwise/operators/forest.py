@@ -135,7 +135,7 @@ def forest_arrays(trees: DataFrame, keys: list | None = None) -> DataFrame:
     walks exactly that many steps per row.
     """
     keys = keys or [k for k in ("ticker", "model_id") if k in trees.columns]
-    with_depth = trees.withColumn("depth", F.expr(_tree_depth_sql()))
+    with_depth = trees.withColumn("depth", F.expr(tree_depth_sql()))
     return with_depth.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("tree_id", "nodes", "depth"))),
                     lambda t: F.struct(t["nodes"].alias("nodes"), t["depth"].alias("depth"))).alias("trees")
@@ -187,7 +187,7 @@ def score_rows(rows: DataFrame, forests: DataFrame, on: list | None = None) -> D
     return leaves.withColumn("pred_return_1d", p1).withColumn("pred_return_5d", p5).drop("x", "leaves", "trees")
 
 
-def _tree_depth_sql() -> str:
+def tree_depth_sql() -> str:
     """Greatest number of edges from node 0 to a leaf, found level by level; children always follow their parent."""
     below = (
         "array_distinct(flatten(transform(filter(s.level, k -> get(nodes, k).feature >= 0), "
@@ -206,7 +206,7 @@ def model_inventory(models: DataFrame) -> DataFrame:
         "ticker", "model_id", "trained_at",
         F.size("nodes").alias("n_nodes"),
         F.size(F.filter("nodes", lambda n: n["feature"] == -1)).alias("n_leaves"),
-        F.expr(_tree_depth_sql()).alias("depth"),
+        F.expr(tree_depth_sql()).alias("depth"),
         F.transform(F.filter("nodes", lambda n: n["feature"] >= 0), lambda n: n["feature"]).alias("used"),
     )
     shape = latest.groupBy("ticker").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
-from tickwise.operators import labels
+from tickwise.operators import drift, labels
 from tickwise.operators.reported import bars_as_reported
 from tickwise.plans.inputs import Tables, work_path
 from tickwise.sources.snapshot import snapshot_rows
@@ -94,6 +94,14 @@ def feature_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_distribution(Tables(spark, folder).features)
 
 
+def feature_drift(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How far each month's inputs have moved from the year before, from daily summaries that are stored at ``path``."""
+    path = path or work_path(spark, "summaries")
+    days = drift.daily_summaries(Tables(spark, folder).features)
+    days.write.parquet(path)
+    return drift.monthly_drift(spark.read.schema(days.schema).parquet(path))
+
+
 def forward_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Forward 1-day and 5-day returns of each complete feature row."""
     return Tables(spark, folder).labelled

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import add_business_days, day_label, instant, round_half_away, trend
 from tickwise.operators import features as feat
-from tickwise.operators import forest, labels, quality
+from tickwise.operators import explain, forest, labels, quality
 from tickwise.plans.features import persist_features
 from tickwise.plans.ingest import latest_run
 from tickwise.plans.inputs import Tables, work_path
@@ -103,6 +103,12 @@ def forecast_from_models(spark: SparkSession, folder: str) -> DataFrame:
     return _forecast(t.latest_features, _stored_forests(t))
 
 
+def explain_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each input raised or lowered the stored models' forecasts."""
+    t = Tables(spark, folder)
+    return explain.explain_forecasts(t.latest_features, t.forest_models)
+
+
 def digest(summary: DataFrame) -> DataFrame:
     """Two report rows per ticker (1d, 5d): day label, trend, rounded prices and validation error.
 
