@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -54,3 +55,67 @@ def test_empty(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = suffix_tree.score(docs, docs.limit(0)).first()
     assert row.score == row.base_score == 0 and suffix_tree.score(docs.limit(0), docs).count() == 0
+
+
+def brute_force(training, texts):
+    """The tree's log10 probability of each text, from plain counts of every context."""
+    split = lambda x: [None, *(x or "").lower().split(), None]
+    counts = Counter()
+    for x in training:
+        t = split(x)
+        for i in range(1, len(t)):
+            for back in range(suffix_tree.DEPTH + 1):
+                if i - back >= 0:
+                    counts[tuple(t[i - back:i + 1])] += 1
+    single = {k[0]: n for k, n in counts.items() if len(k) == 1}
+    total = sum(single.values())
+    size = lambda c: single[None] if c == (None,) else counts[c]
+
+    @cache
+    def stored(context):
+        """The words that a context stores, and whether it is a state."""
+        found = {k[-1]: n for k, n in counts.items() if k[:-1] == context and n >= suffix_tree.NEXT}
+        if size(context) < suffix_tree.STATE or not found:
+            return found, False
+        n = size(context)
+        below = {w: p(context[1:], w) for w in found}
+        rest = 1 - sum(found.values()) / n
+        apart = sum(c / n * math.log(c / n / below[w]) for w, c in found.items())
+        if rest > 1e-12:
+            apart += rest * math.log(rest / max(1e-12, 1 - sum(below.values())))
+        return found, apart >= suffix_tree.DIVERGENCE
+
+    @cache
+    def p(context, word):
+        if not context:
+            return (single.get(word, 0) + 1) / (total + len(single) + 1)
+        found, state = stored(context)
+        shorter = p(context[1:], word)
+        if not state:
+            return shorter
+        left = suffix_tree.SMOOTHING + size(context) - sum(found.values())
+        return (found.get(word, 0) + left * shorter) / (size(context) + suffix_tree.SMOOTHING)
+
+    out = []
+    for x in texts:
+        t = split(x)
+        out.append(sum(math.log10(p(tuple(t[max(0, i - suffix_tree.DEPTH):i]), t[i])) for i in range(1, len(t))))
+    return out
+
+
+@pytest.mark.parametrize("frequent", [1_000_000, 12, 0])
+def test_scores_equal_a_brute_force_tree(spark, monkeypatch, frequent):
+    for name, value in {"FREQUENT": frequent, "STATE": 12, "NEXT": 3, "SMOOTHING": 4.0}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    rng = random.Random(5)
+    texts = [None, "", "a", "new", "A b\tC"]
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randrange(30)):
+            usual = {("a", "b"): "c", ("c", "b"): "a"}.get(tuple(words[-2:]), "b")
+            words.append(usual if rng.random() < .6 else rng.choice("abcde"))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in suffix_tree.score(docs, docs.where("doc_id % 4 != 0")).collect()}
+    want = brute_force([x for i, x in enumerate(texts) if i % 4], texts)
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want)

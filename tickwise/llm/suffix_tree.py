@@ -1,20 +1,22 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree predicts a word from the words before it. A context of one or more
-words is kept as a state only if it is common and if the words that follow it
-differ enough from those that follow its own shorter suffix (a divergence
+words is kept as a state if it occurs often enough and if the words that follow
+it differ enough from those that follow its own shorter suffix (a divergence
 test). Each state's distribution is smoothed with that of its suffix, down to
 single-word frequencies. A text is scored from the longest state at each word.
 
-Counts cover all training texts. The states and the most frequent words are
-small by construction (see the limits below) and go to every task; the rarer
-words of all texts are joined with their counts.
+The limits are numbers of occurrences, not shares, so the tree grows with the
+training texts. It is a table that Spark counts and joins, never held whole in
+one place. A text's score is a sum over entries of that table: what a state
+says of a word is stored as the difference to what its suffix says. So texts
+are scored by adding up entries. The most frequent ones go to every task; the
+rarer ones are joined to the texts that may need them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,28 +27,21 @@ from tickwise.llm.tables import kept
 from tickwise.llm.text import mix, texts_in_parts, words
 
 #: Most words in a context.
-DEPTH = 2
-#: Share of all words from which a context may become a state (so there are at most 1 / STATE for each length).
-STATE = 1e-4
-#: Share of all words from which a state stores a following word (so at most 1 / NEXT for each length).
-NEXT = 2e-6
+DEPTH = 3
+#: Occurrences from which a context may become a state.
+STATE = 200
+#: Occurrences from which a state stores a following word.
+NEXT = 20
 #: Least divergence (nats for each word) between a state and its suffix.
 DIVERGENCE = 0.01
-#: Words whose counts go to every task, at most.
-FREQUENT = 1_000_000
+#: Entries of the tree that go to every task, at most (16 bytes each).
+FREQUENT = 2_000_000
 #: Weight of the shorter suffix's distribution, in words.
 SMOOTHING = 50.0
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0xE4D0F7E87)
-
-
-class Level(NamedTuple):
-    """States of one context length: their keys, and the gain (log10, over single-word frequency) of what follows."""
-
-    states: np.ndarray
-    otherwise: np.ndarray
-    pairs: np.ndarray
-    gains: np.ndarray
+#: Binary logarithm of the 64-bit cells in a filter of keys (16 MB).
+CELLS = 21
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -56,39 +51,33 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(w.hashes, np.concatenate([[0], w.first[1:]]), END), ends
 
 
-def _contexts(tokens: np.ndarray, depth: int) -> np.ndarray:
-    """The key of the ``depth`` words before each word but the first; 0 where the text begins within them."""
-    size = len(tokens) - 1
-    key = np.full(size, np.uint64(depth))
-    whole = np.ones(size, dtype=bool)
-    for back in range(1, depth + 1):
-        before = np.concatenate([np.full(back - 1, END), tokens[:size - back + 1]])
-        key = mix(key * np.uint64(3) + before)
-        if back < depth:
-            whole &= before != END
-    return np.where(whole, key, np.uint64(0))
+def _runs(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Keys of the runs of 1, 2, ... ``longest`` tokens that end at each token; 0 where a run would cross two texts."""
+    runs = [mix(tokens * np.uint64(3) + np.uint64(1))]
+    for n in range(2, longest + 1):
+        before = runs[-1][:-1]
+        whole = before != 0
+        if n > 2:
+            whole &= tokens[:-1] != END
+        runs.append(np.concatenate([[np.uint64(0)], np.where(whole, mix(before * np.uint64(3) + tokens[1:]), np.uint64(0))]))
+    return runs
 
 
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Position of each key, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``key``, of the same size for any number of keys.
 
+    It lets every key pass, and few others while there are fewer keys than bits.
+    """
+    cells = keys.select(F.shiftrightunsigned("key", 64 - CELLS).alias("cell"),
+                        F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit"))
+    cell, bits = _arrays(cells)
+    out = np.zeros(1 << CELLS, dtype=np.uint64)
+    out[cell] = bits.view(np.uint64)
+    return out
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """How often each key (or tuple of keys) of ``keys_of(tokens)`` occurs in all texts, as columns a, b and n."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_in_parts(batches, "text"):
-            a, b = keys_of(_tokens(batch)[0])
-            joint = mix(a * np.uint64(3) + b)
-            _, one, n = np.unique(joint, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a[one].view(np.int64)), pa.array(b[one].view(np.int64)), pa.array(n)], names=["a", "b", "n"])
-
-    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (cells[keys >> np.uint64(64 - CELLS)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _arrays(df: DataFrame) -> list[np.ndarray]:
@@ -96,74 +85,83 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.combine_chunks().to_numpy(zero_copy_only=False) for c in table.columns]
 
 
-def _gain(levels: list[Level], tokens: np.ndarray) -> np.ndarray:
-    """Log10 gain of each word but the first over its single-word frequency, from its longest state."""
-    total = np.zeros(len(tokens) - 1)
-    for depth, level in enumerate(levels, 1):
-        key = _contexts(tokens, depth)
-        state = _find(level.states, key)
-        here = np.flatnonzero(state >= 0)
-        pair = _find(level.pairs, mix(key[here] * np.uint64(3) + tokens[1:][here]))
-        stored = level.gains[pair] if len(level.gains) else 0.0
-        # What a state doesn't store is predicted by its suffix, at the weight left for it.
-        total[here] = np.where(pair >= 0, stored, total[here] + level.otherwise[state[here]])
-    return total
-
-
-def _grow(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> list[Level]:
-    """Find the states of each context length in turn; longer contexts grow from common shorter ones only."""
-    levels: list[Level] = []
-    common = frequent[counts >= NEXT * total]
-    heads = frequent[counts >= STATE * total]
-    candidates = np.sort(mix(np.full(len(heads), np.uint64(1)) * np.uint64(3) + heads))
-    example = dict(zip(mix(np.full(len(heads), np.uint64(1)) * np.uint64(3) + heads).tolist(), [(x,) for x in heads.tolist()]))
-    log_word = np.log10((counts + 1) / (total + distinct + 1))
-    for depth in range(1, DEPTH + 1):
-        if not len(candidates):
-            break
+def _counted(texts: DataFrame, length: int, filters: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """How often each run of ``length`` tokens occurs, as ``key`` and ``n``.
+
+    Of longer runs also the keys of the ``context`` (all but the last token)
+    and the ``suffix`` (all but the first), each of which must pass its filter.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    names = ["key", "context", "suffix"] if filters else ["key"]
 
-        def followed(tokens: np.ndarray, depth=depth, candidates=candidates) -> tuple[np.ndarray, np.ndarray]:
-            key, word = _contexts(tokens, depth), tokens[1:]
-            known = _find(candidates, key) >= 0
-            key, word = key[known], word[known]
-            return key, np.where(_find(common, word) >= 0, word, np.uint64(0))  # 0: all rarer words
-
-        found = kept(_counted(texts, followed), "contexts")
-        sizes = dict(zip(*_arrays(found.groupBy("a").agg(F.sum("n")))))
-        a, b, n = _arrays(found.where((F.col("n") >= NEXT * total) & (F.col("b") != 0)))
-        keys, following = a.view(np.uint64), b.view(np.uint64)
-        states, otherwise, pairs, gains, grown = [], [], [], [], {}
-        order = np.argsort(keys, kind="stable")
-        cuts = np.flatnonzero(np.diff(keys[order], prepend=keys[order][:1] + np.uint64(1)))
-        for rows in np.split(order, cuts[1:]) if len(order) else []:
-            key, size, c = keys[rows[0]], float(sizes[a[rows[0]]]), n[rows].astype(float)
-            context = example[int(key)]
-            word = log_word[_find(frequent, following[rows])]
-            tails = [np.array([END, *context[-d:], w], dtype=np.uint64) for w in following[rows].tolist()
-                     for d in [len(context)]]
-            below = np.array([_gain(levels, t)[-1] for t in tails]) if levels else np.zeros(len(rows))
-            suffix = 10 ** (below + word)
-            left = SMOOTHING + size - c.sum()
-            p = (c + left * suffix) / (size + SMOOTHING)
-            rest, rest_below = 1 - c.sum() / size, max(1e-12, 1 - suffix.sum())
-            divergence = (c / size * np.log(c / size / suffix)).sum() + (rest * np.log(rest / rest_below) if rest > 0 else 0)
-            if divergence >= DIVERGENCE:
-                states.append(key)
-                otherwise.append(np.log10(left / (size + SMOOTHING)))
-                pairs.append(mix(np.full(len(rows), key) * np.uint64(3) + following[rows]))
-                gains.append(np.log10(p) - word)
-            for w, times in zip(following[rows].tolist(), c, strict=True):
-                if times >= STATE * total and w != int(END):
-                    grown[(*context, w)] = None
-        by_state = np.argsort(np.array(states, dtype=np.uint64))
-        flat = np.concatenate(pairs) if pairs else np.zeros(0, np.uint64)
-        by_pair = np.argsort(flat)
-        levels.append(Level(np.array(states, dtype=np.uint64)[by_state], np.array(otherwise)[by_state], flat[by_pair],
-                            (np.concatenate(gains) if gains else np.zeros(0))[by_pair]))
-        example = {int(_contexts(np.array([*context, 1], dtype=np.uint64), depth + 1)[-1]): context for context in grown}
-        example.pop(0, None)
-        candidates = np.sort(np.array(list(example), dtype=np.uint64))
-    return levels
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts_in_parts(batches, "text"):
+            runs = _runs(_tokens(batch)[0], length)
+            columns = [runs[-1][1:]]
+            if length > 1:
+                columns += [runs[-2][:-1], runs[-2][1:]]
+                contexts, suffixes = shared.value
+                here = np.flatnonzero((columns[0] != 0) & _passes(contexts, columns[1]) & _passes(suffixes, columns[2]))
+                columns = [c[here] for c in columns]
+            _, one, n = np.unique(columns[0], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[one].view(np.int64)) for c in columns), pa.array(n)],
+                                             names=[*names, "n"])
+
+    return texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def grow(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The tree of all ``texts`` (a column ``text``), the number of their tokens and of distinct ones.
+
+    An entry has a ``key``, its occurrences ``n``, whether it is a single
+    ``word``, and a ``value``: of a word the logarithm of its count plus one; of a
+    state (with inverted key) what it takes from words that it doesn't store; of
+    a state followed by a stored word what it adds to its suffix's prediction.
+    """
+    counts = kept(_counted(texts, 1), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    entries = [counts.select("key", "n", F.lit(True).alias("word"), F.log10(F.col("n") + 1).alias("value"))]
+    shorter = counts.where(F.col("n") >= NEXT).select("key", "n", ((F.col("n") + 1) / (total + distinct + 1)).alias("p"))
+    for length in range(2, DEPTH + 2):
+        filters = _filter(shorter.where(F.col("n") >= STATE)), _filter(shorter)
+        if not filters[0].any():
+            break
+        runs = _counted(texts, length, filters).where(F.col("n") >= NEXT)
+        runs = kept(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("q")), "suffix")
+                    .select("key", "context", "n", "q"), "runs")
+        sizes = shorter.where(F.col("n") >= STATE).select(F.col("key").alias("context"), F.col("n").alias("size"))
+        stored, size = F.col("stored"), F.col("size")
+        rest, rest_below = 1 - stored / size, F.greatest(F.lit(1e-12), 1 - F.col("below"))
+        divergence = (F.col("surprise") - stored * F.log(size)) / size + F.when(
+            stored < size, rest * F.log(rest / rest_below)).otherwise(0.0)
+        states = kept(
+            runs.groupBy("context").agg(F.sum("n").alias("stored"), F.sum("q").alias("below"),
+                                        F.sum(F.col("n") * F.log(F.col("n") / F.col("q"))).alias("surprise"))
+            .join(sizes, "context").where(divergence >= DIVERGENCE)
+            .select("context", "size", (SMOOTHING + size - stored).alias("left")), "states")
+        p = (F.col("n") + F.col("left") * F.col("q")) / (size + SMOOTHING)
+        otherwise = F.log10(F.col("left") / (size + SMOOTHING))
+        grown = kept(runs.join(states, "context", "left").select(
+            "key", "n", F.coalesce(p, "q").alias("p"), (F.log10(p / F.col("q")) - otherwise).alias("value")), "grown")
+        entries += [states.select(F.bitwise_not("context"), "size", F.lit(False), otherwise),
+                    grown.where("value is not null").select("key", "n", F.lit(False), "value")]
+        shorter = grown.select("key", "n", "p")
+    tree = entries[0]
+    for more in entries[1:]:
+        tree = tree.union(more)
+    return kept(tree, "tree"), total, distinct
+
+
+def _least(tree: DataFrame) -> int:
+    """The number of occurrences from which entries go to every task: as low as ``FREQUENT`` allows."""
+    held, least = 0, None
+    steps = tree.groupBy(F.floor(8 * F.log2("n")).alias("step")).agg(F.count("*").alias("rows"), F.min("n").alias("n"))
+    for row in steps.orderBy(F.desc("step")).collect():
+        held += row.rows
+        if held > FREQUENT:
+            break
+        least = row.n
+    return least or 1 << 62
 
 
 def score(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,35 +174,48 @@ def score(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", tex
     counts, each plus one) and ``score`` (that of the tree). Null and empty
     texts consist of their end. Without training texts both scores are equal.
     """
-    learnt = training.select(F.col(text).alias("text"))
-    counts = kept(_counted(learnt, lambda t: (t[1:], np.zeros(len(t) - 1, np.uint64)))
-                  .select(F.col("a").alias("word"), "n"), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, held = 1, 0
-    for n, rows in counts.groupBy(F.least("n", F.lit(100_000)).alias("k")).count().orderBy(F.desc("k")).collect():
-        held += rows
-        if held > FREQUENT:
-            least = n + 1
-            break
-    frequent, n = _arrays(counts.where(F.col("n") >= least))
-    order = np.argsort(frequent.view(np.uint64))
-    frequent, n = frequent.view(np.uint64)[order], n[order]
-    levels = _grow(learnt, frequent, n, total, distinct)
-    shared = documents.sparkSession.sparkContext.broadcast((frequent, np.log10(n + 1.0), levels))
+    tree, total, distinct = grow(training.select(F.col(text).alias("text")))
+    least = _least(tree)
+    keys, values = _arrays(tree.where(F.col("n") >= least).select("key", "value"))
+    order = np.argsort(keys.view(np.uint64))
+    rarer = tree.where(F.col("n") < least)
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (keys.view(np.uint64)[order], values[order], _filter(tree), not rarer.isEmpty()))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, logs, levels = shared.value
+        frequent, values, cells, more = shared.value
+
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Values of the keys (0 if not at hand), which ones are at hand, and which may be among the rarer ones."""
+            value, found = np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+            maybe = (keys != 0) & _passes(cells, keys)
+            if len(frequent):
+                here = np.flatnonzero(maybe)
+                at = np.minimum(np.searchsorted(frequent, keys[here]), len(frequent) - 1)
+                hit = frequent[at] == keys[here]
+                value[here[hit]], found[here[hit]] = values[at[hit]], True
+            return value, found, maybe & ~found & more
+
         for batch in texts_in_parts(batches, "text"):
             tokens, ends = _tokens(batch)
-            at = _find(frequent, tokens[1:])
-            known = at >= 0
             begins = np.concatenate([[0], ends[:-1]])
-            sums = [np.add.reduceat(x, begins) for x in
-                    (known.astype(np.int64), np.where(known, logs[at], 0.0) if len(logs) else np.zeros(len(at)), _gain(levels, tokens))]
-            rare = np.concatenate([[0], np.cumsum(~known)])[np.concatenate([begins, ends[-1:]])].astype(np.int32)
+            runs = _runs(tokens, DEPTH + 1)
+            logs, known, rare = look_up(runs[0][1:])
+            gain, at, missing = np.zeros(len(logs)), [np.flatnonzero(rare)], [runs[0][1:][rare]]
+            for context, run in zip(runs, runs[1:]):
+                # No context reaches back into the text before: its run is 0 there.
+                for key in (np.where(run[1:] != 0, ~context[:-1], np.uint64(0)), run[1:]):
+                    value, _, rare = look_up(key)
+                    gain += value
+                    at.append(np.flatnonzero(rare))
+                    missing.append(key[rare])
+            place = np.concatenate(at)
+            by_text = np.argsort(place, kind="stable")
+            cuts = np.searchsorted(place[by_text], np.concatenate([begins, ends[-1:]])).astype(np.int32)
+            sums = [np.add.reduceat(x, begins) for x in (known.astype(np.int64), logs, gain)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(ends - begins), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[1:][~known].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(missing)[by_text].view(np.int64)))],
                 names=["row", "doc_id", "n_tokens", "known", "logs", "gain", "rare"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
@@ -212,10 +223,13 @@ def score(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", tex
     kind = rows.schema["doc_id"].dataType.simpleString()
     scored = kept(rows.mapInArrow(step, f"row long, doc_id {kind}, n_tokens long, known long, logs double, gain double, "
                                         "rare array<long>"), "scored")
-    rest = (scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
-    base = (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
+    rest = (scored.select("row", F.explode("rare").alias("key")).join(rarer, "key").groupBy("row").agg(
+        F.count_if("word").alias("more"), F.sum(F.when(F.col("word"), F.col("value"))).alias("more_logs"),
+        F.sum(F.when(~F.col("word"), F.col("value"))).alias("more_gain")))
+    zero = F.lit(0.0)
+    base = (F.col("logs") + F.coalesce("more_logs", zero)
             - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1))))
     return scored.drop("rare").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain") + F.coalesce("more_gain", zero)).alias("score"))
