@@ -9,13 +9,13 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import UTC
+from tests.builders import UTC, bar_rows
 from tickwise.operators import audit as ops
 from tickwise.plans import audit as audit_plans
 from tickwise.plans.inputs import Tables
 from tickwise.schemas import BAR_LANDING, FORECAST_LOG
 from tickwise.sources import snapshot
-from tickwise.streaming import audit_stream, bar_snapshot, first_forecasts
+from tickwise.streaming import audit_stream, bar_snapshot, feature_stream, first_forecasts
 
 
 def land_in_files(df, folder, order, n_files):
@@ -95,3 +95,25 @@ def test_audit_stream_for_any_batches(spark, tmp_path):
     land("restart", bars[1:])
     expected = [("2026-09-01_AAA_1d", 10.0)]
     assert audited("together") == audited("apart", 1) == audited("restart") == expected
+
+
+def test_feature_stream_in_any_order_and_across_a_restart(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    landing = str(tmp_path / "in")
+
+    def consume():
+        return feature_stream.run(spark, landing, t.index_series, t.index_landing, t.fundamentals, str(tmp_path / "bars"),
+                                  str(tmp_path / "features"), str(tmp_path / "ck"), max_files_per_trigger=2)
+
+    bars = t.raw("bar_landing").withColumn("_k", F.hash("fetch_id", "bar_ts"))
+    land_in_files(bars.where("_k % 3 = 0"), landing, ["_k"], 2)
+    consume()
+    bars.where("_k % 3 != 0").drop("_k").coalesce(1).write.mode("append").parquet(landing)
+    got, ref = consume(), t.features
+    assert got.columns == ref.columns and not ref.isEmpty()
+    assert got.exceptAll(ref).isEmpty() and ref.exceptAll(got).isEmpty()
+    # A newer download too short for any complete day takes the ticker's rows away.
+    ticker = ref.first().ticker
+    short = bar_rows(ticker, [1.0, 2.0], fetch_id=10**9)
+    spark.createDataFrame(short, BAR_LANDING).coalesce(1).write.mode("append").parquet(landing)
+    assert consume().where(F.col("ticker") == ticker).isEmpty()

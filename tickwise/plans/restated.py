@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import audit, restated
+from tickwise.operators import audit, repair, restated
 from tickwise.plans.inputs import Tables, work_path
 
 
@@ -34,3 +34,15 @@ def desk_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     first = audit.first_forecasts(audit.forecast_horizons(audit.forecast_log_sequenced(t.forecast_log)))
     return restated.desk_accuracy(t.audit_log, first, t.run_universes)
+
+
+def repair_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The current bars with missing days filled from older downloads, written as a table of their own."""
+    landed = Tables(spark, folder).bar_landing
+    days = repair.bars_by_day(landed)
+    stored = work_path(spark, "bars-by-day")
+    days.write.parquet(stored)
+    rows = repair.repaired_history(landed, spark.read.schema(days.schema).parquet(stored))
+    path = path or work_path(spark, "repaired")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
