@@ -76,6 +76,14 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return out
 
 
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands once, and how often it occurs."""
+    order = np.argsort(keys)
+    changes = np.flatnonzero(np.diff(keys[order])) + 1
+    first = np.concatenate([[0], changes]) if len(keys) else changes
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
 def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (cells[keys >> np.uint64(64 - CELLS)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
@@ -103,7 +111,7 @@ def _counted(texts: DataFrame, length: int, filters: tuple[np.ndarray, np.ndarra
                 contexts, suffixes = shared.value
                 here = np.flatnonzero((columns[0] != 0) & _passes(contexts, columns[1]) & _passes(suffixes, columns[2]))
                 columns = [c[here] for c in columns]
-            _, one, n = np.unique(columns[0], return_index=True, return_counts=True)
+            one, n = _tally(columns[0])
             yield pa.RecordBatch.from_arrays([*(pa.array(c[one].view(np.int64)) for c in columns), pa.array(n)],
                                              names=[*names, "n"])
 
@@ -177,42 +185,45 @@ def score(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", tex
     tree, total, distinct = grow(training.select(F.col(text).alias("text")))
     least = _least(tree)
     keys, values = _arrays(tree.where(F.col("n") >= least).select("key", "value"))
-    order = np.argsort(keys.view(np.uint64))
+    # The added last key keeps searches within the array.
+    keys, values = np.append(keys.view(np.uint64), ~np.uint64(0)), np.append(values, 0.0)
+    order = np.argsort(keys)
     rarer = tree.where(F.col("n") < least)
     shared = documents.sparkSession.sparkContext.broadcast(
-        (keys.view(np.uint64)[order], values[order], _filter(tree), not rarer.isEmpty()))
+        (keys[order], values[order], _filter(tree), not rarer.isEmpty()))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, values, cells, more = shared.value
 
-        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Values of the keys (0 if not at hand), which ones are at hand, and which may be among the rarer ones."""
-            value, found = np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
-            maybe = (keys != 0) & _passes(cells, keys)
-            if len(frequent):
-                here = np.flatnonzero(maybe)
-                at = np.minimum(np.searchsorted(frequent, keys[here]), len(frequent) - 1)
-                hit = frequent[at] == keys[here]
-                value[here[hit]], found[here[hit]] = values[at[hit]], True
-            return value, found, maybe & ~found & more
-
-        for batch in texts_in_parts(batches, "text"):
+        def look_up(keys: np.ndarray, at: np.ndarray, into: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Add the values of the keys at the places ``at``. Returns the places found, and those that may be in the tree."""
+            at = at[_passes(cells, keys[at])]
+            at = at[np.argsort(keys[at])]  # neighbouring keys are found several times faster
+            wanted = keys[at]
+            entry = np.searchsorted(frequent, wanted)
+            hit = frequent[entry] == wanted
+            into[at[hit]] += values[entry[hit]]
+            if more:
+                places.append(at[~hit])
+                missing.append(wanted[~hit])
+            return at[hit], at if more else at[hit]
+
+        for batch in texts_in_parts(batches, "text", limit=1 << 20):
             tokens, ends = _tokens(batch)
             begins = np.concatenate([[0], ends[:-1]])
             runs = _runs(tokens, DEPTH + 1)
-            logs, known, rare = look_up(runs[0][1:])
-            gain, at, missing = np.zeros(len(logs)), [np.flatnonzero(rare)], [runs[0][1:][rare]]
+            size = len(tokens) - 1
+            logs, gain, known = np.zeros(size), np.zeros(size), np.zeros(size, dtype=np.int64)
+            places, missing = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+            known[look_up(runs[0][1:], np.arange(size), logs)[0]] = 1
             for context, run in zip(runs, runs[1:]):
-                # No context reaches back into the text before: its run is 0 there.
-                for key in (np.where(run[1:] != 0, ~context[:-1], np.uint64(0)), run[1:]):
-                    value, _, rare = look_up(key)
-                    gain += value
-                    at.append(np.flatnonzero(rare))
-                    missing.append(key[rare])
-            place = np.concatenate(at)
+                # A run is 0 where its context would reach back into the text before.
+                _, states = look_up(~context[:-1], np.flatnonzero(run[1:]), gain)
+                look_up(run[1:], states, gain)
+            place = np.concatenate(places)
             by_text = np.argsort(place, kind="stable")
             cuts = np.searchsorted(place[by_text], np.concatenate([begins, ends[-1:]])).astype(np.int32)
-            sums = [np.add.reduceat(x, begins) for x in (known.astype(np.int64), logs, gain)]
+            sums = [np.add.reduceat(x, begins) for x in (known, logs, gain)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(ends - begins), *map(pa.array, sums),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(missing)[by_text].view(np.int64)))],
