@@ -103,7 +103,7 @@ def _counted(texts: DataFrame, length: int, filters: tuple[np.ndarray, np.ndarra
     names = ["key", "context", "suffix"] if filters else ["key"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_in_parts(batches, "text"):
+        for batch in texts_in_parts(batches, "text", limit=2 << 20):
             runs = _runs(_tokens(batch)[0], length)
             columns = [runs[-1][1:]]
             if length > 1:
