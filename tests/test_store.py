@@ -51,3 +51,10 @@ def test_tickers_are_replaced_whole_and_survive_a_crash(spark, scratch_dir, monk
         write(("B", n))
         assert now() == [("007", 3), ("A", 4), ("B", n)]
     assert sum(name.endswith("whole") for name in Store(spark, scratch_dir).commits()) == 2
+
+
+def test_many_tickers_share_files(spark, scratch_dir):
+    many = spark.range(500).selectExpr("cast(id as string) ticker", "id n")
+    write_ticker_partitions(many, scratch_dir)
+    table = read_ticker_partitions(spark, scratch_dir, SCHEMA)
+    assert table.count() == 500 and len(table.inputFiles()) <= 8

@@ -3,15 +3,15 @@
 State: the snapshot table itself, one row per ticker and UTC date from each
 ticker's kept fetch (the newest seen, by fetched_at then fetch_id), with
 the fetch id, landing time and bar instant kept beside the prices; it is
-stored partitioned by ticker. For each batch:
+stored with each ticker's rows together. For each batch:
 
 * per ticker, the batch's newest fetch is compared with the kept one;
-* a newer fetch replaces the ticker's partition with its rows;
+* a newer fetch replaces the ticker's rows with its own;
 * more rows of the kept fetch (a fetch split over batches) are added;
 * rows of older fetches change nothing.
 
-Only the partitions of tickers the batch touches are rewritten (dynamic
-partition overwrite), after the merged rows are materialised. Replaying a
+Only the tickers the batch touches are written again, as a new commit
+beside the rows that the batch reads. Replaying a
 batch gives the same state, and the outcome does not depend on how files
 are grouped into batches or on their order. Within a fetch, two bars on
 one UTC date resolve to the later bar_ts, which is associative, so rows of
@@ -29,9 +29,7 @@ from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_par
 from tickwise.sources.landing import clean_prices
 from tickwise.functions.columns import utc_date
 from tickwise.sources.snapshot import BAR_VALUES, latest_fetches
-from tickwise.streaming.common import (
-    materialise, read_landing_stream, run_available, touched_partitions,
-)
+from tickwise.streaming.common import read_landing_stream, run_available, touched_partitions
 
 STATE = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
@@ -63,9 +61,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     values = [c for c in STATE.fieldNames() if c not in ("ticker", "trade_date")]
     merged = kept.groupBy("ticker", "trade_date").agg(
         F.max_by(F.struct(*values), F.col("bar_ts")).alias("r")).select("r.*", "trade_date", "ticker")
-    merged = materialise(spark, merged.select(*STATE.fieldNames()))
-    if not merged.isEmpty():
-        write_ticker_partitions(merged, state_path)
+    write_ticker_partitions(merged.select(*STATE.fieldNames()), state_path)
 
 
 def snapshot_from_state(spark: SparkSession, state_path: str) -> DataFrame:

@@ -30,9 +30,7 @@ def refresh(spark: SparkSession, batch: DataFrame, series: DataFrame, index_land
     rows = feat.build_features(bars, series, index_landed, fundamentals)
     # One row without a date for each ticker: a ticker whose new download has no complete day loses its old rows.
     marks = tickers.select("ticker", *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != "ticker"])
-    rows = materialise(spark, rows.unionByName(marks))
-    if not rows.isEmpty():
-        write_ticker_partitions(rows, features_path)
+    write_ticker_partitions(rows.unionByName(marks), features_path)
 
 
 def run(spark: SparkSession, landing_folder: str, series: DataFrame, index_landed: DataFrame, fundamentals: DataFrame,

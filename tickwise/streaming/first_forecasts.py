@@ -1,7 +1,7 @@
 """Keep the first-logged forecast of every audit id current while the forecast log grows as a stream.
 
 State: one row per eval_id with the first_forecasts columns plus the
-logged_at of the forecast kept, partitioned by ticker. Each batch's rows
+logged_at of the forecast kept, each ticker's rows together. Each batch's rows
 are expanded to horizons and merged with the state rows of the same
 tickers; per eval_id the least (logged_at, run_id) wins, so a later
 arrival replaces the kept row only when it was logged earlier. The merge is
@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 from tickwise.operators import audit
 from tickwise.schemas import FORECAST_LOG
 from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
-from tickwise.streaming.common import (
-    materialise, read_landing_stream, run_available, touched_partitions,
-)
+from tickwise.streaming.common import read_landing_stream, run_available, touched_partitions
 
 COLUMNS = ["eval_id", "run_id", "prediction_date", "target_date", "ticker", "horizon", "current_price",
            "predicted_price"]
@@ -46,9 +44,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     best = both.groupBy("eval_id").agg(
         F.min_by(F.struct(*STATE.fieldNames()), F.struct("logged_at", "run_id")).alias("r")
     ).select("r.*")
-    merged = materialise(spark, best)
-    if not merged.isEmpty():
-        write_ticker_partitions(merged, state_path)
+    write_ticker_partitions(best, state_path)
 
 
 def first_forecasts_from_state(spark: SparkSession, state_path: str) -> DataFrame:
