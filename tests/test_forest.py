@@ -71,6 +71,20 @@ def test_step_function_is_recovered():
     assert np.allclose(cart.predict(tree, X)[:, 0], Y[:, 0])
 
 
+def test_trees_do_not_depend_on_their_company():
+    rng = np.random.default_rng(3)
+    X, Y = rng.normal(size=(150, 19)).round(1), rng.normal(size=(150, 2)) / 50
+    X[:, 16], X[:, 18] = X[:, 0] / 4, 1.0  # an input in the order of another, and a constant
+    seeds = lambda *ids: [np.random.default_rng(i) for i in ids]
+    together = cart.grow_trees(X, Y, seeds(*range(6)), 12, 3)
+    for i, tree in enumerate(together):
+        alone = cart.grow_tree(X, Y, *seeds(i), 12, 3)
+        assert all(np.array_equal(tree[k], alone[k], equal_nan=True) for k in tree)
+        assert not {16, 18} & set(tree["feature"].tolist())
+        flat = cart.grow_tree(X, Y, *seeds(i), 4, 3)
+        np.testing.assert_array_equal(cart.predict(flat, X), cart.predict_all(*cart.join_trees([tree]), X, 4))
+
+
 def test_min_leaf_without_bootstrap():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(200, 19))
