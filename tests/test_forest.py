@@ -85,6 +85,15 @@ def test_trees_do_not_depend_on_their_company():
         np.testing.assert_array_equal(cart.predict(flat, X), cart.predict_all(*cart.join_trees([tree]), X, 4))
 
 
+@pytest.mark.parametrize("odd_value", [np.inf, -np.inf])
+def test_repeated_infinite_inputs_leave_no_empty_node(odd_value):
+    rng = np.random.default_rng(4)
+    X, Y = rng.normal(size=(80, 19)), rng.normal(size=(80, 2))
+    X[:40, 5] = odd_value
+    tree = cart.grow_tree(X, Y, rng, max_depth=12, min_leaf=3)
+    assert np.isfinite(tree["value_1d"]).all() and np.isfinite(cart.predict(tree, X)).all()
+
+
 def test_min_leaf_without_bootstrap():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(200, 19))
