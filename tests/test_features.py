@@ -273,3 +273,9 @@ def test_only_whole_json_objects_count_as_lookups(spark):
     rows = [(i, t, datetime(2026, 1, 1), 200, b) for i, (t, b) in enumerate(bodies.items())]
     df = spark.createDataFrame(rows, "snapshot_id long, symbol string, fetched_at timestamp, http_status int, info_json string")
     assert {r.ticker for r in company_fundamentals(df).where("ok").collect()} == {"GOOD"}
+
+
+def test_roles_sort_each_ticker_once(spark, sf001):
+    features = Tables(spark, sf001).features.localCheckpoint()
+    plan = labels.split_roles(features)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1
