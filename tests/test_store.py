@@ -58,3 +58,11 @@ def test_many_tickers_share_files(spark, scratch_dir):
     write_ticker_partitions(many, scratch_dir)
     table = read_ticker_partitions(spark, scratch_dir, SCHEMA)
     assert table.count() == 500 and len(table.inputFiles()) <= 8
+
+
+def test_rows_are_not_shuffled_to_find_the_newest(spark, scratch_dir):
+    for n in (1, 2):
+        write_ticker_partitions(spark.createDataFrame([("A", n), ("B", n)], SCHEMA), scratch_dir)
+    table = read_ticker_partitions(spark, scratch_dir, SCHEMA)
+    assert "SortMergeJoin" not in (plan := table._jdf.queryExecution().executedPlan().toString()) and "BroadcastHashJoin" in plan
+    assert rows(table) == [("A", 2), ("B", 2)]

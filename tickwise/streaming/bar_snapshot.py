@@ -28,7 +28,7 @@ from tickwise.schemas import BAR_LANDING
 from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 from tickwise.sources.landing import clean_prices
 from tickwise.functions.columns import utc_date
-from tickwise.sources.snapshot import BAR_VALUES, latest_fetches
+from tickwise.sources.snapshot import BAR_VALUES, latest_fetches, rows_of
 from tickwise.streaming.common import read_landing_stream, run_available, touched_partitions
 
 STATE = T.StructType([
@@ -41,27 +41,16 @@ STATE = T.StructType([
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
     landed = clean_prices(batch).withColumnRenamed("symbol", "ticker")
-    incoming = latest_fetches(landed, key="ticker").withColumnRenamed("fetch_id", "new_fetch").withColumnRenamed(
-        "fetched_at", "new_at")
     state = read_ticker_partitions(spark, state_path, STATE)
-    affected_state = touched_partitions(state, incoming)
-    kept = affected_state.groupBy("ticker").agg(
-        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("kept_fetch"),
-        F.max("fetched_at").alias("kept_at"),
-    )
-    decide = incoming.join(kept, "ticker", "left").withColumn(
-        "winner",
-        F.when(F.col("kept_fetch").isNull(), F.col("new_fetch"))
-        .when(F.struct("new_at", "new_fetch") > F.struct("kept_at", "kept_fetch"), F.col("new_fetch"))
-        .otherwise(F.col("kept_fetch")),
-    ).select("ticker", "winner")
+    fetches = [rows.select("ticker", "fetch_id", "fetched_at") for rows in (landed, touched_partitions(state, landed))]
+    newest = latest_fetches(fetches[0].unionByName(fetches[1]), key="ticker")
     fresh = landed.withColumn("trade_date", utc_date("bar_ts")).select(*STATE.fieldNames())
-    candidates = affected_state.unionByName(fresh)
-    kept = candidates.join(decide, "ticker").filter(F.col("fetch_id") == F.col("winner")).drop("winner")
+    # Rows of older downloads are dropped where they are read; the others are shuffled once, by ticker, and written so.
+    kept = rows_of(fresh.unionByName(state), newest).repartition("ticker")
     values = [c for c in STATE.fieldNames() if c not in ("ticker", "trade_date")]
     merged = kept.groupBy("ticker", "trade_date").agg(
         F.max_by(F.struct(*values), F.col("bar_ts")).alias("r")).select("r.*", "trade_date", "ticker")
-    write_ticker_partitions(merged.select(*STATE.fieldNames()), state_path)
+    write_ticker_partitions(merged.select(*STATE.fieldNames()), state_path, gather=False)
 
 
 def snapshot_from_state(spark: SparkSession, state_path: str) -> DataFrame:
