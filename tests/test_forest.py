@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -199,3 +200,16 @@ def test_deep_trees_are_scored_to_their_leaves(spark):
                                  "ticker string, " + ", ".join(f"{c} double" for c in FEATURES))
     out = forest.score_rows(rows, forest.forest_arrays(trees)).collect()
     assert sorted(r.pred_return_1d for r in out) == [71.0, 500.0]
+
+
+def test_growing_trees_together_takes_little_memory():
+    """Beside its rows' order and what their splits save, a batch of trees holds nothing for all inputs at once."""
+    rng = np.random.default_rng(0)
+    X, Y, trees = rng.normal(size=(1000, len(FEATURES))), rng.normal(size=(1000, 2)), 25
+    tracemalloc.start()
+    try:
+        cart.grow_trees(X, Y, [np.random.default_rng(k) for k in range(trees)], 12, 3)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 4.5 * trees * X.nbytes
