@@ -7,6 +7,7 @@ import os
 
 from tests.builders import UTC, bar_rows, landed
 from tickwise.plans import ingest
+from tickwise.sources import snapshot
 from tickwise.sources.bars_table import read_ticker_partitions, write_ticker_partitions
 from tickwise.schemas import BARS, RUN_UNIVERSES
 
@@ -57,3 +58,11 @@ def test_universe_trims_unicode_space(spark):
     runs = [(1, "d", "fetch", dt.datetime(2026, 10, 1, tzinfo=UTC), " ABCD　,XY")]
     got = [r.ticker for r in parse_universe(spark.createDataFrame(runs, RUN_UNIVERSES)).orderBy("list_pos").collect()]
     assert got == ["ABCD", "XY"]
+
+
+def test_more_tickers_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "AT_ONCE", 2)
+    rows = [r for k in range(30) for r in bar_rows(f"T{k}", [10.0 + k, 11.0 + k], fetch_id=k, start=dt.date(2026, 9, 1))]
+    bars = snapshot.current_bars(landed(spark, rows))
+    assert bars.rdd.getNumPartitions() == 15 and sorted(r.close for r in bars.collect()) == sorted(
+        10.0 + k + day for k in range(30) for day in range(2))
