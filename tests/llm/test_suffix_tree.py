@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 
 from tickwise.llm import suffix_tree
@@ -119,3 +120,17 @@ def test_scores_equal_a_brute_force_tree(spark, monkeypatch, frequent):
     got = {r.doc_id: r.score for r in suffix_tree.score(docs, docs.where("doc_id % 4 != 0")).collect()}
     want = brute_force([x for i, x in enumerate(texts) if i % 4], texts)
     assert [got[i] for i in range(len(texts))] == pytest.approx(want)
+
+
+def test_rare_runs_of_frequent_words_are_left_out_before_they_are_counted(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(500)) + " usual pair" for _ in range(40)]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string").repartition(4)
+    everything = np.full(1 << suffix_tree.CELLS, ~np.uint64(0))
+    pairs = Counter(p for x in texts for p in zip([None, *x.split()], [*x.split(), None]))
+    often = spark.sparkContext.broadcast(suffix_tree._often(docs, 2, (everything, everything), 4))
+    counted = suffix_tree._counted(docs, 2, often).select("n").collect()
+    frequent = sorted(n for n in pairs.values() if n >= 4)
+    assert len(pairs) > 15_000 and 40 in frequent
+    assert sorted(r.n for r in counted if r.n >= 4) == frequent
+    assert len(counted) < len(frequent) + 10

@@ -8,7 +8,9 @@ single-word frequencies. A text is scored from the longest state at each word.
 
 The limits are numbers of occurrences, not shares, so the tree grows with the
 training texts. It is a table that Spark counts and joins, never held whole in
-one place. A text's score is a sum over entries of that table: what a state
+one place. Most runs of words are rare. Before runs are counted one by one, their
+hashes are counted in cells, a few bytes each, and runs in cells with too small a count are
+left out: none of them can occur often enough. A text's score is a sum over entries of that table: what a state
 says of a word is stored as the difference to what its suffix says. So texts
 are scored by adding up entries. The most frequent ones go to every task; the
 rarer ones are joined to the texts that may need them.
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,10 @@ SMOOTHING = 50.0
 END = np.uint64(0xE4D0F7E87)
 #: Binary logarithm of the 64-bit cells in a filter of keys (16 MB).
 CELLS = 21
+#: Runs are counted in 2**32 cells, which are added up in 2**10 ranges.
+INNER = 22
+#: Runs that a task holds before it hands out the counts of their cells.
+HELD = 4_000_000
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -93,24 +100,85 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.combine_chunks().to_numpy(zero_copy_only=False) for c in table.columns]
 
 
-def _counted(texts: DataFrame, length: int, filters: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
-    """How often each run of ``length`` tokens occurs, as ``key`` and ``n``.
+def _packed(cells: np.ndarray, least: int) -> pa.RecordBatch:
+    """How often each cell occurs (up to ``least``), in a row for each range.
 
-    Of longer runs also the keys of the ``context`` (all but the last token)
-    and the ``suffix`` (all but the first), each of which must pass its filter.
+    A range holds its cells in order, as their lower 16 bits (``low``); ``sizes`` tells how many share the bits above.
+    """
+    cells = np.sort(cells)
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    n = np.minimum(np.diff(np.append(first, len(cells))), least)
+    sizes = np.bincount(cells[first] >> np.uint32(16), minlength=1 << 16).reshape(-1, 1 << INNER - 16)
+    held = sizes.sum(axis=1)
+    there = np.flatnonzero(held)
+    ends = pa.array(np.append(0, np.cumsum(held[there])).astype(np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array(there.astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(there) + 1, dtype=np.int32) * sizes.shape[1]),
+                                 pa.array(sizes[there].ravel().astype(np.int32))),
+        pa.ListArray.from_arrays(ends, pa.array(cells[first].astype(np.uint16).view(np.int16))),
+        pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int16)))], names=["range", "sizes", "low", "n"])
+
+
+def _often(texts: DataFrame, length: int, filters: tuple[np.ndarray, np.ndarray], least: int) -> np.ndarray:
+    """A filter, as of :func:`_filter`, that every run of ``length`` tokens with ``least`` occurrences passes, and few others.
+
+    Only runs count whose context (all but the last token) and suffix (all but the first) pass ``filters``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(filters)
-    names = ["key", "context", "suffix"] if filters else ["key"]
+    below = 32 - CELLS  # bits of a cell that tell apart what shares a place in the filter
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in texts_in_parts(batches, "text", limit=2 << 20):
+            *_, shorter, runs = _runs(_tokens(batch)[0], length)
+            here = np.flatnonzero(runs[1:])
+            for cells, part in zip(shared.value, (shorter[:-1], shorter[1:])):
+                here = here[_passes(cells, part[here])]
+            keys = runs[1:][here]
+            held.append((keys >> np.uint64(64 - CELLS) << np.uint64(below) | keys & np.uint64((1 << below) - 1)).astype(np.uint32))
+            size += len(keys)
+            if size >= HELD:
+                yield _packed(np.concatenate(held), least)
+                held, size = [], 0
+        if size:
+            yield _packed(np.concatenate(held), least)
+
+    def add(parts: pa.Table) -> pa.Table:
+        sizes, low, n = (parts[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("sizes", "low", "n"))
+        high = np.repeat(np.tile(np.arange(1 << INNER - 16), parts.num_rows), sizes)
+        counts = np.sort((high << 16 | low.view(np.uint16)) << 16 | n)
+        first = np.flatnonzero(np.append(True, np.diff(counts >> 16)))
+        hit = (counts[first] >> 16)[np.add.reduceat(counts & 0xFFFF, first) >= least]
+        bits = np.zeros(1 << INNER - below, dtype=np.uint64)
+        np.bitwise_or.at(bits, hit >> below, np.uint64(1) << (hit & 63).astype(np.uint64))
+        return pa.table({"range": parts["range"][:1], "bits": pa.array([bits.view(np.int64)], pa.list_(pa.int64()))})
+
+    found = texts.mapInArrow(count, "range int, sizes array<int>, low array<short>, n array<short>").groupBy("range").applyInArrow(
+        add, "range int, bits array<long>").toArrow()
+    out = np.zeros((1 << 32 - INNER, 1 << INNER - below), dtype=np.uint64)
+    for at, bits in zip(found["range"].to_pylist(), found["bits"]):
+        out[at] = bits.values.to_numpy().view(np.uint64)
+    shared.destroy()
+    return out.ravel()
+
+
+def _counted(texts: DataFrame, length: int, often: Broadcast | None = None) -> DataFrame:
+    """How often each run of ``length`` tokens occurs, as ``key`` and ``n``.
+
+    Of longer runs, which must pass the filter ``often``, also the keys of the
+    ``context`` (all but the last token) and the ``suffix`` (all but the first).
+    """
+    names = ["key", "context", "suffix"] if often else ["key"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts_in_parts(batches, "text", limit=2 << 20):
             runs = _runs(_tokens(batch)[0], length)
             columns = [runs[-1][1:]]
-            if length > 1:
-                columns += [runs[-2][:-1], runs[-2][1:]]
-                contexts, suffixes = shared.value
-                here = np.flatnonzero((columns[0] != 0) & _passes(contexts, columns[1]) & _passes(suffixes, columns[2]))
-                columns = [c[here] for c in columns]
+            if often:
+                here = np.flatnonzero(columns[0])
+                here = here[_passes(often.value, columns[0][here])]
+                columns = [c[here] for c in (columns[0], runs[-2][:-1], runs[-2][1:])]
             one, n = _tally(columns[0])
             yield pa.RecordBatch.from_arrays([*(pa.array(c[one].view(np.int64)) for c in columns), pa.array(n)],
                                              names=[*names, "n"])
@@ -134,9 +202,11 @@ def grow(texts: DataFrame) -> tuple[DataFrame, int, int]:
         filters = _filter(shorter.where(F.col("n") >= STATE)), _filter(shorter)
         if not filters[0].any():
             break
-        runs = _counted(texts, length, filters).where(F.col("n") >= NEXT)
+        often = texts.sparkSession.sparkContext.broadcast(_often(texts, length, filters, NEXT))
+        runs = _counted(texts, length, often).where(F.col("n") >= NEXT)
         runs = kept(runs.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("q")), "suffix")
                     .select("key", "context", "n", "q"), "runs")
+        often.destroy()
         sizes = shorter.where(F.col("n") >= STATE).select(F.col("key").alias("context"), F.col("n").alias("size"))
         stored, size = F.col("stored"), F.col("size")
         rest, rest_below = 1 - stored / size, F.greatest(F.lit(1e-12), 1 - F.col("below"))
